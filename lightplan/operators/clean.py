@@ -29,14 +29,14 @@ def _history_parsed(obs: DataFrame) -> DataFrame:
 
 def _history_cols():
     return [
-    "site_id",
-    F.col("_ts").alias("ts"),
-    P.fahrenheit_to_celsius(P.first_number("temp_text")).alias("temp_celsius"),
-    P.first_number("humidity_text").alias("humidity_percent"),
-    P.inches_to_mm(P.first_number("precip_text")).alias("precip_mm"),
-    P.inhg_to_hpa(P.first_number("pressure_text")).alias("pressure_hpa"),
-    F.lower("condition").alias("condition"),
-    "fetched_at",
+        "site_id",
+        F.col("_ts").alias("ts"),
+        P.fahrenheit_to_celsius(P.first_number("temp_text")).alias("temp_celsius"),
+        P.first_number("humidity_text").alias("humidity_percent"),
+        P.inches_to_mm(P.first_number("precip_text")).alias("precip_mm"),
+        P.inhg_to_hpa(P.first_number("pressure_text")).alias("pressure_hpa"),
+        F.lower("condition").alias("condition"),
+        "fetched_at",
     ]
 
 
@@ -46,6 +46,14 @@ def clean_weather_history_parts(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _quarantine(parsed, F.col("_ts").isNotNull(), _history_cols(), obs.columns)
 
 
+def history_values(obs: DataFrame, keep=()) -> DataFrame:
+    """Typed values of every history row, with ``ts`` NULL where the hour does not parse.
+
+    ``keep`` names extra input columns carried through unchanged.
+    """
+    return _history_parsed(obs).select(*_history_cols(), *keep)
+
+
 def clean_weather_history(obs: DataFrame) -> DataFrame:
     """Typed observations: °C, %, mm, hPa, lower-case condition; repeats kept."""
     return clean_weather_history_parts(obs)[0]
@@ -144,7 +152,7 @@ def moon_phase_markers(lunations: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.col(c).alias("txt"), F.lit(p).alias("phase")) for c, p in _PHASE_COLUMNS])
         ).alias("m"),
     )
-    day = F.try_to_date(F.concat_ws(" ", F.trim(F.col("m.txt")), F.col("year").cast("string")), F.lit("d MMM yyyy"))
+    day = F.try_to_date(F.concat_ws(" ", F.trim(F.col("m.txt")), F.col("year").cast("string")), "d MMM yyyy")
     return (
         stacked.select(day.alias("day"), F.col("m.phase").alias("moon_phase"))
         .filter(F.col("day").isNotNull())

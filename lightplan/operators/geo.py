@@ -143,26 +143,36 @@ def zone_point_layer(lamps: DataFrame) -> DataFrame:
 # Exact nearest lamp
 # ---------------------------------------------------------------------------
 
-# Cell-size multipliers tried in turn: an event is settled at a level when its
-# best candidate in the 3x3 block around it is closer than one cell width.
-_LEVELS = (1, 8, 64, 512)
+# A site's base grid cell is sized so that a cell of its dense core holds
+# about this many lamps; the core is the central band of lamp coordinates, so
+# a few lamps exported at 0.0 or far away do not inflate the cells.
 _TARGET_LAMPS_PER_CELL = 4.0
+_CORE = (0.05, 0.95)
+# The fallback groups lamps in cells this many times wider than the base cell.
+_COARSE = 16
 
 
 def _site_cell_size(candidates: DataFrame) -> DataFrame:
-    """Per-site base cell width so that a cell holds a handful of lamps on average."""
+    """Per-site base cell width from the lamp count and the extent of the central lamps."""
+    lo, hi = _CORE
     stats = candidates.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("n"),
-        (F.max("lat") - F.min("lat")).alias("dlat"),
-        (F.max("lon") - F.min("lon")).alias("dlon"),
+        F.percentile_approx("llat", [lo, hi], 1000).alias("qlat"),
+        F.percentile_approx("llon", [lo, hi], 1000).alias("qlon"),
     )
-    area = F.greatest(F.col("dlat"), F.lit(1e-6)) * F.greatest(F.col("dlon"), F.lit(1e-6))
+    dlat = F.greatest(F.col("qlat")[1] - F.col("qlat")[0], F.lit(1e-6))
+    dlon = F.greatest(F.col("qlon")[1] - F.col("qlon")[0], F.lit(1e-6))
+    core_n = F.greatest(F.col("n") * (hi - lo), F.lit(1.0))
     return stats.select(
         "site_id",
-        F.greatest(F.sqrt(area * _TARGET_LAMPS_PER_CELL / F.col("n")), F.lit(1e-6)).alias("cell0"),
+        F.greatest(F.sqrt(dlat * dlon * _TARGET_LAMPS_PER_CELL / core_n), F.lit(1e-6)).alias("cell0"),
     )
 
 
+def _d2(lat, lon, llat, llon) -> Column:
+    return (F.col(lat) - F.col(llat)) ** 2 + (F.col(lon) - F.col(llon)) ** 2
+
+
 def nearest_lamp(points: DataFrame, lamps: DataFrame) -> DataFrame:
     """For each point (``pid``, ``site_id``, ``lat``, ``lon``), its nearest lamp of the same site.
 
@@ -170,11 +180,13 @@ def nearest_lamp(points: DataFrame, lamps: DataFrame) -> DataFrame:
     lowest node_id. Returns ``pid, node_id, zone`` (NULLs when the site has no
     lamp with coordinates).
 
-    Exactness: at cell width ``g`` every lamp outside the 3x3 block of cells
-    around a point is at least ``g`` away, so a best candidate strictly closer
-    than ``g`` is the true nearest. Points not settled move to a coarser grid;
-    what remains after the last level is settled against per-cell bounding
-    boxes, which keep only the cells that can still hold the nearest lamp.
+    Pass 1 is a grid equi-join: each point meets the lamps of the 3x3 block
+    of cells around it. Every lamp outside that block is at least one cell
+    width ``g`` away, so a best candidate strictly closer than ``g`` is the
+    true nearest. The few points left (isolated or far away) are settled
+    exactly against per-cell bounding boxes of a coarser grid: a box whose
+    nearest corner is farther than some box's farthest corner cannot hold
+    the nearest lamp, and only the lamps of the remaining boxes are compared.
     """
     cand = lamps.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "site_id", "node_id", "zone", F.col("lat").alias("llat"), F.col("lon").alias("llon")
@@ -183,37 +195,37 @@ def nearest_lamp(points: DataFrame, lamps: DataFrame) -> DataFrame:
     pts = points.select("pid", "site_id", "lat", "lon").join(cells, "site_id", "left")
     lamp_c = cand.join(cells, "site_id")
 
-    settled = []
-    pending = pts.filter(F.col("cell0").isNotNull())
-    for mult in _LEVELS:
-        g = F.col("cell0") * mult
-        lamp_cells = lamp_c.select(
-            "site_id", "node_id", "zone", "llat", "llon",
-            F.floor(F.col("llat") / g).alias("cy"), F.floor(F.col("llon") / g).alias("cx"),
-        )
-        offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-        probe = pending.select(
+    g = F.col("cell0")
+    lamp_cells = lamp_c.select(
+        "site_id", "node_id", "zone", "llat", "llon",
+        F.floor(F.col("llat") / g).alias("cy"), F.floor(F.col("llon") / g).alias("cx"),
+    )
+    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    probe = (
+        pts.filter(g.isNotNull())
+        .select("pid", "site_id", "lat", "lon", "cell0", F.explode(offsets).alias("_dy"))
+        .select("*", F.explode(offsets).alias("_dx"))
+        .select(
             "pid", "site_id", "lat", "lon", "cell0",
-            (F.floor(F.col("lat") / g) + F.explode(offsets)).alias("cy"),
-        ).select("*", (F.floor(F.col("lon") / g) + F.explode(offsets)).alias("cx"))
-        best = (
-            probe.join(lamp_cells, ["site_id", "cy", "cx"])
-            .withColumn("d2", (F.col("lat") - F.col("llat")) ** 2 + (F.col("lon") - F.col("llon")) ** 2)
-            .groupBy("pid", "site_id", "lat", "lon", "cell0")
-            .agg(F.min(F.struct("d2", "node_id", "zone")).alias("b"))
+            (F.floor(F.col("lat") / g) + F.col("_dy")).alias("cy"),
+            (F.floor(F.col("lon") / g) + F.col("_dx")).alias("cx"),
         )
-        ok = best.filter(F.col("b.d2") < (g * g))
-        settled.append(ok.select("pid", F.col("b.node_id").alias("node_id"), F.col("b.zone").alias("zone")))
-        pending = pending.join(ok.select("pid"), "pid", "left_anti")
-
-    settled.append(_nearest_by_cell_bounds(pending, lamp_c, _LEVELS[-1]))
-    out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s)
-    no_lamps = pts.filter(F.col("cell0").isNull()).select(
+    )
+    best = (
+        probe.join(lamp_cells, ["site_id", "cy", "cx"])
+        .withColumn("d2", _d2("lat", "lon", "llat", "llon"))
+        .groupBy("pid")
+        .agg(F.min(F.struct("d2", "node_id", "zone")).alias("b"))
+    )
+    first = pts.filter(g.isNotNull()).join(best, "pid", "left")
+    sure = F.col("b.d2") < g * g
+    settled = first.filter(sure).select("pid", F.col("b.node_id").alias("node_id"), F.col("b.zone").alias("zone"))
+    pending = first.filter(F.col("b").isNull() | ~sure).select("pid", "site_id", "lat", "lon", "cell0")
+    rest = _nearest_by_cell_bounds(pending, lamp_c, _COARSE)
+    no_lamps = pts.filter(g.isNull()).select(
         "pid", F.lit(None).cast("bigint").alias("node_id"), F.lit(None).cast("string").alias("zone")
     )
-    return out.unionByName(no_lamps)
+    return settled.unionByName(rest).unionByName(no_lamps)
 
 
 def _nearest_by_cell_bounds(pending: DataFrame, lamp_c: DataFrame, mult: int) -> DataFrame:
@@ -240,7 +252,7 @@ def _nearest_by_cell_bounds(pending: DataFrame, lamp_c: DataFrame, mult: int) ->
     keep = scored.withColumn("ub_min", F.min("ub").over(w)).filter(F.col("lb") <= F.col("ub_min"))
     best = (
         keep.join(boxed, ["site_id", "cy", "cx"])
-        .withColumn("d2", (F.col("lat") - F.col("llat")) ** 2 + (F.col("lon") - F.col("llon")) ** 2)
+        .withColumn("d2", _d2("lat", "lon", "llat", "llon"))
         .groupBy("pid")
         .agg(F.min(F.struct("d2", "node_id", "zone")).alias("b"))
     )

@@ -1,0 +1,16 @@
+"""DuckDB statements of what a job returns, one ``<job>.sql`` file per job beside this module.
+
+Each statement reads the raw feed tables as views named like the tables and
+states the job's result independently of the Spark code, for tests.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name to its SQL text, for every job that has a statement."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
