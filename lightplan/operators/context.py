@@ -125,7 +125,7 @@ def moon_score(cfg: PlanConfig = PlanConfig()) -> F.Column:
 def with_run_pos(ctx: DataFrame) -> DataFrame:
     """Numbers each run's hours 1, 2, ... by time (ties by the remaining columns)."""
     w = Window.partitionBy(*RUN).orderBy(
-        "ts", "price_kwh", "condition", "temp_celsius", "precip_mm", "precip_percent", "cloud_cover_percent"
+        "ts", "condition", "temp_celsius", "precip_mm", "precip_percent", "cloud_cover_percent", "price_kwh"
     )
     return ctx.withColumn("hour_pos", F.row_number().over(w))
 
@@ -159,7 +159,7 @@ def weather_timeline(hist: DataFrame, ctx_pos: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("_t3"), F.lit(None).cast("timestamp_ntz").alias("_t4"),
     )
     w = Window.partitionBy(*RUN).orderBy(
-        "_rank", "ts", "hour_pos", "condition", "temp_celsius", "_t1", "_t2", "_t3", "_t4"
+        "_rank", "ts", "condition", "temp_celsius", "hour_pos", "_t1", "_t2", "_t3", "_t4"
     )
     return (
         h.unionByName(f)
