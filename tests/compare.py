@@ -68,6 +68,34 @@ def duck_rows(con, sql: str, places: int = 6) -> Counter:
     return Counter(tuple(norm(x, places) for x in r) for r in con.execute(sql).fetchall())
 
 
+def _split(row):
+    key = tuple(None if isinstance(x, float) else x for x in row)
+    return key, tuple(x for x in row if isinstance(x, float))
+
+
+def same_rows(a: Counter, b: Counter, rel: float = 1e-9, abs_tol: float = 2e-6) -> bool:
+    """Multiset equality, with floats allowed to differ by rounding noise (sum order, last digits)."""
+    if a == b:
+        return True
+    if sum(a.values()) != sum(b.values()):
+        return False
+    ga, gb = {}, {}
+    for rows, g in ((a, ga), (b, gb)):
+        for r, n in rows.items():
+            k, f = _split(r)
+            g.setdefault(k, []).extend([f] * n)
+    if ga.keys() != gb.keys():
+        return False
+    for k in ga:
+        xs, ys = sorted(ga[k]), sorted(gb[k])
+        if len(xs) != len(ys):
+            return False
+        for x, y in zip(xs, ys):
+            if not all(math.isclose(p, q, rel_tol=rel, abs_tol=abs_tol) for p, q in zip(x, y)):
+                return False
+    return True
+
+
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     """Readable summary of the rows only in ``a`` and only in ``b``."""
     only_a = list((a - b).elements())[:limit]
