@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lightplan.config import PlanConfig
-from lightplan.operators import clean, context, events, geo, quality, scoring
+from lightplan.operators import clean, context, events, extract, geo, quality, scoring
 from lightplan.plans.daily import DailyPlan
 from lightplan.sources.tables import Feeds
 
@@ -278,3 +278,51 @@ def missing_pages(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Pages each run needs that the archive lacks."""
     p = _plan(spark, feeds_dir)
     return quality.missing_pages(p.runs, p.feeds.feed_pages)
+
+
+# -- extraction from stored pages -------------------------------------------------------
+
+def extract_price_pages(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Hour range and price text of every price block of stored price pages."""
+    return extract.extract_prices(Feeds(spark, feeds_dir).feed_pages)[0]
+
+
+def extract_weather_history_pages(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Raw observation rows of stored weather-history pages (misaligned rows are rejected)."""
+    return extract.extract_weather_history(Feeds(spark, feeds_dir).feed_pages)[0]
+
+
+def extract_weather_forecast_pages(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Raw hourly rows of stored forecast pages (misaligned rows are rejected)."""
+    return extract.extract_weather_forecast(Feeds(spark, feeds_dir).feed_pages)[0]
+
+
+def extract_calendar_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Event titles and days from calendar links, glued titles split apart."""
+    return extract.extract_calendar_feed(Feeds(spark, feeds_dir).feed_pages)
+
+
+def extract_event_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Date, event, place and category of every event-table row."""
+    return extract.extract_event_table(Feeds(spark, feeds_dir).feed_pages)[0]
+
+
+def extract_agenda_blocks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Heading, summary and details markup of every recommended agenda item."""
+    return extract.extract_agenda_blocks(Feeds(spark, feeds_dir).feed_pages)
+
+
+def extract_dataset_links(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """First download link of every open-data catalogue page, made absolute."""
+    return extract.extract_dataset_links(Feeds(spark, feeds_dir).feed_pages)
+
+
+def parse_event_records(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Dict-like event records parsed into columns (malformed ones are rejected)."""
+    return extract.parse_event_records(Feeds(spark, feeds_dir).feed_pages)[0]
+
+
+def extract_event_fields(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Title, location, schedule and description of free-text event pages."""
+    f = Feeds(spark, feeds_dir)
+    return extract.extract_event_fields(f.feed_pages, f.gazetteer)
