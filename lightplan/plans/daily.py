@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lightplan.config import PlanConfig
-from lightplan.operators import clean, context, events, geo, quality, scoring
+from lightplan.operators import clean, context, events, forecast, geo, quality, scoring
 from lightplan.sources.tables import Feeds
 
 
@@ -162,3 +162,21 @@ class DailyPlan:
     @cached_property
     def clean_prices(self) -> DataFrame:
         return clean.clean_prices(self.feeds.price_quotes)
+
+    # -- price forecast ------------------------------------------------------
+    @cached_property
+    def price_history(self) -> DataFrame:
+        return forecast.price_history(self.runs, self.clean_prices, self.cfg.price_history_days)
+
+    @cached_property
+    def price_split(self) -> DataFrame:
+        feats = forecast.price_features(self.price_history)
+        return forecast.price_split(feats, self.cfg.price_split_seed, self.cfg.price_test_share)
+
+    @cached_property
+    def price_models(self) -> DataFrame:
+        return forecast.fit_price_models(self.price_split)
+
+    @cached_property
+    def price_forecast(self) -> DataFrame:
+        return forecast.forecast_prices(self.price_models)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lightplan.config import PlanConfig
-from lightplan.operators import clean, context, events, extract, geo, quality, scoring
+from lightplan.operators import clean, context, events, extract, forecast, geo, quality, scoring
 from lightplan.plans.daily import DailyPlan
 from lightplan.sources.tables import Feeds
 
@@ -326,3 +326,43 @@ def extract_event_fields(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Title, location, schedule and description of free-text event pages."""
     f = Feeds(spark, feeds_dir)
     return extract.extract_event_fields(f.feed_pages, f.gazetteer)
+
+
+# -- price forecast -------------------------------------------------------------------
+
+def price_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each run's last 30 days of hourly prices, in date and hour order."""
+    return _plan(spark, feeds_dir).price_history.orderBy("site_id", "run_date", "price_date", "hour_start")
+
+
+def price_features(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Training rows of the price model: hour and day features, signed price label."""
+    return forecast.price_features(_plan(spark, feeds_dir).price_history)
+
+
+def price_split(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Training rows marked train or test, about 80/20, by a seeded hash."""
+    return _plan(spark, feeds_dir).price_split.select(
+        "site_id", "run_date", "price_date", "hour_feature", "is_test"
+    )
+
+
+def select_price_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per run, the price model with the lowest test RMSE."""
+    return forecast.select_price_model(_plan(spark, feeds_dir).price_models)
+
+
+def tune_price_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per run, the chosen model's cross-validated settings and scores."""
+    return forecast.tune_price_model(_plan(spark, feeds_dir).price_models)
+
+
+def forecast_prices(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Predicted hourly prices of the day after each run."""
+    return _plan(spark, feeds_dir).price_forecast
+
+
+def fill_missing_prices(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each run's horizon prices, forecast where a day has none published."""
+    p = _plan(spark, feeds_dir)
+    return forecast.fill_missing_prices(p.runs, p.clean_prices, p.price_forecast)
