@@ -7,12 +7,16 @@ the feeds it needs and returns the columns documented on it, in that order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lightplan.config import PlanConfig
 from lightplan.operators import clean, context, events, extract, forecast, geo, quality, scoring
 from lightplan.plans.daily import DailyPlan
+from lightplan.session import checkpoint_dir
 from lightplan.sources.tables import Feeds
+from lightplan.streaming import refresh
 
 RUN_HOUR = ["site_id", "run_date", "ts"]
 ZONE_HOUR = ["site_id", "run_date", "zone", "ts"]
@@ -366,3 +370,17 @@ def fill_missing_prices(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each run's horizon prices, forecast where a day has none published."""
     p = _plan(spark, feeds_dir)
     return forecast.fill_missing_prices(p.runs, p.clean_prices, p.price_forecast)
+
+
+# -- incremental refresh ----------------------------------------------------------------
+
+def refresh_plans(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Runs the streaming refresh over every landed feed row and returns the refreshed plan.
+
+    State and output go to a fresh folder under the session's shared
+    checkpoint folder (``spark.checkpoint.dir``).
+    """
+    base = f"{checkpoint_dir(spark).rstrip('/')}/lightplan-refresh-{uuid.uuid4().hex}"
+    q = refresh.refresh_plans(spark, feeds_dir, f"{base}/plan", f"{base}/state")
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/plan")
