@@ -1,31 +1,19 @@
-"""Join helpers that stay safe when one site holds a large share of the rows.
+"""Joins of large tables to per-site lookups that stay safe when one site is hot.
 
 A per-site lookup (zone rectangles, zone lamp counts, gazetteer entries) is
-small next to the lamp or event tables, but it still grows with the number of
-sites. It is broadcast only after a row count shows it fits under a bound;
-beyond that bound the join falls back to a salted shuffle join, so the rows
-of a hot site are spread over many tasks instead of landing in one.
+small next to the lamp or event tables but still grows with the number of
+sites, so it is never broadcast on faith. The join is planned as a shuffle
+join and adaptive query execution decides at run time, from the measured
+size of the lookup after its shuffle stage, whether to broadcast it
+(``spark.sql.adaptive.autoBroadcastJoinThreshold``). When it is too large
+to broadcast, AQE's skew-join handling splits the partitions of a hot site
+(``spark.sql.adaptive.skewJoin.enabled``) so they do not land in one task.
+No row count runs on the driver while the plan is built.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 500_000
-# Number of buckets a hot key is split into when the lookup is too large.
-SALT_BUCKETS = 64
-
-
-def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (checked with a bounded count)."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when its row count is under the bound, else unchanged."""
-    return F.broadcast(small) if fits_broadcast(small, max_rows) else small
 
 
 def lookup_join(
@@ -34,37 +22,22 @@ def lookup_join(
     on: list[str],
     how: str = "left",
     condition: Column | None = None,
-    salt_by: list[str] | None = None,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Join a large table to a per-key lookup on the equality keys ``on``.
+    """Join ``big`` to the lookup ``small`` on the equality keys ``on``.
 
-    ``condition`` is an optional residual predicate written against columns of
-    both sides (lookup columns must have names distinct from ``big``'s).
-    ``salt_by`` names columns of ``big`` that spread a hot key over buckets in
-    the fallback; without it a hash of ``on`` plus every column of ``big`` is used.
+    ``condition`` is an optional residual predicate written against columns
+    of both sides; lookup columns other than the keys must have names
+    distinct from ``big``'s.
     """
-    if how not in ("left", "inner"):
-        raise ValueError("lookup_join supports 'left' and 'inner' joins")
-    if fits_broadcast(small, max_rows):
-        cond = [big[k] == small[k] for k in on]
-        if condition is not None:
-            cond.append(condition)
-        joined = big.join(F.broadcast(small), on=_and(cond), how=how)
-        return joined.drop(*[small[k] for k in on])
-    salt_cols = salt_by or big.columns
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    cond = [salted_big[k] == salted_small[k] for k in on + ["_salt"]]
+    if how not in ("left", "inner", "left_anti", "left_semi"):
+        raise ValueError(f"unsupported join type {how!r}")
+    cond = [big[k] == small[k] for k in on]
     if condition is not None:
         cond.append(condition)
-    joined = salted_big.join(salted_small, on=_and(cond), how=how)
-    return joined.drop(*[salted_small[k] for k in on + ["_salt"]]).drop(salted_big["_salt"])
-
-
-def _and(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+    expr = cond[0]
+    for c in cond[1:]:
+        expr = expr & c
+    joined = big.join(small, on=expr, how=how)
+    if how in ("left_anti", "left_semi"):
+        return joined
+    return joined.drop(*[small[k] for k in on])

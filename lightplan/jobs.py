@@ -21,14 +21,17 @@ from lightplan.sources import sinks
 
 def run_daily(spark: SparkSession, feeds_dir: str, out_dir: str, cfg: PlanConfig = PlanConfig()) -> dict[str, str]:
     """Plan every run found under ``feeds_dir`` and write the outputs under ``out_dir``; returns the paths."""
-    plan = DailyPlan(spark, feeds_dir, cfg)
-    f = plan.feeds
+    f = DailyPlan(spark, feeds_dir, cfg).feeds
     out = {name: f"{out_dir.rstrip('/')}/{name}" for name in (
         "lamps", "weather_history", "weather_history_rejects", "weather_forecast", "weather_forecast_rejects",
         "prices", "prices_rejects", "lighting_plan", "savings_summary", "co2_savings_summary",
     )}
 
-    sinks.write_lamps(plan.lamps, out["lamps"])
+    sinks.write_lamps(DailyPlan(spark, feeds_dir, cfg).lamps, out["lamps"])
+    # Every later step reads the written lamp table: the lamps are classified
+    # once, and a lost executor does not send the plan back to the raw export.
+    lamps = spark.read.parquet(out["lamps"]).select("node_id", "site_id", "ebox_id", "lat", "lon", "zone")
+    plan = DailyPlan(spark, feeds_dir, cfg, lamps=lamps)
     obs, obs_bad = clean.clean_weather_history_parts(f.weather_obs)
     sinks.write_observations(obs, out["weather_history"])
     obs_bad.write.mode("overwrite").parquet(out["weather_history_rejects"])

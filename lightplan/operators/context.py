@@ -76,6 +76,8 @@ def daily_sky(runs: DataFrame, sun: DataFrame, moon: DataFrame, lunations: DataF
     return (
         days.join(s, ["site_id", "day"], "left")
         .join(m, ["site_id", "day"], "left")
+        # The phase calendar comes from the fixed lunation table (a few hundred
+        # days, independent of the number of sites), so broadcasting it is safe.
         .join(F.broadcast(ph), ["day"], "left")
         .select(
             *RUN, "day", "sunrise_min", "sunset_min", "civil_start_min", "civil_end_min", "sun_hours",
@@ -199,23 +201,14 @@ def snow_cover(timeline: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame
     )
 
 
-def run_hour_scores(
-    fcst: DataFrame,
-    quotes: DataFrame,
-    obs: DataFrame,
-    sun: DataFrame,
-    moon: DataFrame,
-    lunations: DataFrame,
-    cfg: PlanConfig = PlanConfig(),
-) -> DataFrame:
-    """Every run hour with its flags and all factor scores, before the zone fan-out."""
-    runs = plan_runs(fcst, cfg.run_time)
-    ctx = with_run_pos(with_price_stats(hourly_context(fcst, quotes)))
-    sky = daily_sky(runs, sun, moon, lunations)
-    flagged = with_sky_flags(ctx, sky)
-    timeline = weather_timeline(run_history(obs, runs), ctx)
-    snow = snow_cover(timeline, cfg).select(*RUN, "hour_pos", "snow_score")
-    return flagged.join(snow, [*RUN, "hour_pos"], "left").withColumns(
+def with_scores(flagged: DataFrame, snow: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
+    """Adds the snow, rain, cloud and moon scores to the flagged run hours.
+
+    ``snow`` holds one score per run hour position (``hour_pos``), so it
+    joins back one to one even when a day has several sky rows.
+    """
+    s = snow.select(*RUN, "hour_pos", "snow_score")
+    return flagged.join(s, [*RUN, "hour_pos"], "left").withColumns(
         {
             "snow_score": F.coalesce(F.col("snow_score"), F.lit(0)),
             "rain_score": rain_score("precip_mm"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lightplan.functions.joins import lookup_join, maybe_broadcast
+from lightplan.functions.joins import lookup_join
 from lightplan.operators.geo import nearest_lamp
 
 EVENT_SOURCES = ("listing", "generated")
@@ -75,7 +75,7 @@ def geocode_events(cards: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
     record = F.lower(F.concat_ws(" ", "title", "schedule", "location", "description"))
     base = cards.withColumn("_record", record)
-    j = lookup_join(base, places, on=["site_id"], how="left", salt_by=["card_id"])
+    j = lookup_join(base, places, on=["site_id"], how="left")
     hits = F.filter(F.coalesce(F.col("_places"), F.array()), lambda p: F.col("_record").contains(p["place"]))
     best = F.array_min(hits)
     return j.withColumn("_geo", best).drop("_places", "_record").withColumns(
@@ -172,8 +172,8 @@ def translate_events(cards: DataFrame, phrases: DataFrame) -> DataFrame:
         "card_id", "title", "description",
         F.trim("title").alias("t_src"), F.trim("description").alias("d_src"),
     )
-    j = lookup_join(base, _translations(phrases, "t"), on=["t_src"], how="left", salt_by=["card_id"])
-    j = lookup_join(j, _translations(phrases, "d"), on=["d_src"], how="left", salt_by=["card_id"])
+    j = lookup_join(base, _translations(phrases, "t"), on=["t_src"], how="left")
+    j = lookup_join(j, _translations(phrases, "d"), on=["d_src"], how="left")
     return j.select(
         "card_id",
         F.coalesce("t_en", "title").alias("title"),
@@ -199,4 +199,4 @@ def missing_translations(cards: DataFrame, phrases: DataFrame) -> DataFrame:
     ).select("x.field", "x.text")
     counted = texts.filter(F.col("text").isNotNull()).groupBy("field", "text").agg(F.count(F.lit(1)).alias("cards"))
     src = phrases.select(F.col("source_text").alias("text")).distinct()
-    return counted.join(maybe_broadcast(src), "text", "left_anti").select("field", "text", "cards")
+    return counted.join(src, "text", "left_anti").select("field", "text", "cards")

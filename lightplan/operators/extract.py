@@ -285,7 +285,7 @@ def extract_event_fields(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     places = gazetteer.groupBy("site_id").agg(
         F.collect_list(F.struct("priority", F.lower("place").alias("place"))).alias("_places")
     )
-    j = base.join(F.broadcast(places), "site_id", "left")
+    j = base.join(places, "site_id", "left")
     hits = F.filter(F.coalesce(F.col("_places"), F.array()), lambda p: F.lower(F.col("text")).contains(p["place"]))
     said = F.regexp_extract("text", r"(?:^|[.!?]\s+)(?:A|En|At|a|en|at)\s+([^,.]+),", 1)
     times = F.regexp_extract_all("text", F.lit(r"\b(\d{1,2}):(\d{2})\b"), 0)

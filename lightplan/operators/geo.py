@@ -82,14 +82,15 @@ def classify_lamps(lamp_nodes: DataFrame, zone_maps: DataFrame) -> DataFrame:
     """Assign every lamp to a zone: edges included, exclusions honoured, highest priority wins.
 
     The site's rectangles travel as one array per site, joined on ``site_id``
-    (broadcast when the per-site table is small, salted otherwise), and the
-    zone is chosen with higher-order functions in one projection. No lamp row
-    is grouped or shuffled by site, so a metro with a large share of the lamps
-    costs no more per task than any other site.
+    (broadcast at run time when the per-site table is small; otherwise a
+    shuffle join whose hot-site partitions adaptive execution splits), and
+    the zone is chosen with higher-order functions in one projection. No lamp
+    row is grouped by site, so a metro with a large share of the lamps costs
+    no more per task than any other site.
     """
     lamps = select_lamps(lamp_nodes)
     arrays = _site_zone_arrays(zone_rectangles(zone_maps))
-    joined = lookup_join(lamps, arrays, on=["site_id"], how="left", salt_by=["node_id", "lat", "lon"])
+    joined = lookup_join(lamps, arrays, on=["site_id"], how="left")
     return joined.select(
         "node_id", "site_id", "ebox_id", "lat", "lon",
         _zone_of(F.col("lat"), F.col("lon"), F.col("_rects")).alias("zone"),

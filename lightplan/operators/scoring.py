@@ -22,10 +22,10 @@ def zone_hour_grid(hour_scores: DataFrame, zones: DataFrame) -> DataFrame:
     """Every scored run hour crossed with the lamp-bearing zones of its site.
 
     ``zones`` has one row per (site_id, zone) with ``lamp_count``; it is a
-    per-site lookup, broadcast when its size allows and salted otherwise, so
-    the run hours of a large site never pile up in one task.
+    per-site lookup joined as described in ``lookup_join``, so the run hours
+    of a large site never pile up in one task.
     """
-    return lookup_join(hour_scores, zones, on=["site_id"], how="inner", salt_by=["run_date", "ts"])
+    return lookup_join(hour_scores, zones, on=["site_id"], how="inner")
 
 
 def attach_events(grid: DataFrame, event_counts: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def explain_recommendation(recs: DataFrame, cfg: PlanConfig = PlanConfig()) -> D
     text = F.array_join(
         F.transform(
             F.col("factors"),
-            lambda x: F.concat_ws(" ", x["factor"], F.format_string("%+.2f", x["delta"])),
+            lambda x: F.concat_ws(" ", x["factor"], F.format_string("%+.2f", F.round(x["delta"], 2))),
         ),
         "; ",
     )

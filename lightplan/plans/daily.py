@@ -22,10 +22,19 @@ from lightplan.sources.tables import Feeds
 class DailyPlan:
     """All runs of all sites under one feed folder, planned together."""
 
-    def __init__(self, spark: SparkSession, feeds_dir: str, cfg: PlanConfig = PlanConfig()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        feeds_dir: str,
+        cfg: PlanConfig = PlanConfig(),
+        lamps: DataFrame | None = None,
+    ):
+        """``lamps`` may supply an already written lamp table, so the lamps are not classified again."""
         self.spark = spark
         self.feeds = Feeds(spark, feeds_dir)
         self.cfg = cfg
+        if lamps is not None:
+            self.__dict__["lamps"] = lamps
 
     # -- lamps and zones ---------------------------------------------------
     @cached_property
@@ -59,7 +68,7 @@ class DailyPlan:
 
     @cached_property
     def priced_context(self) -> DataFrame:
-        return context.with_price_stats(self.hourly_context)
+        return context.with_run_pos(context.with_price_stats(self.hourly_context))
 
     @cached_property
     def daily_sky(self) -> DataFrame:
@@ -73,7 +82,7 @@ class DailyPlan:
     @cached_property
     def weather_timeline(self) -> DataFrame:
         hist = context.run_history(self.feeds.weather_obs, self.runs)
-        return context.weather_timeline(hist, context.with_run_pos(self.hourly_context))
+        return context.weather_timeline(hist, self.priced_context)
 
     @cached_property
     def snow_cover(self) -> DataFrame:
@@ -81,10 +90,8 @@ class DailyPlan:
 
     @cached_property
     def hour_scores(self) -> DataFrame:
-        f = self.feeds
-        return context.run_hour_scores(
-            f.weather_fcst, f.price_quotes, f.weather_obs, f.sun_days, f.moon_days, f.lunations, self.cfg
-        )
+        """Every run hour with its flags and all factor scores, before the fan-out to zones."""
+        return context.with_scores(self.sky_flags, self.snow_cover, self.cfg)
 
     # -- events ------------------------------------------------------------
     @cached_property
