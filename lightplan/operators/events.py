@@ -200,3 +200,55 @@ def missing_translations(cards: DataFrame, phrases: DataFrame) -> DataFrame:
     counted = texts.filter(F.col("text").isNotNull()).groupBy("field", "text").agg(F.count(F.lit(1)).alias("cards"))
     src = phrases.select(F.col("source_text").alias("text")).distinct()
     return counted.join(src, "text", "left_anti").select("field", "text", "cards")
+
+
+# ---------------------------------------------------------------------------
+# Language of event texts
+# ---------------------------------------------------------------------------
+
+_WORD_SPLIT = r"[^\p{L}]+"
+
+
+def language_profiles(phrases: DataFrame) -> DataFrame:
+    """Word weights per language from the phrase table: source phrases give ca/es, their translations en.
+
+    A word's weight for a language is the share of its occurrences that fall
+    in that language, so words shared by all languages carry little weight.
+    """
+    texts = phrases.select(F.col("source_lang").alias("lang"), F.col("source_text").alias("text")).unionByName(
+        phrases.select(F.lit("en").alias("lang"), F.col("english_text").alias("text"))
+    )
+    words = texts.select("lang", F.explode(F.split(F.lower("text"), _WORD_SPLIT)).alias("word")).filter(
+        F.length("word") > 1
+    )
+    counts = words.groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.groupBy("word").agg(F.sum("n").alias("total"))
+    return counts.join(total, "word").select("word", "lang", (F.col("n") / F.col("total")).alias("weight"))
+
+
+def detect_event_language(cards: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Language of each card's title and description, by summed word weights; ``unknown`` when no word is known.
+
+    Words are exploded per card and joined to the word profiles, a table
+    whose size is bounded by the phrase table rather than by the cards, then
+    summed per card and language with map-side partial aggregation.
+    """
+    words = cards.select(
+        "card_id", "site_id",
+        F.explode(F.split(F.lower(F.concat_ws(" ", "title", "description")), _WORD_SPLIT)).alias("word"),
+    ).filter(F.length("word") > 1)
+    scored = words.join(F.broadcast(language_profiles(phrases)), "word").groupBy("card_id", "lang").agg(
+        F.sum("weight").alias("score"), F.count(F.lit(1)).alias("words")
+    )
+    best = scored.groupBy("card_id").agg(
+        F.max_by(F.struct("lang", "score"), F.struct("score", "lang")).alias("b"),
+        F.sum("words").alias("matched_words"),
+    )
+    out = cards.select("card_id", "site_id").join(best, "card_id", "left")
+    lang = F.coalesce(F.col("b.lang"), F.lit("unknown"))
+    return out.select(
+        "card_id", "site_id", lang.alias("language"),
+        F.coalesce(F.col("b.score"), F.lit(0.0)).alias("score"),
+        F.coalesce(F.col("matched_words"), F.lit(0)).cast("bigint").alias("matched_words"),
+        (lang != "en").alias("needs_translation"),
+    )

@@ -384,3 +384,9 @@ def refresh_plans(spark: SparkSession, feeds_dir: str) -> DataFrame:
     q = refresh.refresh_plans(spark, feeds_dir, f"{base}/plan", f"{base}/state")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/plan")
+
+
+def detect_event_language(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Language of every event card, from word profiles built out of the phrase table."""
+    f = Feeds(spark, feeds_dir)
+    return events.detect_event_language(f.city_events, f.phrase_translations)
