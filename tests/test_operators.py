@@ -102,3 +102,43 @@ def test_nearest_lamp_equals_brute_force(spark):
     for pid, site, la, lo in pts:
         cands = [(((la - a) ** 2 + (lo - b) ** 2), n) for n, s, _, a, b in lamps if s == site]
         assert got[pid] == (min(cands)[1] if cands else None), pid
+
+
+def test_zone_point_layer_matches_lamps(spark, data_root):
+    import json
+
+    from lightplan.plans import queries as Q
+
+    d = str(data_root / "odd")
+    lamps = Q.classify_lamps(spark, d).collect()
+    layer = {(r.site_id, r.zone): r for r in Q.zone_point_layer(spark, d).collect()}
+    assert set(layer) == {(r.site_id, r.zone) for r in lamps}
+    for (site, zone), row in layer.items():
+        pts = sorted(
+            ((r.node_id, r.lat, r.lon) for r in lamps
+             if r.site_id == site and r.zone == zone and r.lat is not None and r.lon is not None),
+        )
+        feature = json.loads(row.feature)
+        assert feature["geometry"]["type"] == "MultiPoint"
+        assert feature["properties"] == {"zone": zone, "lamps": len(pts)}
+        assert feature["geometry"]["coordinates"] == [[lo, la] for _, la, lo in pts]
+        assert row.lamp_count == len(pts)
+
+
+def test_sample_keeps_min_k_n_whatever_the_partitioning(spark, data_root):
+    from lightplan.plans import queries as Q
+
+    d = str(data_root / "sf0.01")
+    zoned = Q.nearest_lamp_zone(spark, d).filter("zone IS NOT NULL")
+    sample = Q.sample_events_per_zone(spark, d)
+    cards = Q.normalize_event_schedules(spark, d).select("card_id", "listing_date")
+    n = zoned.join(cards, "card_id").groupBy("site_id", "listing_date", "zone").count()
+    k = sample.groupBy("site_id", "listing_date", "zone").count().withColumnRenamed("count", "kept")
+    bad = n.join(k, ["site_id", "listing_date", "zone"], "left").filter(
+        "coalesce(kept, 0) != least(count, 2)"
+    )
+    assert bad.count() == 0
+    again = events.sample_events_per_zone(
+        Q._plan(spark, d).zoned_events.repartition(7, "card_id"), k=2, seed=7
+    ).select("card_id")
+    assert {r.card_id for r in again.collect()} == {r.card_id for r in sample.collect()}
