@@ -76,3 +76,23 @@ def test_refresh_after_late_prices_and_restart_equals_batch(spark, data_root):
     refreshed = spark.read.parquet(f"{base}/plan").select(Q.lighting_plan(spark, feeds).columns)
     batch = Q.lighting_plan(spark, feeds)
     assert same_rows(spark_rows(refreshed), spark_rows(batch))
+
+
+def test_csv_and_zone_documents_read_back(spark, data_root, tmp_out):
+    from lightplan.sources import exchange
+    from lightplan.sources.tables import read_table
+
+    d = str(data_root / "sf0.001")
+    obs = read_table(spark, d, "weather_obs")
+    # Written with shuffled column order and an extra index column, as exported files may be.
+    shuffled = obs.select(F.lit(1).alias("_c0"), *reversed(obs.columns))
+    shuffled.write.option("header", True).option("escape", '"').csv(f"{tmp_out}/obs")
+    back = exchange.read_feed_csv(spark, f"{tmp_out}/obs", "weather_obs")
+    assert same_rows(spark_rows(back), spark_rows(obs))
+
+    zm = read_table(spark, d, "zone_maps").collect()
+    for r in zm:
+        with open(f"{tmp_out}/zones_{r.site_id}.json", "w", encoding="utf-8") as fh:
+            fh.write(r.zones_json)
+    docs = exchange.read_zone_documents(spark, f"{tmp_out}/zones_*.json")
+    assert sorted((r.site_id, r.zones_json) for r in docs.collect()) == sorted((r.site_id, r.zones_json) for r in zm)
