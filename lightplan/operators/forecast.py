@@ -11,13 +11,19 @@ the hour (start + 0.5) and the day of month; the label is the signed price.
 from __future__ import annotations
 
 import json
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-run fitting code and its model classes travel to the Python
+# workers by value, so executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RUN = ["site_id", "run_date"]
 HISTORY_DAYS = 30
 SPLIT_SEED = 42

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lightplan.config import PlanConfig
 from lightplan.operators import clean, context, events, extract, forecast, geo, quality, scoring
 from lightplan.plans.daily import DailyPlan
-from lightplan.session import checkpoint_dir
+from lightplan.session import shared_dir
 from lightplan.sources.tables import Feeds
 from lightplan.streaming import refresh
 
@@ -377,10 +377,10 @@ def fill_missing_prices(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def refresh_plans(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Runs the streaming refresh over every landed feed row and returns the refreshed plan.
 
-    State and output go to a fresh folder under the session's shared
-    checkpoint folder (``spark.checkpoint.dir``).
+    State and output go to a fresh folder under the session's shared folder
+    (``spark.checkpoint.dir``, else the warehouse folder).
     """
-    base = f"{checkpoint_dir(spark).rstrip('/')}/lightplan-refresh-{uuid.uuid4().hex}"
+    base = f"{shared_dir(spark).rstrip('/')}/lightplan-refresh-{uuid.uuid4().hex}"
     q = refresh.refresh_plans(spark, feeds_dir, f"{base}/plan", f"{base}/state")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/plan")

@@ -54,3 +54,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """A shared folder for job state: ``spark.checkpoint.dir`` when set, else the session's warehouse folder.
+
+    Both are settings of the cluster, so whatever is written there survives
+    the loss of the executor or machine that wrote it.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return d or spark.conf.get("spark.sql.warehouse.dir")
