@@ -57,7 +57,7 @@ class TextCodes:
             return b"".join(map(self.whole.__getitem__, SPLIT_RE.findall(s)))
 
         self.whole = PieceStore(encode)
-        self.first = PieceStore(several)
+        self.several = several
 
         def one_word(word: str) -> bytes:
             # Letters alone are one match, together with the space before them; a closing mark is the next.
@@ -73,4 +73,4 @@ class TextCodes:
         if "  " in text:
             return b"".join(map(self.whole.__getitem__, SPLIT_RE.findall(text)))
         first, *rest = text.split(" ")
-        return (self.first[first] if first else b"") + b"".join(map(self.after_space.__getitem__, rest))
+        return self.several(first) + b"".join(map(self.after_space.__getitem__, rest))
