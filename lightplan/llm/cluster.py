@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 import zipfile
@@ -20,6 +21,7 @@ from lightplan.session import ensure_checkpoint_dir
 SLICE_BYTES = 8 << 20
 
 _shipped: set[str] = set()
+_written: set[str] = set()
 
 
 def ship_code(spark: SparkSession) -> None:
@@ -46,9 +48,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back: later steps start from files that outlive executors."""
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
+    _written.add(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now; it does so once their plans are garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def drop_stored(df: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` wrote in this run and that nothing reads any more."""
+    for path in {f.rpartition("/")[0] for f in df.inputFiles()} & _written:
+        place = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
+
+
 def create_file(folder: str, stem: str, ending: str):
     """Open a new file for writing from a task: its path and stream.
 

@@ -52,16 +52,19 @@ class Sizes:
         return [gap, a, b, gap * gap, a * a, b * b, gap * a, len(blocks) ** 0.5 / n**0.5]
 
 
-def fit_quality(labelled: DataFrame, text: str, label: str, per_class: int = 3000, text_chars: int = 20_000, seed: int = 7) -> QualityModel:
-    """Fit on at most ``per_class`` labelled rows of each class, chosen by a seeded hash of the text.
+def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int = 3000, text_chars: int = 8000, seed: int = 7) -> QualityModel:
+    """Fit on at most ``per_class`` labelled documents of each class, chosen by a seeded hash of their key.
 
     At most ``text_chars`` characters of a sampled text are used. One third of
     the sample builds the dictionaries and the rest the calibration. Without
-    good or without bad rows the score is constant: 1 when nothing is labelled bad, else 0.
+    good or without bad texts the score is constant: 1 when nothing is labelled bad, else 0.
     """
-    rows = labelled.where(F.col(text).isNotNull()).select(F.substring(text, 1, text_chars).alias("text"), F.col(label).cast("int").alias("label"))
-    order = F.xxhash64("text", F.lit(seed))
-    good, bad = ([r.text.encode() for r in rows.where(F.col("label") == v).orderBy(order, "text").limit(per_class).collect()] for v in (1, 0))
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.xxhash64(key, F.lit(seed)).alias("order"))
+    picked = [known.where(F.col("label") == v).orderBy("order", "key").limit(per_class) for v in (1, 0)]
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.substring(text, 1, text_chars).alias("text"))
+    # The sample has a bounded size, so it goes to the documents and not the other way round.
+    rows = sorted(texts.join(F.broadcast(picked[0].union(picked[1])), "key").collect(), key=lambda r: (r.order, r.text))
+    good, bad = ([r.text.encode() for r in rows if r.label == v] for v in (1, 0))
     if len(good) < 3 or len(bad) < 3:
         none = np.zeros(0)
         return QualityModel(b"", b"", none, none, none, 0.0 if bad and not good else 1.0)

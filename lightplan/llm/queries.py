@@ -76,8 +76,7 @@ def held_out(doc_id: Column) -> Column:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """A model of the labelled documents that are not held out."""
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return quality.fit_quality(docs.select("doc_id", "text").join(known, "doc_id"), "text", "quality")
+    return quality.fit_quality(docs, labels.where(~held_out(F.col("doc_id"))), "doc_id", "text", "quality")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

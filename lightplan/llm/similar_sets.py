@@ -19,21 +19,28 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lightplan.llm.cluster import ship_code, slices, stored
+from lightplan.llm.cluster import drop_stored, free_shuffles, ship_code, slices, stored
 from lightplan.llm.components import components
 from lightplan.llm.shingles import ShingleHasher, mix
 
 # Frequencies are kept for so many groups of shingles, whatever the size of the corpus (4 bytes each).
-FREQUENCY_GROUPS = 1 << 19
+FREQUENCY_GROUPS = 1 << 22
 BLOCKS = 32
 
 
 def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
     """How often shingles occur in the whole corpus, summed over hash groups; the result has a fixed size."""
 
+    def pack(counts: np.ndarray) -> bytes:
+        return zstandard.ZstdCompressor(level=1).compress(counts.astype("<i8").tobytes())
+
+    def unpack(packed: bytes) -> np.ndarray:
+        return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), "<i8")
+
     def count(batches):
         hasher, total = ShingleHasher(width), np.zeros(FREQUENCY_GROUPS, np.int64)
         for batch in batches:
@@ -42,18 +49,18 @@ def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
                 if found:
                     total += np.bincount(np.concatenate(found) % np.uint64(FREQUENCY_GROUPS), minlength=FREQUENCY_GROUPS)
         if total.any():
-            rows = [x.astype("<i8").tobytes() for x in np.split(total, BLOCKS)]
+            rows = [pack(x) for x in np.split(total, BLOCKS)]
             yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array([int(total.sum()) % 64] * BLOCKS, pa.int32()), pa.array(rows)], ["block", "part", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), "<i8") for x in table["counts"])
-        return pa.table({"block": table["block"][:1], "part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        total = sum(unpack(x.as_py()) for x in table["counts"])
+        return pa.table({"block": table["block"][:1], "part": table["part"][:1], "counts": pa.array([pack(total)], pa.binary())})
 
     schema = "block int, part int, counts binary"
     sums = texts.mapInArrow(count, schema).groupBy("block", "part").applyInArrow(add, schema).groupBy("block").applyInArrow(add, schema)
     total = np.zeros((BLOCKS, FREQUENCY_GROUPS // BLOCKS), np.int64)
     for row in sums.collect():
-        total[row.block] = np.frombuffer(row.counts, "<i8")
+        total[row.block] = unpack(row.counts)
     return np.minimum(total.ravel(), 2**32 - 1).astype(np.uint32)
 
 
@@ -107,8 +114,13 @@ def similar_sets(docs: DataFrame, key: str, text: str, width: int = 5, percent:
     """
     ship_code(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    all_sets = stored(rare_shingles(texts, width, percent, shingle_frequencies(texts, width)), "rare-shingles")
-    links, classes = set_links(texts, all_sets, width, percent)
+    rare = stored(rare_shingles(texts, width, percent, shingle_frequencies(texts, width)), "rare-shingles")
+    all_sets = stored(rare.drop("rare"), "set-digests")
+    classes = rare.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("key").alias("id"), F.first("rare").alias("rare"))
+    classes = stored(classes, "distinct-sets")
+    drop_stored(rare)
+    free_shuffles(docs.sparkSession)
+    links = set_links(texts, classes, width, percent)
     found = components(links)
     classes = classes.select("n", "d1", "d2", "id").join(found, F.col("id") == F.col("node"), "left")
     classes = stored(classes.select("n", "d1", "d2", F.coalesce("component", "id").alias("component")), "set-classes")
@@ -116,34 +128,37 @@ def similar_sets(docs: DataFrame, key: str, text: str, width: int = 5, percent:
     return placed.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id"))
 
 
-def set_links(texts: DataFrame, all_sets: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links (``a``, ``b``) that connect every component, and the classes of equal sets with their least key ``id``."""
+def set_links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect every component of distinct sets (``id``, ``n``, ``rare``)."""
 
     def most(n: Column, m: Column) -> Column:
         """In how many shingles two linked sets of these sizes differ at most."""
         return F.floor((100 - percent) * (n + m) / (100 + percent))
 
-    classes = all_sets.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("key").alias("id"), F.first("rare").alias("rare"))
-    classes = stored(classes, "distinct-sets")
     entries = classes.select("id", "n", F.posexplode("rare").alias("at", "shingle"))
     # The member with the fewest rarer shingles of its own leads a list.
     lists = entries.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct("at", "id", "n")).alias("leader")).where("members > 1")
     lists = stored(lists, "index-lists")
+    free_shuffles(texts.sparkSession)
     led = entries.join(lists, "shingle").where(F.col("id") != F.col("leader.id"))
     # At the first shingle that two sets share, what follows it bounds their overlap: most lists of two need no comparison.
     rest = F.least(F.col("n") - F.col("at"), F.col("leader.n") - F.col("leader.at"))
     near = F.col("n") + F.col("leader.n") - 2 * rest <= most(F.col("n"), F.col("leader.n"))
     pairs = led.where((F.col("members") > 2) | near).groupBy("id", F.col("leader.id").alias("leader")).agg(F.max(F.col("members") > 2).alias("more"))
     pairs = stored(pairs, "led-pairs")
+    free_shuffles(texts.sparkSession)
 
     named = stored(pairs.select("id").union(pairs.select("leader")).distinct(), "compared-sets")
-    sets = stored(whole_sets(texts.join(named, texts["key"] == named["id"], "left_semi"), width).groupBy("key").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+    sets = stored(whole_sets(texts.join(named, texts["key"] == named["id"], "left_semi"), width), "shingle-sets")
+    free_shuffles(texts.sparkSession)
     own = pairs.join(sets.select(F.col("key").alias("id"), F.col("shingles").alias("own")), "id")
     both = own.join(sets.select(F.col("key").alias("leader"), F.col("shingles").alias("lead")), "leader")
     differ = F.concat(F.array_except("own", "lead"), F.array_except("lead", "own"))
     compared = both.select("id", "leader", "more", F.size("own").alias("n"), F.size("lead").alias("m"), differ.alias("differ"))
     compared = compared.withColumn("d", F.size("differ")).withColumn("linked", F.col("d") <= most(F.col("n"), F.col("m")))
     compared = stored(compared.withColumn("differ", F.when(F.col("more"), F.col("differ"))), "differences")
+    drop_stored(sets)
+    free_shuffles(texts.sparkSession)
     links = compared.where("linked").select(F.col("id").alias("a"), F.col("leader").alias("b"))
 
     # Members that are not linked to their leader may be linked to each other or to its other members.
@@ -162,4 +177,4 @@ def set_links(texts: DataFrame, all_sets: DataFrame, width: int, percent: int) -
     possible = (F.col("x.leader") == F.col("y.leader")) & (F.col("x.id") != F.col("y.id")) & (F.col("x.spare") >= F.col("y.d") - limit) & (F.col("y.spare") >= F.col("x.d") - limit)
     same = F.size(F.array_intersect("x.differ", "y.differ"))
     more = x.join(y, possible & (F.col("x.d") + F.col("y.d") - 2 * same <= limit)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    return links.union(more), classes
+    return links.union(more)
