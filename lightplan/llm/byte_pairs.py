@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from lightplan.llm.cluster import open_file, ship_code, slices
 from lightplan.llm.pieces import TextCodes, many_objects
 
-# Pairs of tokens remembered per worker, about 200 MB.
-KEPT_PAIRS = 1_000_000
+# Pairs of tokens remembered per worker, about 60 MB.
+KEPT_PAIRS = 300_000
 # No vocabulary entry has more bytes.
 LONGEST = 256
 # Above every rank.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lightplan.session import ensure_checkpoint_dir
 
 # Most bytes of a column that a task works on at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _shipped: set[str] = set()
 _written: set[str] = set()

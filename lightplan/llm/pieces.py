@@ -17,23 +17,31 @@ import regex
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT_RE = regex.compile(SPLIT)
 
-# Pieces kept per worker: about 200 MB; the store starts afresh when it is full.
-KEPT_PIECES = 1_000_000
+# Pieces kept in a generation of a store, about 40 MB.
+KEPT_PIECES = 200_000
 # A longer piece is worked out each time, so that odd texts cannot fill the memory.
 KEPT_LENGTH = 200
 
 
 class PieceStore(dict):
-    """What ``work_out`` returns for a piece, remembered up to a bound."""
+    """What ``work_out`` returns for a piece, remembered up to a bound.
+
+    A full store becomes the older generation; pieces that are asked for
+    again move from there to the new one, so common words stay.
+    """
 
     def __init__(self, work_out: Callable[[str], object]):
         super().__init__()
         self.work_out = work_out
+        self.older: dict[str, object] = {}
 
     def __missing__(self, piece: str):
-        value = self.work_out(piece)
+        value = self.older.get(piece)
+        if value is None:
+            value = self.work_out(piece)
         if len(piece) <= KEPT_LENGTH:
             if len(self) >= KEPT_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = value
         return value
