@@ -176,7 +176,7 @@ def decode_ids(encoded: DataFrame, vocab_path: str) -> DataFrame:
 
     def run(batches):
         entries = pa.array(vocabulary(vocab_path).entries, pa.large_binary())
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, whole.schema.get_field_index("token_ids"))):
             lists = batch.column(batch.schema.get_field_index("token_ids"))
             ends = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_pylist()])
             tokens = entries.take(lists.flatten())

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lightplan.session import ensure_checkpoint_dir
 
-# Most bytes of a column that a task works on at a time.
-SLICE_BYTES = 4 << 20
+# Most bytes of text, or numbers of a list, that a task works on at a time.
+SLICE_SIZE = 2 << 20
 
 _shipped: set[str] = set()
 _written: set[str] = set()
@@ -90,9 +90,11 @@ def task_count(spark: SparkSession) -> int:
 
 
 def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that ``column`` has a bounded number of bytes in each part; one long value is a part by itself."""
-    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes) // SLICE_BYTES
+    """Cut a batch so that ``column``, of texts or of lists of numbers, has a bounded size in each part; one long value is a part by itself."""
+    values = batch.column(column)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = length(values).fill_null(0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes) // SLICE_SIZE
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
