@@ -35,18 +35,20 @@ LONGEST = 256
 NEVER = 1 << 60
 
 
+def read_ranks(path: str) -> list[tuple[bytes, int]]:
+    with open_file(path) as f:
+        rows = [line.split() for line in f.read().splitlines() if line]
+    return [(base64.b64decode(a), int(b)) for a, b in rows]
+
+
 class BytePairs:
     """A vocabulary of byte strings with ranks, read from a file of base64 entries and ranks."""
 
     def __init__(self, path: str):
-        with open_file(path) as f:
-            entries = [line.split() for line in f.read().splitlines() if line]
-        self.ranks = {base64.b64decode(a).decode("latin-1"): int(b) for a, b in entries}
-        self.entries = [b""] * (max(self.ranks.values()) + 1)
+        self.ranks = {entry.decode("latin-1"): rank for entry, rank in read_ranks(path)}
         self.codes = {entry: rank.to_bytes(4, "little") for entry, rank in self.ranks.items()}
         self.trie = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for entry, rank in self.ranks.items():
-            self.entries[rank] = entry.encode("latin-1")
             self.trie.add_word(entry, rank)
         self.fits: dict[tuple[str, str], bool] = {}
         self.split: dict[str, list[str]] = {}
@@ -175,7 +177,8 @@ def decode_ids(encoded: DataFrame, vocab_path: str) -> DataFrame:
     ship_code(encoded.sparkSession)
 
     def run(batches):
-        entries = pa.array(vocabulary(vocab_path).entries, pa.large_binary())
+        ranks = {rank: entry for entry, rank in read_ranks(vocab_path)}
+        entries = pa.array([ranks.get(i, b"") for i in range(max(ranks) + 1)], pa.large_binary())
         for batch in (part for whole in batches for part in slices(whole, whole.schema.get_field_index("token_ids"))):
             lists = batch.column(batch.schema.get_field_index("token_ids"))
             ends = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_pylist()])
