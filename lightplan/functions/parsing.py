@@ -80,3 +80,8 @@ def inches_to_mm(c) -> Column:
 
 def inhg_to_hpa(c) -> Column:
     return F.round(_col(c) * 33.863889532610884, 2)
+
+
+def trim_space(c: Column) -> Column:
+    """Text without leading and trailing white space of any kind, line breaks and non-breaking spaces included."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

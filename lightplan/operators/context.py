@@ -16,7 +16,7 @@ from lightplan.operators import clean
 
 RUN = ["site_id", "run_date"]
 # Exact decimal type for sums of prices and temperatures that feed a threshold.
-EXACT = "decimal(24,10)"
+EXACT = "decimal(18,10)"
 
 
 def plan_runs(fcst: DataFrame, run_time: str = "20:30") -> DataFrame:
@@ -49,7 +49,7 @@ def with_price_stats(ctx: DataFrame) -> DataFrame:
     w = Window.partitionBy(*RUN)
     p = F.col("price_kwh")
     pd = p.cast(EXACT)
-    n = F.count(p).over(w)
+    n = F.count(p).over(w).cast("decimal(10,0)")  # keeps the products below within 38 digits
     s = F.sum(pd).over(w)
     top = F.max(pd).over(w)
     out = ctx.withColumns({"_n": n, "_s": s, "_x": top, "mean_price": F.avg(p).over(w)})

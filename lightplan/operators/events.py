@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lightplan.functions.joins import lookup_join
+from lightplan.functions.parsing import trim_space
 from lightplan.operators.geo import nearest_lamp
 
 EVENT_SOURCES = ("listing", "generated")
@@ -170,7 +171,7 @@ def translate_events(cards: DataFrame, phrases: DataFrame) -> DataFrame:
     """Titles and descriptions replaced by their English text where the table has them."""
     base = cards.select(
         "card_id", "title", "description",
-        F.trim("title").alias("t_src"), F.trim("description").alias("d_src"),
+        trim_space(F.col("title")).alias("t_src"), trim_space(F.col("description")).alias("d_src"),
     )
     j = lookup_join(base, _translations(phrases, "t"), on=["t_src"], how="left")
     j = lookup_join(j, _translations(phrases, "d"), on=["d_src"], how="left")
@@ -192,8 +193,8 @@ def missing_translations(cards: DataFrame, phrases: DataFrame) -> DataFrame:
     texts = cards.select(
         F.explode(
             F.array(
-                F.struct(F.lit("title").alias("field"), F.trim("title").alias("text")),
-                F.struct(F.lit("description").alias("field"), F.trim("description").alias("text")),
+                F.struct(F.lit("title").alias("field"), trim_space(F.col("title")).alias("text")),
+                F.struct(F.lit("description").alias("field"), trim_space(F.col("description")).alias("text")),
             )
         ).alias("x")
     ).select("x.field", "x.text")

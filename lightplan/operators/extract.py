@@ -11,9 +11,15 @@ being dropped silently.
 
 from __future__ import annotations
 
+import html
+import urllib.parse
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lightplan.functions.parsing import trim_space
+
 # Item patterns. (?s) lets '.' cross line breaks; (?i) tolerates upper-case tags.
 _ATTR_Q = r"""(?:"[^"]*"|'[^']*')"""
 _TR = r"(?is)<tr\b[^>]*>(.*?)</tr>"
@@ -33,7 +39,39 @@ def strip_tags(c: Column) -> Column:
     for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&nbsp;", " ")):
         text = F.replace(text, F.lit(ent), F.lit(ch))
     text = F.replace(text, F.lit("&amp;"), F.lit("&"))
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return trim_space(text)
+
+
+def unescape(c: Column) -> Column:
+    """Text with every named and numeric entity decoded."""
+
+    def decode(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: html.unescape(t) if t else t)
+
+    return F.pandas_udf(decode, "string")(c)
+
+
+def resolve_link(page_url: Column, href: Column) -> Column:
+    """A link as a browser follows it from its page: entities decoded, dot segments resolved."""
+
+    def join(bases: pd.Series, links: pd.Series) -> pd.Series:
+        return pd.Series([urllib.parse.urljoin(b or "", html.unescape(x)) if x is not None else None for b, x in zip(bases, links)], dtype=object)
+
+    return F.pandas_udf(join, "string")(page_url, href)
+
+
+def all_inside(markup: str, pattern: str) -> Column:
+    """The contents of every match of ``pattern`` in a page, one after another."""
+    return F.array_join(F.regexp_extract_all(markup, F.lit(pattern), 1), "\n")
+
+
+def _nested(tag: str, depth: int = 6) -> str:
+    """Contents of an element up to its own end tag, with elements of the same ``tag`` inside, ``depth`` deep."""
+    plain = rf"[^<]*+(?:<(?!/?{tag}\b)[^<]*+)*+"
+    inside = plain
+    for _ in range(depth):
+        inside = rf"{plain}(?:<{tag}\b[^>]*+>{inside}</{tag}\s*>{plain})*+"
+    return inside
 
 
 def _pages(pages: DataFrame, feed: str) -> DataFrame:
@@ -138,8 +176,8 @@ def extract_calendar_feed(pages: DataFrame) -> DataFrame:
     links = links.withColumn(
         "link_pos", F.row_number().over(Window.partitionBy("page_id").orderBy("_p")).cast("int")
     )
-    title = strip_tags(_attr(F.col("attrs"), "title"))
-    second = F.element_at(F.split(title, "::"), 2)
+    title = trim_space(F.regexp_replace(unescape(_attr(F.col("attrs"), "title")), r"(?s)<[^>]*>", ""))
+    second = F.get(F.split(title, "::"), F.lit(1))
     pieces = F.split(second, r"(?<=\p{Ll})(?=\p{Lu})")
     day = F.regexp_extract(strip_tags(F.col("text")), r"^\s*(\d{1,2})\s*$", 1)
     date_text = F.format_string("%04d-%02d-", F.year("page_date"), F.month("page_date"))
@@ -162,9 +200,7 @@ def extract_calendar_feed(pages: DataFrame) -> DataFrame:
 def extract_event_table(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(date, event, place and category of each event-table row, rows without exactly 4 cells)."""
     keep = ["page_id", "site_id"]
-    table = F.regexp_extract(
-        F.col("html"), r"(?is)" + _class_re("table", "eventtable") + r"(.*?)</table>", 1
-    )
+    table = all_inside("html", r"(?is)" + _class_re("table", "eventtable") + r"(.*?)</table>")
     rows = _items(_pages(pages, "event_table"), table, _TR, keep).filter(
         F.col("item").rlike(r"(?i)<td\b")
     )
@@ -190,9 +226,7 @@ def extract_event_table(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def extract_agenda_blocks(pages: DataFrame) -> DataFrame:
     """Every article of the recommended-agenda section: its heading, summary and details markup."""
     keep = ["page_id", "site_id"]
-    section = F.regexp_extract(
-        F.col("html"), r"(?is)" + _class_re("section", "agenda-recomenada") + r"(.*?)</section>", 1
-    )
+    section = all_inside("html", r"(?is)" + _class_re("section", "agenda-recomenada") + r"(.*?)</section>")
     arts = _items(_pages(pages, "agenda"), section, r"(?is)<article\b[^>]*>(.*?)</article>", keep)
 
     def outer(pattern: str) -> Column:
@@ -203,7 +237,7 @@ def extract_agenda_blocks(pages: DataFrame) -> DataFrame:
         *keep, "pos",
         outer(r"(?is)(<h3\b[^>]*>.*?</h3>)").alias("properes"),
         outer(r"(?is)(" + _class_re("p", "resum") + r".*?</p>)").alias("resum"),
-        outer(r"(?is)(" + _class_re("div", "dades") + r".*?</div>)").alias("dades"),
+        outer(r"(?is)(" + _class_re("div", "dades") + _nested("div") + r"</div\s*>)").alias("dades"),
     )
 
 
@@ -217,14 +251,7 @@ def extract_dataset_links(pages: DataFrame) -> DataFrame:
         ),
         "href",
     )
-    origin = F.regexp_extract("url", r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
-    base_dir = F.regexp_extract("url", r"^([^?#]*/)", 1)
-    link = (
-        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), href)
-        .when(href.startswith("//"), F.concat(F.regexp_extract("url", r"^([A-Za-z][A-Za-z0-9+.-]*:)", 1), href))
-        .when(href.startswith("/"), F.concat(origin, href))
-        .otherwise(F.concat(base_dir, href))
-    )
+    link = resolve_link(F.col("url"), href)
     path = F.regexp_extract(F.col("link"), r"^[^?#]*", 0)
     return (
         _pages(pages, "catalogue")
@@ -250,7 +277,7 @@ def parse_event_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     keys; backslashes are removed first. A quote inside a value or a cut-off
     record does not fit the literal and is rejected.
     """
-    recs = _pages(pages, "event_text").filter(F.ltrim(F.col("html")).startswith("{"))
+    recs = _pages(pages, "event_text").filter(trim_space(F.col("html")).startswith("{"))
     text = F.replace(F.col("html"), F.lit("\\"), F.lit(""))
     parts = [F.regexp_extract(F.col("_t"), _RECORD, i) for i in range(1, 9)]
     parsed = recs.select("page_id", "site_id", text.alias("_t")).select(
@@ -279,7 +306,7 @@ def extract_event_fields(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     clock times as ``HH:MM-HH:MM``; the description is the text after the
     sentence that holds the schedule.
     """
-    free = _pages(pages, "event_text").filter(~F.ltrim(F.col("html")).startswith("{"))
+    free = _pages(pages, "event_text").filter(~trim_space(F.col("html")).startswith("{"))
     text = F.regexp_replace(F.col("html"), r"(?U)\s+", " ")
     base = free.select("page_id", "site_id", F.trim(text).alias("text"))
     places = gazetteer.groupBy("site_id").agg(

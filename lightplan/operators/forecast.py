@@ -295,7 +295,7 @@ def forecast_prices(models: DataFrame) -> DataFrame:
 def fill_missing_prices(runs: DataFrame, clean_prices: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each run's horizon prices: published where the day has any, else the forecast for run_date + 1."""
     days = runs.select(*RUN, F.explode(F.array(F.col("run_date"), F.date_add("run_date", 1))).alias("day"))
-    pub = clean_prices.select("site_id", "ts", "price_kwh").distinct().withColumn("day", F.to_date("ts"))
+    pub = clean_prices.distinct().select("site_id", "ts", "price_kwh").withColumn("day", F.to_date("ts"))
     published = days.join(pub, ["site_id", "day"]).select(*RUN, "ts", "price_kwh", F.lit("published").alias("source"))
     have = pub.select("site_id", "day").distinct()
     gaps = days.filter(F.col("day") == F.date_add("run_date", 1)).join(have, ["site_id", "day"], "left_anti")

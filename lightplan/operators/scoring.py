@@ -147,6 +147,6 @@ def intensity_series(recs: DataFrame) -> DataFrame:
         F.avg("real_intensity").alias("mean_real"),
         F.avg("recommended_intensity").alias("mean_recommended"),
     ).select(
-        "site_id", "zone", "ts", F.date_format("ts", "yyyy-MM-dd HH").alias("hour_label"),
+        "site_id", "zone", "ts", F.substring(F.col("ts").cast("string"), 1, 13).alias("hour_label"),
         "mean_real", "mean_recommended",
     )

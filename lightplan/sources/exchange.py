@@ -17,16 +17,16 @@ from lightplan.sources.tables import SCHEMAS
 FEED_ENCODING = {"price_quotes": "ISO-8859-1"}
 
 
+def _headed_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """CSV files that share one header; a file whose columns are named or ordered otherwise stops the read."""
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("encoding", encoding)
+    return reader.schema(reader.csv(path).schema).option("enforceSchema", False).csv(path)
+
+
 def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A headed CSV feed as the declared schema of ``feed``; columns are matched by name."""
     schema = SCHEMAS[feed]
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("encoding", FEED_ENCODING.get(feed, "UTF-8"))
-        .csv(path)
-    )
+    raw = _headed_csv(spark, path, FEED_ENCODING.get(feed, "UTF-8"))
     return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -45,6 +45,6 @@ def read_zone_documents(spark: SparkSession, path: str, site_pattern: str = r"(\
 
 def read_zone_files(spark: SparkSession, path: str, prefix: str) -> DataFrame:
     """Per-zone CSV outputs named ``<prefix><zone>.csv``; the zone (which may hold underscores) comes from the name."""
-    df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    df = _headed_csv(spark, path)
     name = F.col("_metadata.file_name")
     return df.withColumn("zone", F.regexp_extract(name, rf"^{prefix}(.*)\.csv$", 1))

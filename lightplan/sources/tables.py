@@ -89,7 +89,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one feed table ``<base_dir>/<name>.parquet`` with its declared schema."""
     if name not in SCHEMAS:
         raise KeyError(f"unknown feed table {name!r}")
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if missing := set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Feeds:

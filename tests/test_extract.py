@@ -9,6 +9,7 @@ from urllib.parse import urljoin
 import pyarrow.parquet as pq
 import pytest
 
+from lightplan.operators import extract as X
 from lightplan.plans import queries as Q
 
 
@@ -167,3 +168,34 @@ def test_event_records(spark, odd):
     got = {r.page_id: (r.title, r.location, r.schedule, r.description)
            for r in Q.parse_event_records(spark, str(odd)).collect()}
     assert got == want and bad and not (bad & set(got))
+
+
+# The pages below are made up for the tests.
+def _page(spark, feed, html, url="https://town.example/data/list/index.html"):
+    return spark.createDataFrame([(1, 7, feed, url, html)], "page_id long, site_id long, feed string, url string, html string").selectExpr("*", "date'2024-02-10' as page_date")
+
+
+def test_calendar_title_without_separator_or_with_entities(spark):
+    html = '<a class="cal-link" title="no separator">3</a><a class="cal-link" title="x::&lt;b&gt;F&eacute;sta&lt;/b&gt;::y">4</a>'
+    rows = X.extract_calendar_feed(_page(spark, "calendar", html)).collect()
+    assert [(r.title, r.event_date.day) for r in rows] == [("Fésta", 4)]
+
+
+def test_every_event_table_and_agenda_section_is_read(spark):
+    row = "<tr><td>1 Feb</td><td>{}</td><td><a>p</a></td><td><a>c</a></td></tr>"
+    html = "".join(f'<table class="eventtable">{row.format(e)}</table>' for e in ("one", "two"))
+    assert [r.event for r in X.extract_event_table(_page(spark, "event_table", html))[0].orderBy("pos").collect()] == ["one", "two"]
+    block = '<section class="agenda-recomenada"><article><h3>{}</h3><div class="dades"><div>in</div>out</div><div>later</div></article></section>'
+    rows = X.extract_agenda_blocks(_page(spark, "agenda", block.format("a") + block.format("b"))).orderBy("pos").collect()
+    assert [r.properes for r in rows] == ["<h3>a</h3>", "<h3>b</h3>"]
+    assert rows[0].dades == '<div class="dades"><div>in</div>out</div>'
+
+
+def test_download_link_is_resolved(spark):
+    rows = X.extract_dataset_links(_page(spark, "catalogue", "<a class='download' href='../f.csv?x=1&amp;y=2'>f</a>")).collect()
+    assert [(r.link, r.file_name) for r in rows] == [("https://town.example/data/f.csv?x=1&y=2", "f.csv")]
+
+
+def test_event_record_after_a_line_break(spark):
+    html = "\n {'Title': 'a', 'Location': 'b', 'Schedule': 'c', 'Description': 'd'}"
+    assert X.parse_event_records(_page(spark, "event_text", html))[0].first().title == "a"
