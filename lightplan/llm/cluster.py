@@ -20,12 +20,20 @@ from lightplan.session import ensure_checkpoint_dir
 # Most bytes of text, or numbers of a list, that a task works on at a time.
 SLICE_SIZE = 2 << 20
 
+# Most bytes that Spark hands to a Python worker at a time.
+BATCH_BYTES = 4 << 20
+
 _shipped: set[str] = set()
 _written: set[str] = set()
 
 
 def ship_code(spark: SparkSession) -> None:
-    """Send this package to the session's Python workers once, as ``--py-files`` would."""
+    """Send this package to the session's Python workers once, as ``--py-files`` would.
+
+    The session's Arrow batches are held to ``BATCH_BYTES``: several of them are in
+    memory at a time on both sides of every worker, and texts can be long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     app = spark.sparkContext.applicationId
     if app in _shipped:
         return
