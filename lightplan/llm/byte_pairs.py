@@ -29,6 +29,8 @@ from lightplan.llm.pieces import TextCodes, many_objects
 
 # Pairs of tokens remembered per worker, about 60 MB.
 KEPT_PAIRS = 300_000
+# Pieces remembered in a generation; with the pairs at hand, a forgotten piece costs little.
+KEPT_PIECES = 100_000
 # No vocabulary entry has more bytes.
 LONGEST = 256
 # Above every rank.
@@ -55,7 +57,7 @@ class BytePairs:
         self.starts: dict[str, list[tuple[str, int]]] = {}
         self.ends: dict[str, list[tuple[str, int]]] = {}
         self.prefix: dict[str, str] = {}
-        self.text_codes = TextCodes(self.encode_piece)
+        self.text_codes = TextCodes(self.encode_piece, KEPT_PIECES)
 
     def merge(self, s: str, until: int = 1) -> list[str]:
         """Merge by rank, lowest first, until so many parts are left or nothing merges; for short strings."""

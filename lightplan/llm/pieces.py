@@ -17,8 +17,8 @@ import regex
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT_RE = regex.compile(SPLIT)
 
-# Pieces kept in a generation of a store, about 40 MB.
-KEPT_PIECES = 200_000
+# Pieces kept in a generation of a store, about 80 MB.
+KEPT_PIECES = 400_000
 # A longer piece is worked out each time, so that odd texts cannot fill the memory.
 KEPT_LENGTH = 200
 
@@ -30,9 +30,9 @@ class PieceStore(dict):
     again move from there to the new one, so common words stay.
     """
 
-    def __init__(self, work_out: Callable[[str], object]):
+    def __init__(self, work_out: Callable[[str], object], kept: int = KEPT_PIECES):
         super().__init__()
-        self.work_out = work_out
+        self.work_out, self.kept = work_out, kept
         self.older: dict[str, object] = {}
 
     def __missing__(self, piece: str):
@@ -40,7 +40,7 @@ class PieceStore(dict):
         if value is None:
             value = self.work_out(piece)
         if len(piece) <= KEPT_LENGTH:
-            if len(self) >= KEPT_PIECES:
+            if len(self) >= self.kept:
                 self.older = dict(self)
                 self.clear()
             self[piece] = value
@@ -60,11 +60,11 @@ def many_objects():
 class TextCodes:
     """Concatenated codes (bytes) of a text's pieces, for ``encode`` from a pattern match to bytes."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], kept: int = KEPT_PIECES):
         def several(s: str) -> bytes:
             return b"".join(map(self.whole.__getitem__, SPLIT_RE.findall(s)))
 
-        self.whole = PieceStore(encode)
+        self.whole = PieceStore(encode, kept)
         self.several = several
 
         def one_word(word: str) -> bytes:
@@ -75,7 +75,7 @@ class TextCodes:
                 return self.after_space[word[:-1]] + self.whole[word[-1]]
             return several(" " + word)
 
-        self.after_space = PieceStore(one_word)
+        self.after_space = PieceStore(one_word, kept)
 
     def __call__(self, text: str) -> bytes:
         if "  " in text:

@@ -28,7 +28,7 @@ from lightplan.llm.components import components
 from lightplan.llm.shingles import ShingleHasher, mix
 
 # Frequencies are kept for so many groups of shingles, whatever the size of the corpus (4 bytes each).
-FREQUENCY_GROUPS = 1 << 22
+FREQUENCY_GROUPS = 1 << 21
 BLOCKS = 32
 
 
