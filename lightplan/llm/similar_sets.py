@@ -28,7 +28,7 @@ from lightplan.llm.components import components
 from lightplan.llm.shingles import ShingleHasher, mix
 
 # Frequencies are kept for so many groups of shingles, whatever the size of the corpus (4 bytes each).
-FREQUENCY_GROUPS = 1 << 21
+FREQUENCY_GROUPS = 1 << 22
 BLOCKS = 32
 
 
@@ -42,12 +42,12 @@ def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
         return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), "<i8")
 
     def count(batches):
-        hasher, total = ShingleHasher(width), np.zeros(FREQUENCY_GROUPS, np.int64)
+        hasher, total = ShingleHasher(width), np.zeros(FREQUENCY_GROUPS, np.uint32)
         for batch in batches:
             for part in slices(batch, 1):
                 found = list(hasher.column(part.column(1)))
                 if found:
-                    total += np.bincount(np.concatenate(found) % np.uint64(FREQUENCY_GROUPS), minlength=FREQUENCY_GROUPS)
+                    np.add.at(total, (np.concatenate(found) % np.uint64(FREQUENCY_GROUPS)).astype(np.int64), np.uint32(1))
         if total.any():
             rows = [pack(x) for x in np.split(total, BLOCKS)]
             yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array([int(total.sum()) % 64] * BLOCKS, pa.int32()), pa.array(rows)], ["block", "part", "counts"])
