@@ -1,19 +1,21 @@
 """Joins of large tables to per-site lookups that stay safe when one site is hot.
 
-A per-site lookup (zone rectangles, zone lamp counts, gazetteer entries) is
-small next to the lamp or event tables but still grows with the number of
-sites, so it is never broadcast on faith. The join is planned as a shuffle
-join and adaptive query execution decides at run time, from the measured
-size of the lookup after its shuffle stage, whether to broadcast it
-(``spark.sql.adaptive.autoBroadcastJoinThreshold``). When it is too large
-to broadcast, AQE's skew-join handling splits the partitions of a hot site
-(``spark.sql.adaptive.skewJoin.enabled``) so they do not land in one task.
-No row count runs on the driver while the plan is built.
+A per-site lookup (zone rectangles, gazetteer entries) is small next to the
+lamp or event tables but still grows with the number of sites, so it is
+never broadcast on faith: adaptive execution broadcasts it when its measured
+size allows (``spark.sql.adaptive.autoBroadcastJoinThreshold``). Otherwise
+``lookup_join`` shuffles by site. A lookup that is aggregated by site keeps
+Spark from splitting a hot site there, so large tables use
+``spread_lookup_join``, which deals the rows of a site over several tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Tasks over which the rows of one site are dealt; the lookup is repeated so often.
+PARTS = 32
 
 
 def lookup_join(
@@ -41,3 +43,10 @@ def lookup_join(
     if how in ("left_anti", "left_semi"):
         return joined
     return joined.drop(*[small[k] for k in on])
+
+
+def spread_lookup_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: str, how: str = "left") -> DataFrame:
+    """``lookup_join`` with the rows of each key dealt over ``PARTS`` tasks by a hash of ``spread_by``."""
+    dealt = big.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(PARTS)).cast("int"))
+    copies = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return lookup_join(dealt, copies, on=[*on, "_part"], how=how).drop("_part")

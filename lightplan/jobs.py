@@ -1,8 +1,8 @@
 """The daily job: read the raw feeds, plan every run, write the outputs.
 
 ``run_daily`` writes, under ``out_dir``: the lamp table, the clean weather,
-forecast and price feeds with their quarantined rows, the per-zone-hour
-lighting plan and the savings summaries. Each output replaces only the
+forecast and price feeds with their quarantined rows, the events without a
+position, the per-zone-hour lighting plan and the savings summaries. Each output replaces only the
 partitions (sites, dates, runs) it writes, so rerunning a day is safe. The
 plan is written once and the summaries are computed from the written table,
 which also cuts the lineage: a lost executor never forces the whole plan to
@@ -11,39 +11,48 @@ be recomputed.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lightplan.config import PlanConfig
 from lightplan.operators import clean, scoring
 from lightplan.plans.daily import DailyPlan
+from lightplan.plans.scope import RUN
 from lightplan.sources import sinks
 
 
-def run_daily(spark: SparkSession, feeds_dir: str, out_dir: str, cfg: PlanConfig = PlanConfig()) -> dict[str, str]:
-    """Plan every run found under ``feeds_dir`` and write the outputs under ``out_dir``; returns the paths."""
-    f = DailyPlan(spark, feeds_dir, cfg).feeds
+def run_daily(
+    spark: SparkSession, feeds_dir: str, out_dir: str, cfg: PlanConfig = PlanConfig(), runs: DataFrame | None = None
+) -> dict[str, str]:
+    """Plan the ``runs`` (``site_id``, ``run_date``; by default all) under ``feeds_dir`` and write the outputs under ``out_dir``; returns the paths."""
+    raw = DailyPlan(spark, feeds_dir, cfg, runs=runs)
+    f = raw.feeds
     out = {name: f"{out_dir.rstrip('/')}/{name}" for name in (
         "lamps", "weather_history", "weather_history_rejects", "weather_forecast", "weather_forecast_rejects",
-        "prices", "prices_rejects", "lighting_plan", "savings_summary", "co2_savings_summary",
+        "prices", "prices_rejects", "unlocated_events", "lighting_plan", "savings_summary", "co2_savings_summary",
     )}
 
-    sinks.write_lamps(DailyPlan(spark, feeds_dir, cfg).lamps, out["lamps"])
+    sinks.write_lamps(raw.lamps, out["lamps"])
     # Every later step reads the written lamp table: the lamps are classified
     # once, and a lost executor does not send the plan back to the raw export.
     lamps = spark.read.parquet(out["lamps"]).select("node_id", "site_id", "ebox_id", "lat", "lon", "zone")
-    plan = DailyPlan(spark, feeds_dir, cfg, lamps=lamps)
+    if runs is not None:
+        lamps = lamps.join(runs.select("site_id").distinct(), "site_id", "left_semi")
+    plan = DailyPlan(spark, feeds_dir, cfg, lamps=lamps, runs=runs)
     obs, obs_bad = clean.clean_weather_history_parts(f.weather_obs)
     sinks.write_observations(obs, out["weather_history"])
-    obs_bad.write.mode("overwrite").parquet(out["weather_history_rejects"])
+    sinks.write_partitions(obs_bad, out["weather_history_rejects"], ["site_id", "page_date"])
     fc, fc_bad = clean.clean_weather_forecast_parts(f.weather_fcst)
     sinks.write_forecast(fc, out["weather_forecast"])
-    fc_bad.write.mode("overwrite").parquet(out["weather_forecast_rejects"])
+    sinks.write_partitions(fc_bad, out["weather_forecast_rejects"], ["run_date", "site_id"])
     pr, pr_bad = clean.clean_prices_parts(f.price_quotes)
     sinks.write_prices(pr, out["prices"])
-    pr_bad.write.mode("overwrite").parquet(out["prices_rejects"])
+    sinks.write_partitions(pr_bad, out["prices_rejects"], ["site_id", "price_date"])
 
+    sinks.write_partitions(plan.unlocated_events, out["unlocated_events"], ["listing_date", "site_id"])
     sinks.write_by_run(plan.lighting_plan, out["lighting_plan"], ["zone", "ts"])
     written = spark.read.parquet(out["lighting_plan"])
+    if runs is not None:
+        written = written.join(runs.select(*RUN).distinct(), RUN, "left_semi")
     sinks.write_by_run(scoring.savings_summary(written), out["savings_summary"], ["level", "zone"])
     sinks.write_by_run(scoring.co2_savings_summary(written), out["co2_savings_summary"], ["level", "zone"])
     return out

@@ -75,8 +75,8 @@ def geocode_events(cards: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.collect_list(F.struct("priority", F.lower("place").alias("place"), "lat", "lon")).alias("_places")
     )
     record = F.lower(F.concat_ws(" ", "title", "schedule", "location", "description"))
-    base = cards.withColumn("_record", record)
-    j = lookup_join(base, places, on=["site_id"], how="left")
+    # The joined text is built after the join, so long descriptions travel once.
+    j = lookup_join(cards, places, on=["site_id"], how="left").withColumn("_record", record)
     hits = F.filter(F.coalesce(F.col("_places"), F.array()), lambda p: F.col("_record").contains(p["place"]))
     best = F.array_min(hits)
     return j.withColumn("_geo", best).drop("_places", "_record").withColumns(
@@ -238,7 +238,7 @@ def detect_event_language(cards: DataFrame, phrases: DataFrame) -> DataFrame:
         "card_id", "site_id",
         F.explode(F.split(F.lower(F.concat_ws(" ", "title", "description")), _WORD_SPLIT)).alias("word"),
     ).filter(F.length("word") > 1)
-    scored = words.join(F.broadcast(language_profiles(phrases)), "word").groupBy("card_id", "lang").agg(
+    scored = words.join(language_profiles(phrases), "word").groupBy("card_id", "lang").agg(
         F.sum("weight").alias("score"), F.count(F.lit(1)).alias("words")
     )
     best = scored.groupBy("card_id").agg(

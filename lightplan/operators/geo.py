@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lightplan.functions.joins import lookup_join
+from lightplan.functions.joins import spread_lookup_join
 
 _RECT_MAP = (
     "map<string, struct<tl: struct<lat: double, lon: double>, ll: struct<lat: double, lon: double>,"
@@ -81,16 +81,14 @@ def _zone_of(lat: Column, lon: Column, rects: Column) -> Column:
 def classify_lamps(lamp_nodes: DataFrame, zone_maps: DataFrame) -> DataFrame:
     """Assign every lamp to a zone: edges included, exclusions honoured, highest priority wins.
 
-    The site's rectangles travel as one array per site, joined on ``site_id``
-    (broadcast at run time when the per-site table is small; otherwise a
-    shuffle join whose hot-site partitions adaptive execution splits), and
-    the zone is chosen with higher-order functions in one projection. No lamp
-    row is grouped by site, so a metro with a large share of the lamps costs
-    no more per task than any other site.
+    The site's rectangles travel as one array per site, and the zone is chosen
+    with higher-order functions in one projection. The lamps of a site are
+    dealt over many tasks, so a metro with a large share of all lamps is
+    classified, and partly counted, in parallel.
     """
     lamps = select_lamps(lamp_nodes)
     arrays = _site_zone_arrays(zone_rectangles(zone_maps))
-    joined = lookup_join(lamps, arrays, on=["site_id"], how="left")
+    joined = spread_lookup_join(lamps, arrays, on=["site_id"], spread_by="node_id")
     return joined.select(
         "node_id", "site_id", "ebox_id", "lat", "lon",
         _zone_of(F.col("lat"), F.col("lon"), F.col("_rects")).alias("zone"),
@@ -149,12 +147,15 @@ def zone_point_layer(lamps: DataFrame) -> DataFrame:
 # a few lamps exported at 0.0 or far away do not inflate the cells.
 _TARGET_LAMPS_PER_CELL = 4.0
 _CORE = (0.05, 0.95)
-# The fallback groups lamps in cells this many times wider than the base cell.
-_COARSE = 16
+# Places far from any lamp are settled with boxes around lamps: a site is cut into
+# this many boxes a side, and each of those into as many again.
+_BOXES = 16
 
+PLACE = ["site_id", "lat", "lon"]
 
-def _site_cell_size(candidates: DataFrame) -> DataFrame:
-    """Per-site base cell width from the lamp count and the extent of the central lamps."""
+
+def _site_grid(candidates: DataFrame) -> DataFrame:
+    """Per site the width of its base cells, and the origin and box sizes of an area three times as wide as its core."""
     lo, hi = _CORE
     stats = candidates.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -167,6 +168,8 @@ def _site_cell_size(candidates: DataFrame) -> DataFrame:
     return stats.select(
         "site_id",
         F.greatest(F.sqrt(dlat * dlon * _TARGET_LAMPS_PER_CELL / core_n), F.lit(1e-6)).alias("cell0"),
+        (F.col("qlat")[0] - dlat).alias("south"), (3 * dlat / _BOXES**2).alias("high"),
+        (F.col("qlon")[0] - dlon).alias("west"), (3 * dlon / _BOXES**2).alias("wide"),
     )
 
 
@@ -178,23 +181,21 @@ def nearest_lamp(points: DataFrame, lamps: DataFrame) -> DataFrame:
     """For each point (``pid``, ``site_id``, ``lat``, ``lon``), its nearest lamp of the same site.
 
     Distance is Euclidean on raw degrees with no cut-off; a tie goes to the
-    lowest node_id. Returns ``pid, node_id, zone`` (NULLs when the site has no
-    lamp with coordinates).
-
-    Pass 1 is a grid equi-join: each point meets the lamps of the 3x3 block
-    of cells around it. Every lamp outside that block is at least one cell
-    width ``g`` away, so a best candidate strictly closer than ``g`` is the
-    true nearest. The few points left (isolated or far away) are settled
-    exactly against per-cell bounding boxes of a coarser grid: a box whose
-    nearest corner is farther than some box's farthest corner cannot hold
-    the nearest lamp, and only the lamps of the remaining boxes are compared.
+    lowest node_id. Returns ``pid, node_id, zone`` (NULLs when the point lacks a
+    coordinate or its site has no lamp with coordinates).
+
+    Each distinct place is searched once. Pass 1 is a grid equi-join: a place
+    meets the lamps of the 3x3 block of cells around it. Every lamp outside
+    that block is at least one cell width ``g`` away, so a best candidate
+    strictly closer than ``g`` is the true nearest. The few places left
+    (isolated or far away) are settled exactly by ``near_boxes``.
     """
     cand = lamps.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "site_id", "node_id", "zone", F.col("lat").alias("llat"), F.col("lon").alias("llon")
     )
-    cells = _site_cell_size(cand)
-    pts = points.select("pid", "site_id", "lat", "lon").join(cells, "site_id", "left")
-    lamp_c = cand.join(cells, "site_id")
+    grid = _site_grid(cand)
+    places = points.select(*PLACE).dropna().distinct().join(grid.select("site_id", "cell0"), "site_id")
+    lamp_c = spread_lookup_join(cand, grid, on=["site_id"], spread_by="node_id", how="inner")
 
     g = F.col("cell0")
     lamp_cells = lamp_c.select(
@@ -203,58 +204,67 @@ def nearest_lamp(points: DataFrame, lamps: DataFrame) -> DataFrame:
     )
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     probe = (
-        pts.filter(g.isNotNull())
-        .select("pid", "site_id", "lat", "lon", "cell0", F.explode(offsets).alias("_dy"))
+        places.select("*", F.explode(offsets).alias("_dy"))
         .select("*", F.explode(offsets).alias("_dx"))
         .select(
-            "pid", "site_id", "lat", "lon", "cell0",
+            *PLACE,
             (F.floor(F.col("lat") / g) + F.col("_dy")).alias("cy"),
             (F.floor(F.col("lon") / g) + F.col("_dx")).alias("cx"),
         )
     )
-    best = (
-        probe.join(lamp_cells, ["site_id", "cy", "cx"])
-        .withColumn("d2", _d2("lat", "lon", "llat", "llon"))
-        .groupBy("pid")
-        .agg(F.min(F.struct("d2", "node_id", "zone")).alias("b"))
+    first = places.join(_closest(probe.join(lamp_cells, ["site_id", "cy", "cx"])), PLACE, "left")
+    sure = F.coalesce(F.col("b.d2") < g * g, F.lit(False))
+    boxed = _boxed(lamp_c)
+    rest = _closest(near_boxes(first.filter(~sure).select(*PLACE), boxed).join(boxed, ["site_id", "iy", "ix"]))
+    found = first.filter(sure).select(*PLACE, "b").unionByName(rest)
+    return points.select("pid", *PLACE).join(found, PLACE, "left").select(
+        "pid", F.col("b.node_id").alias("node_id"), F.col("b.zone").alias("zone")
     )
-    first = pts.filter(g.isNotNull()).join(best, "pid", "left")
-    sure = F.col("b.d2") < g * g
-    settled = first.filter(sure).select("pid", F.col("b.node_id").alias("node_id"), F.col("b.zone").alias("zone"))
-    pending = first.filter(F.col("b").isNull() | ~sure).select("pid", "site_id", "lat", "lon", "cell0")
-    rest = _nearest_by_cell_bounds(pending, lamp_c, _COARSE)
-    no_lamps = pts.filter(g.isNull()).select(
-        "pid", F.lit(None).cast("bigint").alias("node_id"), F.lit(None).cast("string").alias("zone")
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """The best lamp ``b`` of each place among those it is paired with."""
+    return pairs.withColumn("d2", _d2("lat", "lon", "llat", "llon")).groupBy(*PLACE).agg(
+        F.min(F.struct("d2", "node_id", "zone")).alias("b")
     )
-    return settled.unionByName(rest).unionByName(no_lamps)
 
 
-def _nearest_by_cell_bounds(pending: DataFrame, lamp_c: DataFrame, mult: int) -> DataFrame:
-    g = F.col("cell0") * mult
-    boxed = lamp_c.select(
+def _boxed(lamps: DataFrame) -> DataFrame:
+    """Lamps with the small box (``iy``, ``ix``) that they lie in; those outside the area count to the boxes at its edge."""
+    def index(value, origin, size):
+        return F.least(F.greatest(F.floor((F.col(value) - F.col(origin)) / F.col(size)), F.lit(0)), F.lit(_BOXES**2 - 1))
+
+    return lamps.select(
         "site_id", "node_id", "zone", "llat", "llon",
-        F.floor(F.col("llat") / g).alias("cy"), F.floor(F.col("llon") / g).alias("cx"),
-    )
-    boxes = boxed.groupBy("site_id", "cy", "cx").agg(
-        F.min("llat").alias("a0"), F.max("llat").alias("a1"),
-        F.min("llon").alias("o0"), F.max("llon").alias("o1"),
+        index("llat", "south", "high").alias("iy"), index("llon", "west", "wide").alias("ix"),
     )
-    pairs = pending.select("pid", "site_id", "lat", "lon").join(boxes, "site_id")
-    dlat_lo = F.greatest(F.col("a0") - F.col("lat"), F.col("lat") - F.col("a1"), F.lit(0.0))
-    dlon_lo = F.greatest(F.col("o0") - F.col("lon"), F.col("lon") - F.col("o1"), F.lit(0.0))
-    dlat_hi = F.greatest(F.abs(F.col("lat") - F.col("a0")), F.abs(F.col("lat") - F.col("a1")))
-    dlon_hi = F.greatest(F.abs(F.col("lon") - F.col("o0")), F.abs(F.col("lon") - F.col("o1")))
-    scored = pairs.select(
-        "pid", "site_id", "lat", "lon", "cy", "cx",
-        (dlat_lo ** 2 + dlon_lo ** 2).alias("lb"),
-        (dlat_hi ** 2 + dlon_hi ** 2).alias("ub"),
-    )
-    w = Window.partitionBy("pid")
-    keep = scored.withColumn("ub_min", F.min("ub").over(w)).filter(F.col("lb") <= F.col("ub_min"))
-    best = (
-        keep.join(boxed, ["site_id", "cy", "cx"])
-        .withColumn("d2", _d2("lat", "lon", "llat", "llon"))
-        .groupBy("pid")
-        .agg(F.min(F.struct("d2", "node_id", "zone")).alias("b"))
+
+
+def near_boxes(places: DataFrame, boxed: DataFrame) -> DataFrame:
+    """The small boxes (``iy``, ``ix``) in which the nearest lamp of each place can be.
+
+    A box whose nearest edge is farther than the farthest corner of some other
+    box cannot hold the nearest lamp. Large boxes are sifted first, then the
+    small ones inside those that are left, so how many boxes a place meets is
+    bounded by the grid and does not grow with the lamps.
+    """
+    small = boxed.groupBy("site_id", "iy", "ix").agg(
+        F.min("llat").alias("a0"), F.max("llat").alias("a1"), F.min("llon").alias("o0"), F.max("llon").alias("o1")
+    ).withColumns({"ly": F.floor(F.col("iy") / _BOXES), "lx": F.floor(F.col("ix") / _BOXES)})
+    large = small.groupBy("site_id", "ly", "lx").agg(
+        F.min("a0").alias("a0"), F.max("a1").alias("a1"), F.min("o0").alias("o0"), F.max("o1").alias("o1")
     )
-    return best.select("pid", F.col("b.node_id").alias("node_id"), F.col("b.zone").alias("zone"))
+    left = _sift(places.join(large, "site_id")).select(*PLACE, "ly", "lx")
+    return _sift(left.join(small, ["site_id", "ly", "lx"])).select(*PLACE, "iy", "ix")
+
+
+def _sift(pairs: DataFrame) -> DataFrame:
+    def gap(at, low, high):
+        return F.greatest(F.col(low) - F.col(at), F.col(at) - F.col(high), F.lit(0.0))
+
+    def reach(at, low, high):
+        return F.greatest(F.abs(F.col(at) - F.col(low)), F.abs(F.col(at) - F.col(high)))
+
+    least = gap("lat", "a0", "a1") ** 2 + gap("lon", "o0", "o1") ** 2
+    most = reach("lat", "a0", "a1") ** 2 + reach("lon", "o0", "o1") ** 2
+    return pairs.withColumn("_most", F.min(most).over(Window.partitionBy(*PLACE))).filter(least <= F.col("_most"))

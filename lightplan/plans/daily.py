@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from lightplan.config import PlanConfig
 from lightplan.operators import clean, context, events, forecast, geo, quality, scoring
+from lightplan.plans.scope import rows_of_runs
 from lightplan.sources.tables import Feeds
 
 
 class DailyPlan:
-    """All runs of all sites under one feed folder, planned together."""
+    """The runs under one feed folder, planned together: all of them, or those chosen."""
 
     def __init__(
         self,
@@ -28,10 +29,16 @@ class DailyPlan:
         feeds_dir: str,
         cfg: PlanConfig = PlanConfig(),
         lamps: DataFrame | None = None,
+        runs: DataFrame | None = None,
     ):
-        """``lamps`` may supply an already written lamp table, so the lamps are not classified again."""
+        """``lamps`` may supply an already written lamp table, so the lamps are not classified again.
+
+        ``runs`` (``site_id``, ``run_date``) chooses the runs to plan; every feed is then
+        restricted to their sites and dates before anything is joined.
+        """
         self.spark = spark
-        self.feeds = Feeds(spark, feeds_dir)
+        narrow = None if runs is None else lambda feed, rows: rows_of_runs(feed, rows, runs, cfg.price_history_days)
+        self.feeds = Feeds(spark, feeds_dir, narrow)
         self.cfg = cfg
         if lamps is not None:
             self.__dict__["lamps"] = lamps

@@ -8,6 +8,8 @@ and Catalyst narrows the ``ReadSchema``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -96,16 +98,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Feeds:
-    """Lazy accessor for the feed tables under one folder: ``Feeds(spark, d).weather_obs``."""
+    """Lazy accessor for the feed tables under one folder: ``Feeds(spark, d).weather_obs``.
+
+    ``narrow`` may restrict the rows of each table, given its name.
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, narrow: Callable[[str, DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.narrow = narrow
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
+            rows = read_table(self.spark, self.base_dir, name)
+            self._cache[name] = self.narrow(name, rows) if self.narrow else rows
         return self._cache[name]

@@ -104,6 +104,19 @@ def test_nearest_lamp_equals_brute_force(spark):
         assert got[pid] == (min(cands)[1] if cands else None), pid
 
 
+def test_boxes_per_place_do_not_grow_with_the_lamps(spark):
+    places = spark.range(200).select(F.lit(1).cast("long").alias("site_id"), (F.rand(1) * 3).alias("lat"), (F.rand(2) * 3).alias("lon"))
+    most = []
+    for n in (50_000, 400_000):
+        lamps = spark.range(n).select(
+            F.lit(1).cast("long").alias("site_id"), F.col("id").alias("node_id"), F.lit("z").alias("zone"),
+            (1 + F.rand(3)).alias("llat"), (1 + F.rand(4)).alias("llon"),
+        )
+        boxed = geo._boxed(lamps.join(geo._site_grid(lamps), "site_id"))
+        most.append(geo.near_boxes(places, boxed).groupBy(*geo.PLACE).count().agg(F.max("count")).first()[0])
+    assert most[1] <= 2 * most[0] and most[1] < 100
+
+
 def test_zone_point_layer_matches_lamps(spark, data_root):
     import json
 

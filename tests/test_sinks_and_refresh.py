@@ -4,12 +4,15 @@ import shutil
 import tempfile
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from compare import same_rows, spark_rows
 from lightplan.jobs import run_daily
+from lightplan.operators import geo
 from lightplan.plans import queries as Q
+from lightplan.plans.daily import DailyPlan
 from lightplan.sources import sinks
 from lightplan.streaming.refresh import refresh_plans
 
@@ -96,3 +99,66 @@ def test_csv_and_zone_documents_read_back(spark, data_root, tmp_out):
             fh.write(r.zones_json)
     docs = exchange.read_zone_documents(spark, f"{tmp_out}/zones_*.json")
     assert sorted((r.site_id, r.zones_json) for r in docs.collect()) == sorted((r.site_id, r.zones_json) for r in zm)
+
+
+def test_chosen_runs_equal_the_same_rows_of_the_full_plan(spark, data_root, tmp_out):
+    d = str(data_root / "sf0.001")
+    full = Q.lighting_plan(spark, d)
+    full.select("site_id", "run_date").distinct().orderBy("run_date", "site_id").limit(3).write.parquet(f"{tmp_out}/runs")
+    runs = spark.read.parquet(f"{tmp_out}/runs")
+    chosen = DailyPlan(spark, d, runs=runs)
+    assert runs.count() == 3
+    assert same_rows(spark_rows(chosen.lighting_plan), spark_rows(full.join(runs, ["site_id", "run_date"], "left_semi").select(full.columns)))
+    models = chosen.price_history.groupBy("site_id", "run_date").count()
+    assert same_rows(spark_rows(models), spark_rows(DailyPlan(spark, d).price_history.join(runs, ["site_id", "run_date"], "left_semi").groupBy("site_id", "run_date").count()))
+
+
+def test_refresh_after_a_late_zone_map_and_a_run_that_lost_its_forecast(spark, data_root):
+    feeds, _ = _feeds_as_folders(data_root / "sf0.001")
+    base = tempfile.mkdtemp(prefix="lightplan-refresh-", dir="/tmp")
+    zones = Path(feeds) / "zone_maps.parquet"
+    table = pq.read_table(zones / "part-0.parquet")
+    pq.write_table(table.slice(1), zones / "part-0.parquet")
+    refresh_plans(spark, feeds, f"{base}/plan", f"{base}/state").awaitTermination()
+    before = spark.read.parquet(f"{base}/plan").select("site_id", "run_date").distinct().orderBy("site_id", "run_date").collect()
+
+    pq.write_table(table.slice(0, 1), zones / "part-late.parquet")
+    # One run's forecast is withdrawn, and a late event card of that day brings the run up again.
+    gone = before[-1]
+    hours = Path(feeds) / "weather_fcst.parquet" / "part-0.parquet"
+    forecast = pq.read_table(hours).to_pandas()
+    left = pq.read_table(hours).filter(~((forecast.site_id == gone.site_id) & (forecast.run_date == gone.run_date)).to_numpy())
+    pq.write_table(left, hours)
+    cards = Path(feeds) / "city_events.parquet"
+    card = pq.read_table(cards / "part-0.parquet").slice(0, 1).to_pylist()[0]
+    card |= {"card_id": 10**9, "site_id": gone.site_id, "listing_date": gone.run_date}
+    pq.write_table(pa.Table.from_pylist([card], pq.read_schema(cards / "part-0.parquet")), cards / "part-late.parquet")
+
+    refresh_plans(spark, feeds, f"{base}/plan", f"{base}/state").awaitTermination()
+    batch = Q.lighting_plan(spark, feeds)
+    refreshed = spark.read.parquet(f"{base}/plan").select(batch.columns)
+    assert refreshed.where((F.col("site_id") == gone.site_id) & (F.col("run_date") == gone.run_date)).count() == 0
+    assert same_rows(spark_rows(refreshed), spark_rows(batch))
+
+
+def test_a_hot_site_is_written_and_classified_by_several_tasks(spark, tmp_out):
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        nodes = spark.range(0, 60_000, 1, 8).select(
+            F.col("id").alias("node_id"), F.lit(1).cast("long").alias("site_id"), F.lit("light").alias("node_type"),
+            F.lit(None).cast("long").alias("ebox_id"), F.rand(1).alias("lat"), F.rand(2).alias("lon"),
+        )
+        lamps = geo.classify_lamps(nodes, spark.createDataFrame([(1, "{}")], "site_id long, zones_json string"))
+        assert lamps.select(F.spark_partition_id()).distinct().count() > 3
+        sinks.write_lamps(lamps, f"{tmp_out}/lamps")
+        assert len(list(Path(tmp_out, "lamps", "site_id=1").glob("*.parquet"))) > 3
+        assert spark.read.parquet(f"{tmp_out}/lamps").count() == 60_000
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
