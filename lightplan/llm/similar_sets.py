@@ -17,6 +17,8 @@ Only shingle hashes of 64 bits are compared, never texts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -30,6 +32,8 @@ from lightplan.llm.shingles import ShingleHasher, mix
 # Frequencies are kept for so many groups of shingles, whatever the size of the corpus (4 bytes each).
 FREQUENCY_GROUPS = 1 << 22
 BLOCKS = 32
+# Sets are compared with their leaders in so many passes: a long set has many leaders, and its copies for all of them need not lie on disk at once.
+PASSES = 4
 
 
 def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
@@ -151,12 +155,17 @@ def set_links(texts: DataFrame, classes: DataFrame, width: int, percent: int) ->
     named = stored(pairs.select("id").union(pairs.select("leader")).distinct(), "compared-sets")
     sets = stored(whole_sets(texts.join(named, texts["key"] == named["id"], "left_semi"), width), "shingle-sets")
     free_shuffles(texts.sparkSession)
-    own = pairs.join(sets.select(F.col("key").alias("id"), F.col("shingles").alias("own")), "id")
-    both = own.join(sets.select(F.col("key").alias("leader"), F.col("shingles").alias("lead")), "leader")
+    members, leaders = sets.toDF("id", "own"), sets.toDF("leader", "lead")
     differ = F.concat(F.array_except("own", "lead"), F.array_except("lead", "own"))
-    compared = both.select("id", "leader", "more", F.size("own").alias("n"), F.size("lead").alias("m"), differ.alias("differ"))
-    compared = compared.withColumn("d", F.size("differ")).withColumn("linked", F.col("d") <= most(F.col("n"), F.col("m")))
-    compared = stored(compared.withColumn("differ", F.when(F.col("more"), F.col("differ"))), "differences")
+    passes = []
+    for i in range(PASSES):
+        now = F.pmod(F.xxhash64("id"), F.lit(PASSES)) == i
+        both = pairs.where(now).join(members.where(now), "id").join(leaders, "leader")
+        compared = both.select("id", "leader", "more", F.size("own").alias("n"), F.size("lead").alias("m"), differ.alias("differ"))
+        compared = compared.withColumn("d", F.size("differ")).withColumn("linked", F.col("d") <= most(F.col("n"), F.col("m")))
+        passes.append(stored(compared.withColumn("differ", F.when(F.col("more"), F.col("differ"))), "differences"))
+        free_shuffles(texts.sparkSession)
+    compared = reduce(DataFrame.union, passes)
     drop_stored(sets)
     free_shuffles(texts.sparkSession)
     links = compared.where("linked").select(F.col("id").alias("a"), F.col("leader").alias("b"))
