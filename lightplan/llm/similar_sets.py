@@ -124,16 +124,20 @@ def similar_sets(docs: DataFrame, key: str, text: str, width: int = 5, percent:
     classes = stored(classes, "distinct-sets")
     drop_stored(rare)
     free_shuffles(docs.sparkSession)
+    named = stored(classes.drop("rare"), "set-names")
     links = set_links(texts, classes, width, percent)
     found = components(links)
-    classes = classes.select("n", "d1", "d2", "id").join(found, F.col("id") == F.col("node"), "left")
+    classes = named.join(found, F.col("id") == F.col("node"), "left")
     classes = stored(classes.select("n", "d1", "d2", F.coalesce("component", "id").alias("component")), "set-classes")
     placed = all_sets.select("key", "n", "d1", "d2").join(classes, ["n", "d1", "d2"], "left")
     return placed.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id"))
 
 
 def set_links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect every component of distinct sets (``id``, ``n``, ``rare``)."""
+    """Links (``a``, ``b``) that connect every component of distinct sets (``id``, ``n``, ``rare``).
+
+    The stored files of ``classes`` are deleted once the pairs to compare are known.
+    """
 
     def most(n: Column, m: Column) -> Column:
         """In how many shingles two linked sets of these sizes differ at most."""
@@ -150,6 +154,8 @@ def set_links(texts: DataFrame, classes: DataFrame, width: int, percent: int) ->
     near = F.col("n") + F.col("leader.n") - 2 * rest <= most(F.col("n"), F.col("leader.n"))
     pairs = led.where((F.col("members") > 2) | near).groupBy("id", F.col("leader.id").alias("leader")).agg(F.max(F.col("members") > 2).alias("more"))
     pairs = stored(pairs, "led-pairs")
+    drop_stored(lists)
+    drop_stored(classes)
     free_shuffles(texts.sparkSession)
 
     named = stored(pairs.select("id").union(pairs.select("leader")).distinct(), "compared-sets")
