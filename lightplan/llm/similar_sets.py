@@ -1,9 +1,12 @@
 """Documents whose sets of word shingles overlap: an exact Jaccard join by index lists.
 
 Two sets that are alike enough share one of their rarest shingles, so only
-those are indexed (a prefix of each set, ordered from rare to frequent). What
-would still be a square of work, a large group of near copies, is settled
-through relations between sets:
+those are indexed (a prefix of each set, ordered from rare to frequent). The
+prefix is a little longer than one shared shingle needs, so linked sets share
+several of its positions, and a set that shares fewer, such as one that merely
+quotes a common passage, is skipped without a comparison. What would still be a
+square of work, a large group of near copies, is settled through relations
+between sets:
 
 * each index list is compared with one member of it, its leader; most members
   of a group of copies are linked to it, and their links to each other add nothing;
@@ -17,8 +20,6 @@ Only shingle hashes of 64 bits are compared, never texts.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -32,8 +33,8 @@ from lightplan.llm.shingles import ShingleHasher, mix
 # Frequencies are kept for so many groups of shingles, whatever the size of the corpus (4 bytes each).
 FREQUENCY_GROUPS = 1 << 22
 BLOCKS = 32
-# Sets are compared with their leaders in so many passes: a long set has many leaders, and its copies for all of them need not lie on disk at once.
-PASSES = 4
+# One in so many shingles of a set is indexed beyond what one shared shingle needs.
+SPARE = 20
 
 
 def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
@@ -84,7 +85,7 @@ def rare_shingles(texts: DataFrame, width: int, percent: int, frequencies: np.nd
                     first.append(mix(own).sum())
                     second.append(mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum())
                     own = own[np.argsort(often[own % np.uint64(FREQUENCY_GROUPS)], kind="stable")]
-                    rare.append(own[: n - -(-percent * n // 100) + 1 if n else 0])
+                    rare.append(own[: n - -(-percent * n // 100) + 1 + n // SPARE if n else 0])
                 ends = np.cumsum([0, *map(len, rare)])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare).view(np.int64)))
                 digests = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (first, second)]
@@ -136,42 +137,50 @@ def similar_sets(docs: DataFrame, key: str, text: str, width: int = 5, percent:
 def set_links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect every component of distinct sets (``id``, ``n``, ``rare``).
 
-    The stored files of ``classes`` are deleted once the pairs to compare are known.
+    The stored files of ``classes`` are deleted once the sets that may have links are known.
     """
 
     def most(n: Column, m: Column) -> Column:
         """In how many shingles two linked sets of these sizes differ at most."""
         return F.floor((100 - percent) * (n + m) / (100 + percent))
 
-    entries = classes.select("id", "n", F.posexplode("rare").alias("at", "shingle"))
-    # The member with the fewest rarer shingles of its own leads a list.
-    lists = entries.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct("at", "id", "n")).alias("leader")).where("members > 1")
-    lists = stored(lists, "index-lists")
+    def indexed(sets: DataFrame) -> DataFrame:
+        return sets.select("id", "n", F.posexplode("rare").alias("at", "shingle"))
+
+    # Of two linked sets, the one whose indexed shingles end first misses at most (100 - percent) % of its shingles in the
+    # other, so they share more than its spare ones; and it has at least ``percent`` % of the other's size.
+    least = F.floor(F.ceil(percent * F.col("n") / 100) / SPARE) + 1
+    shared = stored(indexed(classes).groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
     free_shuffles(texts.sparkSession)
-    led = entries.join(lists, "shingle").where(F.col("id") != F.col("leader.id"))
-    # At the first shingle that two sets share, what follows it bounds their overlap: most lists of two need no comparison.
-    rest = F.least(F.col("n") - F.col("at"), F.col("leader.n") - F.col("leader.at"))
-    near = F.col("n") + F.col("leader.n") - 2 * rest <= most(F.col("n"), F.col("leader.n"))
-    pairs = led.where((F.col("members") > 2) | near).groupBy("id", F.col("leader.id").alias("leader")).agg(F.max(F.col("members") > 2).alias("more"))
-    pairs = stored(pairs, "led-pairs")
-    drop_stored(lists)
+    active = indexed(classes).join(shared, "shingle", "left_semi").groupBy("id", "n").count().where(F.col("count") >= least)
+    active = stored(classes.join(stored(active.select("id"), "active-names"), "id", "left_semi"), "active-sets")
+    drop_stored(shared)
     drop_stored(classes)
     free_shuffles(texts.sparkSession)
 
+    # The member with the fewest rarer shingles of its own leads a list.
+    entries = indexed(active)
+    lists = entries.groupBy("shingle").agg(F.count("*").alias("members"), F.min(F.struct("at", "id", "n")).alias("leader")).where("members > 1")
+    led = entries.join(lists, "shingle").where("id != leader.id")
+    # What two sets have before a shingle that they share, and what they have after it, can only be shared with each other.
+    apart = F.abs(F.col("at") - F.col("leader.at")) + F.abs(F.col("n") - F.col("at") - F.col("leader.n") + F.col("leader.at"))
+    near = apart <= most(F.col("n"), F.col("leader.n"))
+    led = stored(led.groupBy("id", "n", F.col("leader.id").alias("leader")).agg(F.min(near).alias("near"), F.count_if(F.col("members") > 2).alias("among")), "led-sets")
+    # Two linked sets of which neither leads the other share that many positions of lists that others lead.
+    unsettled = led.groupBy("id", "n").agg(F.sum("among").alias("among")).where(F.col("among") >= least).select("id", F.lit(True).alias("unsettled"))
+    pairs = led.join(unsettled, "id", "left").select("id", "leader", "near", (F.col("unsettled").isNotNull() & (F.col("among") > 0)).alias("more"))
+    pairs = stored(pairs.where("near or more").select("id", "leader", "more"), "led-pairs")
+    free_shuffles(texts.sparkSession)
+
     named = stored(pairs.select("id").union(pairs.select("leader")).distinct(), "compared-sets")
     sets = stored(whole_sets(texts.join(named, texts["key"] == named["id"], "left_semi"), width), "shingle-sets")
     free_shuffles(texts.sparkSession)
     members, leaders = sets.toDF("id", "own"), sets.toDF("leader", "lead")
     differ = F.concat(F.array_except("own", "lead"), F.array_except("lead", "own"))
-    passes = []
-    for i in range(PASSES):
-        now = F.pmod(F.xxhash64("id"), F.lit(PASSES)) == i
-        both = pairs.where(now).join(members.where(now), "id").join(leaders, "leader")
-        compared = both.select("id", "leader", "more", F.size("own").alias("n"), F.size("lead").alias("m"), differ.alias("differ"))
-        compared = compared.withColumn("d", F.size("differ")).withColumn("linked", F.col("d") <= most(F.col("n"), F.col("m")))
-        passes.append(stored(compared.withColumn("differ", F.when(F.col("more"), F.col("differ"))), "differences"))
-        free_shuffles(texts.sparkSession)
-    compared = reduce(DataFrame.union, passes)
+    both = pairs.join(members, "id").join(leaders, "leader")
+    compared = both.select("id", "leader", "more", F.size("own").alias("n"), F.size("lead").alias("m"), differ.alias("differ"))
+    compared = compared.withColumn("d", F.size("differ")).withColumn("linked", F.col("d") <= most(F.col("n"), F.col("m")))
+    compared = stored(compared.withColumn("differ", F.when(F.col("more"), F.col("differ"))), "differences")
     drop_stored(sets)
     free_shuffles(texts.sparkSession)
     links = compared.where("linked").select(F.col("id").alias("a"), F.col("leader").alias("b"))
@@ -185,9 +194,13 @@ def set_links(texts: DataFrame, classes: DataFrame, width: int, percent: int) ->
     # two members differ by at least d + d' - 2 min(d - alone, d' - alone').
     member = open_sets.join(alone, ["leader", "id"], "left").fillna(0, ["alone"]).withColumn("spare", F.col("d") - 2 * F.col("alone"))
     member = stored(member.withColumn("beyond", F.col("d") - most(F.col("n"), F.col("n") * 100 / percent)), "members")
-    reach = stored(member.groupBy("leader").agg(F.max("spare").alias("spare_most"), F.min(F.when(~F.col("linked"), F.col("beyond"))).alias("beyond_least")), "reach")
-    member = member.join(reach, "leader").where((F.col("spare_most") >= F.col("beyond")) & (F.col("spare") >= F.col("beyond_least")))
-    x, y = member.where("not linked").alias("x"), member.alias("y")
+    apart = F.when(~F.col("linked"), F.struct("spare", "beyond"))
+    reach = member.groupBy("leader").agg(
+        F.max("spare").alias("spare_most"), F.min("beyond").alias("beyond_least"), F.max(apart["spare"]).alias("apart_spare"), F.min(apart["beyond"]).alias("apart_beyond")
+    )
+    member = member.join(stored(reach, "reach"), "leader")
+    x = member.where("not linked and spare_most >= beyond and spare >= beyond_least").alias("x")
+    y = member.where("apart_spare >= beyond and spare >= apart_beyond").alias("y")
     limit = most(F.col("x.n"), F.col("y.n"))
     possible = (F.col("x.leader") == F.col("y.leader")) & (F.col("x.id") != F.col("y.id")) & (F.col("x.spare") >= F.col("y.d") - limit) & (F.col("y.spare") >= F.col("x.d") - limit)
     same = F.size(F.array_intersect("x.differ", "y.differ"))
