@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lightplan.llm.cluster import open_file, ship_code, slices
+from lightplan.llm.cluster import open_file, ship_code, slices, tidy
 from lightplan.llm.pieces import TextCodes, many_objects
 
 # Pairs of tokens remembered per worker, about 60 MB.
@@ -189,4 +189,4 @@ def decode_ids(encoded: DataFrame, vocab_path: str) -> DataFrame:
             texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(starts[ends].tobytes()), tokens.buffers()[2] or pa.py_buffer(b"")])
             yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.binary())], [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, decoded binary")
+    return encoded.mapInArrow(tidy(run), f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, decoded binary")

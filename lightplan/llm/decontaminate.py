@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lightplan.llm.cluster import ship_code, slices
+from lightplan.llm.cluster import ship_code, slices, tidy
 
 # ASCII but for digits and lower-case letters.
 DROPPED = bytes(c for c in range(128) if not (48 <= c <= 57 or 97 <= c <= 122))
@@ -117,7 +117,7 @@ def find_items(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_
                         keys, found, distances = zip(*rows)
                         yield pa.RecordBatch.from_arrays([pa.array(keys, piece.schema[0].type), pa.array(found), pa.array(distances, pa.int32())], ["key", "item", "distance"])
 
-        return run
+        return tidy(run)
 
     out = spark.createDataFrame([], schema)
     for i in range(n_parts):

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lightplan.llm.cluster import ship_code, slices
+from lightplan.llm.cluster import ship_code, slices, tidy
 
 # Short blocks keep the dictionary's share in the result: in a long one the text itself soon primes the compressor.
 BLOCK = 1500
@@ -107,4 +107,4 @@ def score_quality(docs: DataFrame, key: str, text: str, model: QualityModel) ->
 
     kind = docs.schema[key].dataType.simpleString()
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return named.mapInArrow(run, f"key {kind}, score double").withColumnRenamed("key", key)
+    return named.mapInArrow(tidy(run), f"key {kind}, score double").withColumnRenamed("key", key)

@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lightplan.llm.cluster import drop_stored, free_shuffles, ship_code, slices, stored
+from lightplan.llm.cluster import drop_stored, free_shuffles, ship_code, slices, stored, tidy
 from lightplan.llm.components import components
 from lightplan.llm.shingles import ShingleHasher, mix
 
@@ -62,7 +62,7 @@ def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
         return pa.table({"block": table["block"][:1], "part": table["part"][:1], "counts": pa.array([pack(total)], pa.binary())})
 
     schema = "block int, part int, counts binary"
-    sums = texts.mapInArrow(count, schema).groupBy("block", "part").applyInArrow(add, schema).groupBy("block").applyInArrow(add, schema)
+    sums = texts.mapInArrow(tidy(count), schema).groupBy("block", "part").applyInArrow(add, schema).groupBy("block").applyInArrow(add, schema)
     total = np.zeros((BLOCKS, FREQUENCY_GROUPS // BLOCKS), np.int64)
     for row in sums.collect():
         total[row.block] = unpack(row.counts)
@@ -91,7 +91,7 @@ def rare_shingles(texts: DataFrame, width: int, percent: int, frequencies: np.nd
                 digests = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (first, second)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), *digests, lists], ["key", "n", "d1", "d2", "rare"])
 
-    return texts.mapInArrow(run, "key long, n long, d1 long, d2 long, rare array<long>")
+    return texts.mapInArrow(tidy(run), "key long, n long, d1 long, d2 long, rare array<long>")
 
 
 def whole_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -103,7 +103,7 @@ def whole_sets(texts: DataFrame, width: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, own)]), pa.int32()), pa.array(np.concatenate(own).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], ["key", "shingles"])
 
-    return texts.mapInArrow(run, "key long, shingles array<long>")
+    return texts.mapInArrow(tidy(run), "key long, shingles array<long>")
 
 
 def similar_sets(docs: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
