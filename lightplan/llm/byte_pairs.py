@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from lightplan.llm.cluster import open_file, ship_code, slices, tidy
 from lightplan.llm.pieces import TextCodes, many_objects
 
-# Pairs of tokens remembered per worker, about 60 MB.
-KEPT_PAIRS = 300_000
+# Pairs of tokens remembered per worker, about 20 MB.
+KEPT_PAIRS = 100_000
 # Pieces remembered in a generation; with the pairs at hand, a forgotten piece costs little.
-KEPT_PIECES = 100_000
+KEPT_PIECES = 40_000
 # No vocabulary entry has more bytes.
 LONGEST = 256
 # Above every rank.
