@@ -3,11 +3,14 @@
 Every vector starts with a short list of neighbours found among vectors that
 lie on the same sides of a few random planes. The lists are then refined: the
 neighbours of a vector are compared with each other, since they are likely to
-be close, and better ones take the place of worse ones. Where a list is full
-of links it is too short to tell all of them; such groups are compared in
-whole, in blocks of bounded size. A sample of vectors is searched exhaustively
-to measure which share of the links lies within the groups found, and further
-planes are drawn until that share is high enough.
+be close, and better ones take the place of worse ones. Links have lists of
+their own, so a vector with many copies still has other neighbours, and
+whatever is compared at a time is tied together along all its links, so no link
+between groups is lost to a full list. The groups are then compared in whole,
+in blocks of bounded size, to count their links. A sample of vectors is searched
+exhaustively to measure which share of the links lies within the groups found,
+and further planes are drawn until that share is high enough; should it stay
+too low, all vectors are compared.
 """
 
 from __future__ import annotations
@@ -23,13 +26,15 @@ from pyspark.sql import types as T
 from lightplan.llm.cluster import ship_code, stored
 from lightplan.llm.components import components
 
-# Neighbours kept per vector, and vectors that are compared all with all at a time.
+# Neighbours kept per vector, of those linked with it and of the others each, and vectors that are compared all with all at a time.
 NEIGHBOURS = 8
 BLOCK = 512
 # Sets of planes drawn at a time, rounds of refinement after each, and how often planes are drawn anew at most.
 DRAWS, ROUNDS, RETRIES = 8, 2, 4
 # Vectors searched exhaustively to measure the recall, and the share of their links that must be found.
 AUDITED, LEAST_RECALL = 400, 0.99
+# Rounding that may keep a pair from counting as linked while groups are sought.
+SLACK = 1e-9
 
 
 def matrix(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -42,25 +47,54 @@ def matrix(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def nearest(ids: np.ndarray, near: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each row of a similarity matrix its ``k`` best other columns, as (a, b, similarity)."""
-    near = near.copy()
-    near[ids[:, None] == ids[None, :]] = -2
+def best_columns(ids: np.ndarray, near: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of a similarity matrix its ``k`` best columns above -2, as (a, b, similarity)."""
     k = min(k, len(ids) - 1)
     best = np.argpartition(-near, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), int)
     a, b, c = np.repeat(ids, k), ids[best].ravel(), np.take_along_axis(near, best, 1).ravel()
     return a[c > -2], b[c > -2], c[c > -2]
 
 
-EDGES = "a long, b long, near double"
+def tied(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector that links lead from to a lesser one, with the least they lead to, given the matrix of links."""
+    order = np.argsort(ids)
+    ids, linked = ids[order], linked[np.ix_(order, order)]
+    root = np.arange(len(ids))
+    while True:
+        least = np.minimum(root, np.where(linked, root, len(ids)).min(1))
+        least = least[least]
+        if (least == root).all():
+            break
+        root = least
+    inner = root != np.arange(len(ids))
+    return ids[inner], ids[root[inner]]
+
+
+EDGES = "a long, b long, near double, tie boolean"
+
 
+def nearest(ids: np.ndarray, unit: np.ndarray, k: int, least: float) -> list[tuple[np.ndarray, ...]]:
+    """Edges among some vectors: for each the ``k`` best that are linked with it and the ``k`` best others, and ties along all links."""
+    near = unit @ unit.T
+    np.fill_diagonal(near, -3)
+    linked = near >= least - SLACK
+    if not linked.any():
+        return [(*best_columns(ids, near, k), False)]
+    a, b = tied(ids, linked)
+    return [
+        (*best_columns(ids, np.where(linked, near, -3), k), False),
+        (*best_columns(ids, np.where(linked, -3, near), k), False),
+        (a, b, np.ones(len(a)), True),
+    ]
 
-def edge_batch(parts) -> pa.Table:
-    a, b, c = (np.concatenate(x) for x in zip((np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)), *parts))
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "near": pa.array(c, pa.float64())})
 
+def edge_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.Table:
+    parts = [(a, b, c, np.full(len(a), tie)) for a, b, c, tie in parts]
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, bool)
+    return pa.table(dict(zip(("a", "b", "near", "tie"), map(np.concatenate, zip(none, *parts)))))
 
-def first_neighbours(vectors: DataFrame, bits: int, seed: int) -> DataFrame:
+
+def first_neighbours(vectors: DataFrame, bits: int, seed: int, least: float) -> DataFrame:
     """Neighbours among vectors of a group that share the sides of ``bits`` random planes, for several draws of planes."""
 
     def sides(batches):
@@ -76,8 +110,7 @@ def first_neighbours(vectors: DataFrame, bits: int, seed: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, codes], [*batch.schema.names, "codes"])
 
     def compare(table: pa.Table) -> pa.Table:
-        unit = matrix(table["vec"])
-        return edge_batch([nearest(table["id"].to_numpy(), unit @ unit.T, NEIGHBOURS)])
+        return edge_batch(nearest(table["id"].to_numpy(), matrix(table["vec"]), NEIGHBOURS, least))
 
     schema = T.StructType([*vectors.schema, T.StructField("codes", T.ArrayType(T.LongType()))])
     coded = vectors.mapInArrow(sides, schema).select("grp", "id", "vec", F.posexplode("codes").alias("draw", "code"))
@@ -88,17 +121,18 @@ def first_neighbours(vectors: DataFrame, bits: int, seed: int) -> DataFrame:
     return dealt.select(*where, "part", "id", "vec").groupBy(*where, "part").applyInArrow(compare, EDGES)
 
 
-def best_edges(edges: DataFrame) -> DataFrame:
-    """The best neighbours of each vector, each once."""
-    once = edges.groupBy("a", "b").agg(F.max("near").alias("near"))
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
-    return once.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).drop("rank")
+def best_edges(edges: DataFrame, least: float) -> DataFrame:
+    """The best neighbours of each vector, linked ones and others, each once, and all ties."""
+    once = edges.groupBy("a", "b", "tie").agg(F.max("near").alias("near")).select("a", "b", "near", "tie")
+    rank = F.row_number().over(Window.partitionBy("a", "tie", F.col("near") >= least - SLACK).orderBy(F.desc("near"), "b"))
+    return once.withColumn("rank", rank).where(F.col("tie") | (F.col("rank") <= NEIGHBOURS)).drop("rank")
 
 
-def refine(vectors: DataFrame, edges: DataFrame) -> DataFrame:
+def refine(vectors: DataFrame, edges: DataFrame, least: float) -> DataFrame:
     """Compare the neighbours of each vector, in either direction, with each other; returns the improved lists."""
-    back = best_edges(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "near"))
-    around = edges.select("a", "b").union(back.select("a", "b")).distinct()
+    lists = edges.where(~F.col("tie"))
+    back = best_edges(lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "near", "tie"), least)
+    around = lists.select("a", "b").union(back.select("a", "b")).distinct()
     groups = around.join(vectors.select(F.col("id").alias("b"), "vec"), "b").groupBy("a").agg(F.collect_list(F.struct("b", "vec")).alias("around"))
 
     def compare(batches):
@@ -109,19 +143,23 @@ def refine(vectors: DataFrame, edges: DataFrame) -> DataFrame:
             found = []
             for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
                 if b - a > 1:
-                    unit = matrix(vecs[a:b])
-                    found.append(nearest(ids[a:b], unit @ unit.T, 2))
+                    found += nearest(ids[a:b], matrix(vecs[a:b]), 2, least)
             yield from edge_batch(found).to_batches()
 
-    return best_edges(edges.union(groups.mapInArrow(compare, EDGES)))
+    return best_edges(edges.union(groups.mapInArrow(compare, EDGES)), least)
+
+
+def in_blocks(members: DataFrame, group: str):
+    """Vectors (``group``, ``id``, ``vec``) dealt out so that any two of a group meet in some pair of blocks."""
+    sizes = stored(members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "group-sizes")
+    placed = members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = pairs.select(group, "id", "vec", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return pairs.groupBy(group, "i", "j")
 
 
 def count_links(members: DataFrame, least: float) -> DataFrame:
     """``id`` and ``n_links`` of the members (``component``, ``id``, ``vec``) of each group, by comparing it block by block."""
-    sizes = stored(members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "group-sizes")
-    placed = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select("component", "id", "vec", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids, own, unit = table["id"].to_numpy(), table["own"].to_numpy(), matrix(table["vec"])
@@ -130,7 +168,17 @@ def count_links(members: DataFrame, least: float) -> DataFrame:
             linked &= own[:, None] != own[None, :]
         return pa.table({"id": ids, "n": linked.sum(1)})
 
-    return pairs.groupBy("component", "i", "j").applyInArrow(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
+    return in_blocks(members, "component").applyInArrow(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
+
+
+def all_ties(vectors: DataFrame, least: float) -> DataFrame:
+    """Ties (``a``, ``b``) along every link there is, by comparing all vectors of a label."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        unit = matrix(table["vec"])
+        return pa.table(dict(zip("ab", tied(table["id"].to_numpy(), unit @ unit.T >= least - SLACK))))
+
+    return in_blocks(vectors.select("grp", "id", "vec"), "grp").applyInArrow(compare, "a long, b long").distinct()
 
 
 def recall(vectors: DataFrame, found: DataFrame, least: float) -> float:
@@ -174,14 +222,16 @@ def near_vectors(table: DataFrame, key: str, vector: str, group: str, least: flo
     bits = max(1, round(math.log2(max(largest, 1) / BLOCK * 2)))
     edges, found = None, None
     for attempt in range(RETRIES):
-        drawn = first_neighbours(vectors, bits, seed + attempt)
-        edges = stored(best_edges(drawn if edges is None else edges.union(drawn)), "neighbours")
+        drawn = first_neighbours(vectors, bits, seed + attempt, least)
+        edges = stored(best_edges(drawn if edges is None else edges.where(~F.col("tie")).union(drawn), least), "neighbours")
         for _ in range(ROUNDS):
-            edges = stored(refine(vectors, edges), "neighbours")
-        links = edges.where(F.col("near") >= least - 1e-9).select("a", "b")
-        found = stored(components(links if found is None else links.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))), "groups")
+            edges = stored(refine(vectors, edges, least), "neighbours")
+        ties = edges.where("tie").select("a", "b")
+        found = stored(components(ties if found is None else ties.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))), "groups")
         if recall(vectors, found, least) >= LEAST_RECALL:
             break
+    else:
+        found = stored(components(all_ties(vectors, least)), "groups")
     members = vectors.join(found.union(found.select("component", "component")).distinct(), F.col("id") == F.col("node")).select("component", "id", "vec")
     counted = stored(count_links(members, least).join(found, F.col("id") == F.col("node"), "left").select("id", "n_links", "component"), "link-counts")
     out = table.select(F.col(key).alias("key")).join(counted, F.col("key") == F.col("id"), "left")

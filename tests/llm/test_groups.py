@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from lightplan.llm.components import components
-from lightplan.llm.near_vectors import near_vectors
+from lightplan.llm.near_vectors import all_ties, near_vectors
 from lightplan.llm.similar_sets import similar_sets
 
 
@@ -70,3 +70,19 @@ def test_near_vectors_equal_brute_force(spark):
     degree = np.bincount(np.array(links).ravel(), minlength=len(rows))
     got = near_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>, label int"), "vec_id", "embedding", "label", 0.93).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (degree[i], least[i]) for i in range(len(rows))}
+
+
+def test_links_between_two_groups_of_close_copies(spark):
+    rng = np.random.default_rng(5)
+    first, second = np.eye(16)[0], 0.95 * np.eye(16)[0] + (1 - 0.95**2) ** 0.5 * np.eye(16)[1]
+    rows = [(i, (c + rng.normal(0, 0.002, 16)).tolist(), 1) for i, c in enumerate([first] * 12 + [second] * 12)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), "vec_id", "embedding", "label", 0.93).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(23, 0)}
+
+
+def test_all_ties_join_every_linked_vector(spark):
+    angles = np.arange(1200) * 0.3
+    rows = [("x", i, [float(np.cos(t)), float(np.sin(t)), float(i // 600 * 100)]) for i, t in enumerate(angles % 6)]
+    vectors = spark.createDataFrame(rows, "grp string, id long, vec array<double>")
+    found = {r.node: r.component for r in components(all_ties(vectors, 0.93)).collect()}
+    assert {i: found.get(i, i) for i in range(1200)} == {i: i // 600 * 600 for i in range(1200)}
