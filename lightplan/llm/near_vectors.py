@@ -8,9 +8,9 @@ their own, so a vector with many copies still has other neighbours, and
 whatever is compared at a time is tied together along all its links, so no link
 between groups is lost to a full list. The groups are then compared in whole,
 in blocks of bounded size, to count their links. A sample of vectors is searched
-exhaustively to measure which share of the links lies within the groups found,
-and further planes are drawn until that share is high enough; should it stay
-too low, all vectors are compared.
+exhaustively to measure which share of its links the average vector has within
+the groups found, and further planes are drawn until that share is high enough,
+also among vectors with few links; should it stay too low, all vectors are compared.
 """
 
 from __future__ import annotations
@@ -29,10 +29,12 @@ from lightplan.llm.components import components
 # Neighbours kept per vector, of those linked with it and of the others each, and vectors that are compared all with all at a time.
 NEIGHBOURS = 8
 BLOCK = 512
-# Sets of planes drawn at a time, rounds of refinement after each, and how often planes are drawn anew at most.
+# Sets of planes drawn at a time, rounds of refinement after each, and how often more are drawn at most than are likely to do.
 DRAWS, ROUNDS, RETRIES = 8, 2, 4
-# Vectors searched exhaustively to measure the recall, and the share of their links that must be found.
-AUDITED, LEAST_RECALL = 400, 0.99
+# Vectors searched exhaustively to measure the recall: so many at first, and more where too few of them have few links.
+AUDITED, EVIDENCE = (2000, 16000), 200
+# The share of its links that must be found of the average vector.
+LEAST_RECALL = 0.99
 # Rounding that may keep a pair from counting as linked while groups are sought.
 SLACK = 1e-9
 
@@ -181,27 +183,52 @@ def all_ties(vectors: DataFrame, least: float) -> DataFrame:
     return in_blocks(vectors.select("grp", "id", "vec"), "grp").applyInArrow(compare, "a long, b long").distinct()
 
 
-def recall(vectors: DataFrame, found: DataFrame, least: float) -> float:
-    """Share of the links of a bounded sample, searched against all vectors, that lie within the groups found."""
+def draws_needed(bits: int, least: float) -> int:
+    """How many draws of planes it takes until even the farthest linked pair has likely been on the same sides once."""
+    together = (1 - math.acos(max(-1.0, min(1.0, least))) / math.pi) ** bits
+    return math.ceil(math.log(1 - LEAST_RECALL) / math.log1p(-together)) if 0 < together < 1 else 1
+
+
+def recall(vectors: DataFrame, found: DataFrame, least: float) -> tuple[float, bool]:
+    """Mean share of a vector's links that lie within the groups found, and whether enough vectors tell.
+
+    A bounded sample is searched against all vectors. Vectors with few links are
+    judged apart from those with many, and the lesser share counts.
+    """
     placed = vectors.join(found, F.col("id") == F.col("node"), "left").select("grp", "id", "vec", F.coalesce("component", "id").alias("component"))
-    sample = placed.orderBy(F.xxhash64("id", F.lit(11)), "id").limit(AUDITED).toArrow()
-    groups = sample["grp"].to_pylist()
-    asked = {g: sample.filter(pa.array([x == g for x in groups])) for g in set(groups)}
+    rows = vectors.count()
+    for size in AUDITED:
+        sample = placed.where(F.pmod(F.xxhash64("id", F.lit(11)), F.lit(max(rows, 1))) < size).toArrow()
+        links = sampled_links(placed, sample, least)
+        few = links[:, 0] <= NEIGHBOURS
+        if few.sum() >= EVIDENCE or size >= rows:
+            break
+    shares = links[:, 1] / links[:, 0]
+    return min((float(shares[kind].mean()) for kind in (few, ~few) if kind.any()), default=1.0), bool(few.sum() >= EVIDENCE or size >= rows)
+
+
+def sampled_links(placed: DataFrame, sample: pa.Table, least: float) -> np.ndarray:
+    """Number of links, and of those within its group, of each sampled vector that has links."""
+    labels = np.array(sample["grp"].to_pylist())
+    asked = {g: sample.filter(pa.array(labels == g)) for g in set(labels.tolist())}
     asked = {g: (t["id"].to_numpy(), t["component"].to_numpy(), matrix(t["vec"])) for g, t in asked.items()}
 
     def search(batches):
         for batch in batches:
-            names, total, hit = np.array(batch.column(0).to_pylist()), 0, 0
+            names = np.array(batch.column(0).to_pylist())
             for g in set(names.tolist()) & set(asked):
-                part = batch.take(pa.array(np.flatnonzero(names == g)))
                 ids, groups, unit = asked[g]
-                linked = (matrix(part.column(2)) @ unit.T >= least) & (part.column(1).to_numpy()[:, None] != ids[None, :])
-                total += int(linked.sum())
-                hit += int((linked & (part.column(3).to_numpy()[:, None] == groups[None, :])).sum())
-            yield pa.RecordBatch.from_pydict({"total": [total], "hit": [hit]})
+                total, hit, rows = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), np.flatnonzero(names == g)
+                for i in range(0, len(rows), BLOCK):
+                    part = batch.take(pa.array(rows[i : i + BLOCK]))
+                    linked = (matrix(part.column(2)) @ unit.T >= least) & (part.column(1).to_numpy()[:, None] != ids)
+                    total += linked.sum(0)
+                    hit += (linked & (part.column(3).to_numpy()[:, None] == groups)).sum(0)
+                some = total > 0
+                yield pa.RecordBatch.from_pydict({"id": ids[some], "total": total[some], "hit": hit[some]})
 
-    total, hit = placed.mapInArrow(search, "total long, hit long").agg(F.sum("total"), F.sum("hit")).first()
-    return hit / total if total else 1.0
+    counts = placed.mapInArrow(search, "id long, total long, hit long").groupBy("id").agg(F.sum("total").alias("total"), F.sum("hit").alias("hit")).toArrow()
+    return np.c_[counts["total"].to_numpy(), counts["hit"].to_numpy()]
 
 
 def near_vectors(table: DataFrame, key: str, vector: str, group: str, least: float, seed: int = 1) -> DataFrame:
@@ -221,14 +248,17 @@ def near_vectors(table: DataFrame, key: str, vector: str, group: str, least: flo
     largest = vectors.groupBy("grp").count().agg(F.max("count")).first()[0] or 0
     bits = max(1, round(math.log2(max(largest, 1) / BLOCK * 2)))
     edges, found = None, None
-    for attempt in range(RETRIES):
+    planned = math.ceil(draws_needed(bits, least) / DRAWS)
+    for attempt in range(planned + RETRIES):
         drawn = first_neighbours(vectors, bits, seed + attempt, least)
         edges = stored(best_edges(drawn if edges is None else edges.where(~F.col("tie")).union(drawn), least), "neighbours")
         for _ in range(ROUNDS):
             edges = stored(refine(vectors, edges, least), "neighbours")
         ties = edges.where("tie").select("a", "b")
         found = stored(components(ties if found is None else ties.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))), "groups")
-        if recall(vectors, found, least) >= LEAST_RECALL:
+        share, certain = recall(vectors, found, least)
+        # Links too rare for a sample to tell are found by enough draws.
+        if share >= LEAST_RECALL and (certain or attempt + 1 >= planned):
             break
     else:
         found = stored(components(all_ties(vectors, least)), "groups")

@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from lightplan.llm.components import components
-from lightplan.llm.near_vectors import all_ties, near_vectors
+from lightplan.llm.near_vectors import all_ties, near_vectors, recall
 from lightplan.llm.similar_sets import similar_sets
 
 
@@ -86,3 +86,13 @@ def test_all_ties_join_every_linked_vector(spark):
     vectors = spark.createDataFrame(rows, "grp string, id long, vec array<double>")
     found = {r.node: r.component for r in components(all_ties(vectors, 0.93)).collect()}
     assert {i: found.get(i, i) for i in range(1200)} == {i: i // 600 * 600 for i in range(1200)}
+
+
+def test_recall_is_low_when_only_the_pairs_among_many_copies_are_missed(spark):
+    rng = np.random.default_rng(8)
+    pairs = np.repeat(rng.standard_normal((10, 32)), 2, axis=0)
+    rows = [("x", i, v.tolist()) for i, v in enumerate([*np.ones((80, 32)), *pairs])]
+    vectors = spark.createDataFrame(rows, "grp string, id long, vec array<double>")
+    copies, half = [(i, 0) for i in range(1, 80)], [(i, i - 1) for i in range(81, 91, 2)]
+    shares = [recall(vectors, spark.createDataFrame(found, "node long, component long"), 0.93) for found in (copies, copies + half)]
+    assert shares == [(0.0, True), (0.5, True)]
