@@ -18,6 +18,8 @@ from lightplan.llm.cluster import ship_code, slices
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head title style script template noscript iframe object video audio canvas svg datalist".split())
+# All that may stand in a head; anything else begins the body.
+IN_HEAD = frozenset("title meta link base style script template noscript".split())
 # Blocks start on a new line; those in SPACED also have a blank line around them.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 BLOCKS = SPACED | frozenset("html body address article aside dd details dialog div dt fieldset figcaption footer form header legend li main nav option search section summary tr caption".split())
@@ -62,12 +64,12 @@ class TreeBuilder(HTMLParser):
                 break
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in ENDS:
             self.end_open(*ENDS[tag])
         elif tag in BLOCKS:
             self.end_open({"p"}, SHIELDS)
-            if self.open[-1].tag == "head":
-                self.open.pop()
         node = Node(tag, dict(attrs))
         self.open[-1].inside.append(node)
         if tag not in VOID and len(self.open) < MOST_DEPTH:
@@ -85,6 +87,8 @@ class TreeBuilder(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[-1].inside.append(data)
 
 
