@@ -8,6 +8,7 @@ paragraphs apart, list items marked and indented, table cells in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -32,15 +33,17 @@ ENDS = {
 }
 SHIELDS = frozenset("table td th caption button".split())
 CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-# Deeper elements stay in the tree as siblings, so that no page exhausts the stack.
-MOST_DEPTH = 200
+# What is in deeper elements stays in the one around them, so that no page exhausts the stack.
+# Hidden elements are never rendered and always kept; lists and tables may lie deeper than others.
+MOST_DEPTH, MOST_LAID_OUT = 200, 350
+LAID_OUT = frozenset("ul ol li table thead tbody tfoot tr td th caption pre textarea".split())
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "inside")
+    __slots__ = ("tag", "attrs", "inside", "depth")
 
-    def __init__(self, tag: str, attrs: dict[str, str | None]):
-        self.tag, self.attrs, self.inside = tag, attrs, []
+    def __init__(self, tag: str, attrs: dict[str, str | None], depth: int = 0):
+        self.tag, self.attrs, self.inside, self.depth = tag, attrs, [], depth
 
 
 class TreeBuilder(HTMLParser):
@@ -50,9 +53,20 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
+        self.count = Counter()  # of open elements by tag, to search only for those there are
+
+    def close_from(self, i: int) -> None:
+        """Close the open elements from the ``i``-th on; a block whose content went to the one around it still ends its line."""
+        ended = self.open[i:]
+        del self.open[i:]
+        self.count.subtract(node.tag for node in ended)
+        if ended[0].inside is self.open[-1].inside and ended[0].tag in BLOCKS:
+            self.open[-1].inside.append(Node(ended[0].tag, {}))
 
     def end_open(self, tags, shields) -> None:
         """Close the outermost open element of ``tags`` that no element of ``shields`` encloses."""
+        if not any(self.count[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in shields:
                 break
@@ -60,35 +74,43 @@ class TreeBuilder(HTMLParser):
                 outer = i
                 while outer > 1 and self.open[outer - 1].tag in tags:
                     outer -= 1
-                del self.open[outer:]
+                self.close_from(outer)
                 break
 
     def handle_starttag(self, tag, attrs):
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         if tag in ENDS:
             self.end_open(*ENDS[tag])
         elif tag in BLOCKS:
             self.end_open({"p"}, SHIELDS)
-        node = Node(tag, dict(attrs))
-        self.open[-1].inside.append(node)
-        if tag not in VOID and len(self.open) < MOST_DEPTH:
-            self.open.append(node)
+        around = self.open[-1]
+        node = Node(tag, dict(attrs), around.depth + 1)
+        around.inside.append(node)
+        if tag in VOID:
+            return
+        if around.depth >= (MOST_LAID_OUT if tag in LAID_OUT else MOST_DEPTH) and not is_hidden(node):
+            node = Node(tag, {}, around.depth)
+            node.inside = around.inside
+        self.open.append(node)
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if not self.count[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self.close_from(i)
                 break
             if self.open[i].tag in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
                 break
 
     def handle_data(self, data):
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         self.open[-1].inside.append(data)
 
 

@@ -86,6 +86,8 @@ def test_archives_give_back_payloads_and_references(spark):
         ("<table><tr><td>a<td>bb<tr><th>ccc<td>d</table>", "a    bb\nccc  d"),
         ("<title>t</title><script>s</script><b hidden>h</b><i style='display:none'>n</i>seen &amp; kept", "seen & kept"),
         ("<div>" * 3000 + "deep", "deep"),
+        ("<font>" * 3000 + "<script>s</script><b hidden><b>h</b>h</b>seen<ul><li>x<li>y</ul>", "seen\n\n* x\n* y"),
+        ("<font>" * 3000 + "<div>a</div>b<table><tr><td>c<td>d</table>", "a\nb\n\nc  d"),
         ("<head><title>T</title><font><p>text", "text"),
         ("<head><title>T</title><center>text", "text"),
         ("<head>\n<title>T</title>\n<style>s</style> text <b>more", "text more"),
