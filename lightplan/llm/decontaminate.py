@@ -4,11 +4,14 @@ With k edits allowed, an item cut into k + 1 pieces must have a piece that the
 edits missed. All pieces of all items go into one automaton, which finds their
 exact hits in a document in one pass; around each hit the whole item is
 compared by Myers' bit-parallel edit distance. Texts are compared without
-case, white space and ASCII punctuation.
+case, white space and ASCII punctuation. Short items are only found as the same
+whole words in a row.
 """
 
 from __future__ import annotations
 
+import re
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +28,11 @@ def squeeze(text: str | None) -> str:
     return (text or "").lower().encode().translate(None, DROPPED).decode("latin-1")
 
 
+def spaced_words(text: str | None) -> str:
+    """The lower-case words of a text, with one space before and after each."""
+    return f" {' '.join(re.findall(r'[^\W_]+', (text or '').lower()))} "
+
+
 def best_distance(item: str, window: str) -> int:
     """Least edit distance between ``item`` and any part of ``window`` (Myers, with Python's long integers as bit vectors)."""
     size = len(item)
@@ -49,13 +57,21 @@ def best_distance(item: str, window: str) -> int:
 
 
 class ItemFinder:
-    """Benchmark items ready to be found; ``rate`` is the share of an item's characters that may be edited."""
+    """Benchmark items ready to be found; ``rate`` is the share of an item's characters that may be edited.
+
+    Items of fewer than ``least_chars`` characters may not be edited and are found as whole words.
+    """
 
     def __init__(self, items: list[tuple[int, str]], rate: float, least_chars: int):
         self.items, self.pieces = [], ahocorasick.Automaton()
         starts: dict[str, list[tuple[int, int]]] = {}
-        for key, text in items:
-            if len(text) >= least_chars:
+        short: dict[str, list[int]] = {}
+        for key, raw in items:
+            text = squeeze(raw)
+            if len(text) < least_chars:
+                if (words := spaced_words(raw)).strip():
+                    short.setdefault(words, []).append(key)
+            else:
                 edits = int(len(text) * rate)
                 cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
                 for a, b in zip(cuts, cuts[1:]):
@@ -64,12 +80,20 @@ class ItemFinder:
         for piece, places in starts.items():
             self.pieces.add_word(piece, (len(piece), places))
         self.pieces.make_automaton()
-
-    def find(self, text: str) -> dict[int, int]:
-        """Item keys found in a squeezed text, with their least distance."""
+        self.short = ahocorasick.Automaton() if short else None
+        for words, keys in short.items():
+            self.short.add_word(words, keys)
+        if short:
+            self.short.make_automaton()
+
+    def find(self, raw: str | None) -> dict[int, int]:
+        """Item keys found in a text, with their least distance."""
         found: dict[int, int] = {}
+        if self.short:
+            found = {key: 0 for _, keys in self.short.iter(spaced_words(raw)) for key in keys}
         if not self.items:
             return found
+        text = squeeze(raw)
         seen: dict[int, int] = {}  # per item, where it was last compared
         for end, (size, places) in self.pieces.iter(text):
             for i, at in places:
@@ -94,8 +118,8 @@ def find_items(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_
 
     An item counts as held when some passage is within ``rate`` of its
     characters in edits. Items with fewer than ``least_chars`` letters and digits
-    say too little to be evidence and are never found; so are null or empty
-    items and texts. Equal items are each reported, repeated rows give the
+    are only held where all their words stand in a row unedited. Null or empty
+    items and texts are never found. Equal items are each reported, repeated rows give the
     same row once. The items are compared in parts of ``part_items``, each of
     which fits a worker, whatever the size of the benchmark.
     """
@@ -104,7 +128,7 @@ def find_items(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_
     kind, item_kind = docs.schema[key].dataType.simpleString(), benchmark.schema[item_key].dataType.simpleString()
     items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_key).alias("item"), F.col(item_text).alias("text"))
     n_parts = -(-items.count() // part_items)
-    named = docs.where(F.octet_length(text) >= least_chars).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    named = docs.where(F.octet_length(text) > 0).select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = f"key {kind}, item {item_kind}, distance int"
 
     def run_with(part: list[tuple[int, str]]):
@@ -112,7 +136,7 @@ def find_items(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_
             finder = ItemFinder(part, rate, least_chars)
             for batch in batches:
                 for piece in slices(batch, 1):
-                    rows = [(k, i, d) for k, t in zip(*(c.to_pylist() for c in piece.columns)) for i, d in finder.find(squeeze(t)).items()]
+                    rows = [(k, i, d) for k, t in zip(*(c.to_pylist() for c in piece.columns)) for i, d in finder.find(t).items()]
                     if rows:
                         keys, found, distances = zip(*rows)
                         yield pa.RecordBatch.from_arrays([pa.array(keys, piece.schema[0].type), pa.array(found), pa.array(distances, pa.int32())], ["key", "item", "distance"])
@@ -122,5 +146,5 @@ def find_items(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_
     out = spark.createDataFrame([], schema)
     for i in range(n_parts):
         of_part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_parts)) == i)
-        out = out.union(named.mapInArrow(run_with([(r.item, squeeze(r.text)) for r in of_part.collect()]), schema))
+        out = out.union(named.mapInArrow(run_with([(r.item, r.text) for r in of_part.collect()]), schema))
     return out.groupBy("key", "item").agg(F.min("distance").alias("distance")).toDF(key, item_key, "distance")

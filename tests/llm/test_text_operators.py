@@ -111,6 +111,13 @@ def test_leaks_within_the_edit_budget(spark):
     assert decontaminate.find_items(docs, "doc_id", "text", items.limit(0), "item_id", "text").count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "Well: “Who is  Zoé?” he said"), (2, "who is zoélle"), (3, "Zoé"), (4, "who zoé is")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, "Who is Zoé?"), (6, "zoé"), (7, "?!")], "item_id long, text string")
+    found = decontaminate.find_items(docs, "doc_id", "text", items, "item_id", "text").collect()
+    assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(1, 5, 0), (1, 6, 0), (3, 6, 0), (4, 6, 0)}
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 8))) for _ in range(400)]
