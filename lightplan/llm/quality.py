@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lightplan.llm.cluster import ship_code, slices, tidy
@@ -52,16 +52,24 @@ class Sizes:
         return [gap, a, b, gap * gap, a * a, b * b, gap * a, len(blocks) ** 0.5 / n**0.5]
 
 
+def excerpt(text: str, chars: int) -> Column:
+    """A text of at most ``chars`` characters, or parts of a longer one that lie evenly from its start to its end, together that long."""
+    parts = max(2, chars // BLOCK)
+    size = chars // parts
+    starts = [F.floor((F.length(text) - size) * i / (parts - 1)).cast("int") + 1 for i in range(parts)]
+    return F.when(F.length(text) <= chars, F.col(text)).otherwise(F.concat(*(F.substring(text, start, size) for start in starts)))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int = 3000, text_chars: int = 8000, seed: int = 7) -> QualityModel:
     """Fit on at most ``per_class`` labelled documents of each class, chosen by a seeded hash of their key.
 
-    At most ``text_chars`` characters of a sampled text are used. One third of
+    At most ``text_chars`` characters from all over a sampled text are used. One third of
     the sample builds the dictionaries and the rest the calibration. Without
     good or without bad texts the score is constant: 1 when nothing is labelled bad, else 0.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.xxhash64(key, F.lit(seed)).alias("order"))
     picked = [known.where(F.col("label") == v).orderBy("order", "key").limit(per_class) for v in (1, 0)]
-    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.substring(text, 1, text_chars).alias("text"))
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), excerpt(text, text_chars).alias("text"))
     # The sample has a bounded size, so it goes to the documents and not the other way round.
     rows = sorted(texts.join(F.broadcast(picked[0].union(picked[1])), "key").collect(), key=lambda r: (r.order, r.text))
     good, bad = ([r.text.encode() for r in rows if r.label == v] for v in (1, 0))

@@ -131,6 +131,17 @@ def test_quality_on_held_out_texts(spark):
     assert quality.fit_quality(docs, docs.limit(0), "doc_id", "text", "label").constant == 1.0
 
 
+def test_quality_of_long_texts_is_learned_from_their_later_parts_too(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 8))) for _ in range(400)]
+    start = lambda: " ".join(rng.choice(words) for _ in range(1600))[:8000]
+    rest = lambda good: " ".join(rng.choice(words) if good else rng.choice(words).upper() + "!!" for _ in range(3000))
+    docs = spark.createDataFrame([(i, start() + rest(i % 2), i % 2) for i in range(160)], "doc_id long, text string, label int")
+    model = quality.fit_quality(docs, docs.where("doc_id < 100"), "doc_id", "text", "label")
+    scored = quality.score_quality(docs.where("doc_id >= 100"), "doc_id", "text", model).collect()
+    assert np.mean([(r.score >= 0.7) == bool(r.doc_id % 2) for r in scored]) > 0.95
+
+
 def test_address_rules_and_learned_verdicts(spark):
     urls = [None, "no scheme", "HTTP://WWW.Example.ORG/es/1?x", "https://a.example.org/en/12#t", "http://b.com/de", "http://b.com/de/5"]
     urls += [f"http://c.net/ads/{i}" for i in range(30)] + [f"http://c.net/news/{i}" for i in range(30)] + ["http://c.net/ads/new/77"]
