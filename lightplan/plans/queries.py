@@ -297,8 +297,9 @@ def extract_weather_history_pages(spark: SparkSession, feeds_dir: str) -> DataFr
 
 
 def extract_weather_forecast_pages(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Raw hourly rows of stored forecast pages (misaligned rows are rejected)."""
-    return extract.extract_weather_forecast(Feeds(spark, feeds_dir).feed_pages)[0]
+    """Raw hourly rows of forecast pages stored in either page table (misaligned rows are rejected)."""
+    f = Feeds(spark, feeds_dir)
+    return extract.extract_weather_forecast(f.feed_pages.unionByName(f.portal_pages))[0]
 
 
 def extract_calendar_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -77,6 +77,10 @@ SCHEMAS = {
         ("page_id", _L), ("site_id", _L), ("feed", _S), ("page_date", _D), ("url", _S),
         ("html", _S), ("fetched_at", _TS),
     ),
+    "portal_pages": _schema(
+        ("page_id", _L), ("site_id", _L), ("feed", _S), ("page_date", _D), ("url", _S),
+        ("html", _S), ("fetched_at", _TS),
+    ),
     "phrase_translations": _schema(
         ("source_text", _S), ("source_lang", _S), ("english_text", _S),
     ),

@@ -61,8 +61,8 @@ def has_class(node, cls):
     return cls in (node["attrs"].get("class") or "").split()
 
 
-def pages(folder, feed):
-    t = pq.read_table(folder / "feed_pages.parquet").to_pandas()
+def pages(folder, feed, table="feed_pages"):
+    t = pq.read_table(folder / f"{table}.parquet").to_pandas()
     return t[t.feed == feed].to_dict("records")
 
 
@@ -101,6 +101,19 @@ def test_weather_history_pages(spark, odd):
     assert got == want and sum(want.values()) > 0
 
 
+def test_weather_forecast_pages_of_both_tables(spark, odd):
+    want = Counter()
+    for p in pages(odd, "weather_forecast") + pages(odd, "weather_forecast", "portal_pages"):
+        for box in (n for n in walk(parse(p["html"])) if n["tag"] == "lib-city-hourly-forecast"):
+            rows = [n for n in walk(box) if n["tag"] == "tr" and has_class(n, "ng-star-inserted")]
+            for i, r in enumerate(rows, 1):
+                cells = [text(c).strip() for c in walk(r) if c["tag"] == "td"]
+                if len(cells) == 11:
+                    want[(p["page_id"], i, *cells)] += 1
+    got = Counter((r.page_id, r.pos, *r[4:]) for r in Q.extract_weather_forecast_pages(spark, str(odd)).collect())
+    assert got == want and sum(want.values()) > 0
+
+
 def test_event_table(spark, odd):
     want = Counter()
     for p in pages(odd, "event_table"):
