@@ -10,7 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lightplan.llm import byte_pairs, decontaminate, html_text, near_vectors, quality, similar_sets, token_counts, token_files, url_filter, warc
+from lightplan.llm import (
+    byte_pairs, decontaminate, fill_in_middle, filter_audit, html_text, near_vectors, quality, sharding, similar_sets, token_counts,
+    token_files, url_filter, warc,
+)
 from lightplan.llm.cluster import new_folder
 
 # Verdicts on domains and their paths; a rule also holds for subdomains.
@@ -94,3 +97,25 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of the same label with a cosine of at least 0.93."""
     return near_vectors.near_vectors(table(spark, folder, "embeddings"), "vec_id", "embedding", "label", 0.93)
+
+
+def middle_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text restored from it."""
+    tasks = fill_in_middle.fill_in_middle(table(spark, folder, "documents"), "doc_id", "text")
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return tasks.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters do to the documents of each language, in every order of the filters."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), "doc_id", "text", "lang", table(spark, folder, "labels"))
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents in random order to 24 shards of equal length, and list where each one lies."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    written = sharding.write_shards(docs, "doc_id", "text", 24, new_folder(spark, "shards"))
+    return written.select(
+        "doc_id", sharding.record_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
