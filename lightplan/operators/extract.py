@@ -1,8 +1,9 @@
 """Extraction jobs that read stored pages back into raw feed rows.
 
-Every job is a projection over ``feed_pages`` with built-in regular
+Most jobs are a projection over ``feed_pages`` with built-in regular
 expression functions: isolate the container, split it into repeated items
 with ``regexp_extract_all`` and ``posexplode``, then read each item's cells.
+Markup that nests is read from an element tree.
 Pages are independent, so the work spreads over the page table's partitions
 with no shuffle; a very large page costs one task its own length, never a
 group of pages. Items with the wrong shape go to a rejects frame instead of
@@ -18,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lightplan.functions.markup import Element, read_elements
 from lightplan.functions.parsing import trim_space
 
 # Item patterns. (?s) lets '.' cross line breaks; (?i) tolerates upper-case tags.
@@ -65,15 +67,6 @@ def all_inside(markup: str, pattern: str) -> Column:
     return F.array_join(F.regexp_extract_all(markup, F.lit(pattern), 1), "\n")
 
 
-def _nested(tag: str, depth: int = 6) -> str:
-    """Contents of an element up to its own end tag, with elements of the same ``tag`` inside, ``depth`` deep."""
-    plain = rf"[^<]*+(?:<(?!/?{tag}\b)[^<]*+)*+"
-    inside = plain
-    for _ in range(depth):
-        inside = rf"{plain}(?:<{tag}\b[^>]*+>{inside}</{tag}\s*>{plain})*+"
-    return inside
-
-
 def _pages(pages: DataFrame, feed: str) -> DataFrame:
     return pages.filter(F.col("feed") == feed)
 
@@ -187,7 +180,7 @@ def extract_calendar_feed(pages: DataFrame) -> DataFrame:
             F.posexplode(F.coalesce(pieces, F.array())).alias("_s", "piece"),
             F.try_to_date(F.concat(date_text, day), "yyyy-MM-d").alias("event_date"),
         )
-        .withColumn("title", F.trim("piece"))
+        .withColumn("title", trim_space(F.col("piece")))
         .filter(F.col("title") != "")
         .select(
             "page_id", "site_id", "link_pos",
@@ -224,21 +217,14 @@ def extract_event_table(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def extract_agenda_blocks(pages: DataFrame) -> DataFrame:
-    """Every article of the recommended-agenda section: its heading, summary and details markup."""
-    keep = ["page_id", "site_id"]
-    section = all_inside("html", r"(?is)" + _class_re("section", "agenda-recomenada") + r"(.*?)</section>")
-    arts = _items(_pages(pages, "agenda"), section, r"(?is)<article\b[^>]*>(.*?)</article>", keep)
+    """Every article of the recommended-agenda sections: its heading, summary and details markup, as stored."""
 
-    def outer(pattern: str) -> Column:
-        v = F.regexp_extract("item", pattern, 1)
-        return F.when(v != "", v)
+    def read(page: Element, html: str) -> list[list[str | None]]:
+        articles = {a.start: a for section in page.find("section", "agenda-recomenada") for a in section.find("article")}
+        outer = lambda e: html[e.start : e.end] if e else None
+        return [[outer(next(a.find(*kind), None)) for kind in (("h3",), ("p", "resum"), ("div", "dades"))] for a in articles.values()]
 
-    return arts.select(
-        *keep, "pos",
-        outer(r"(?is)(<h3\b[^>]*>.*?</h3>)").alias("properes"),
-        outer(r"(?is)(" + _class_re("p", "resum") + r".*?</p>)").alias("resum"),
-        outer(r"(?is)(" + _class_re("div", "dades") + _nested("div") + r"</div\s*>)").alias("dades"),
-    )
+    return read_elements(_pages(pages, "agenda"), ["page_id", "site_id"], ["properes", "resum", "dades"], read)
 
 
 def extract_dataset_links(pages: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ the feeds it needs and returns the columns documented on it, in that order.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lightplan.config import PlanConfig
-from lightplan.operators import clean, context, events, extract, forecast, geo, quality, scoring
+from lightplan.operators import clean, context, events, extract, forecast, geo, portal, quality, scoring
 from lightplan.plans.daily import DailyPlan
 from lightplan.session import shared_dir
 from lightplan.sources.tables import Feeds
@@ -302,6 +304,19 @@ def extract_weather_forecast_pages(spark: SparkSession, feeds_dir: str) -> DataF
     return extract.extract_weather_forecast(f.feed_pages.unionByName(f.portal_pages))[0]
 
 
+def extract_event_cards(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Title, schedule, location and description of every event card on stored listing pages."""
+    return portal.extract_event_cards(Feeds(spark, feeds_dir).portal_pages)
+
+
+def extract_sky_pages(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rows of stored sunrise, moonrise and moon phase tables, as ``feed`` says; columns of the other feeds are null."""
+    pages = Feeds(spark, feeds_dir).portal_pages
+    sky = {"sun_times": portal.extract_sun_times, "moon_times": portal.extract_moon_times, "moon_phases": portal.extract_moon_phases}
+    parts = [read(pages)[0].withColumn("feed", F.lit(feed)) for feed, read in sky.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def extract_calendar_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Event titles and days from calendar links, glued titles split apart."""
     return extract.extract_calendar_feed(Feeds(spark, feeds_dir).feed_pages)
