@@ -28,6 +28,10 @@ class PlanConfig:
 
     ``factors`` lists the enabled intensity terms; the event term is always
     applied. ``base_intensity`` is the usual full intensity in percent.
+    Snow is looked for in the ``snow_lookback_rows`` weather rows before an hour,
+    or in ``snow_lookback_hours`` if that is set. ``moon_rule`` says which hours
+    count as moonlit: ``down`` are those between moonset and moonrise of a day, as
+    in earlier plans; ``above_horizon`` are those in which the moon is up.
     """
 
     factors: tuple[str, ...] = KNOWN_FACTORS
@@ -36,7 +40,9 @@ class PlanConfig:
     factor_weight: float = 10.0
     moon_weight: float = 0.33
     snow_lookback_rows: int = 72
+    snow_lookback_hours: int | None = None
     snow_max_mean_celsius: float = 10.0
+    moon_rule: str = "down"
     run_time: str = "20:30"
     lamp_kw: float = 0.1
     co2_kg_per_kwh: float = 0.5
@@ -49,6 +55,8 @@ class PlanConfig:
     extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):
+        if self.moon_rule not in ("down", "above_horizon"):
+            raise ValueError(f"unknown moon rule {self.moon_rule!r}")
         normalised = []
         for name in self.factors:
             key = FACTOR_ALIASES.get(name, name)

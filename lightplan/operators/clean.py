@@ -163,13 +163,38 @@ def moon_phase_markers(lunations: DataFrame) -> DataFrame:
 def moon_phase_days(lunations: DataFrame) -> DataFrame:
     """Each day from the first to the last marker gets the latest phase on or before it.
 
+    Of different phases on one day, the one that comes first in a lunar cycle counts.
     The lunation table is global and fixed in size (a few markers per month),
     so the ordering window over all markers is a small single-partition step.
     """
-    per_day = moon_phase_markers(lunations).groupBy("day").agg(F.min("moon_phase").alias("moon_phase"))
+    in_cycle = F.array_position(F.array(*[F.lit(phase) for _, phase in _PHASE_COLUMNS]), F.col("moon_phase"))
+    per_day = moon_phase_markers(lunations).groupBy("day").agg(F.min_by("moon_phase", in_cycle).alias("moon_phase"))
     w = Window.orderBy("day")
     spans = per_day.withColumn("next_day", F.lead("day").over(w))
     days = F.when(
         F.col("next_day").isNull(), F.array(F.col("day"))
     ).otherwise(F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1)))
     return spans.select(F.explode(days).alias("day"), "moon_phase")
+
+
+def moon_up_spans(moon: DataFrame) -> DataFrame:
+    """Per site and day, the ``spans`` (``start``, ``end``) in which the moon is above the horizon, some from or into the days beside it.
+
+    A rise lasts until the next set. Where the days beside it are unknown, a set
+    counts from its midnight on and a rise until the end of its day, so a day
+    without a rise or without a set is still right. Days with neither have no row.
+    """
+    cells = F.array(*[F.struct(P.clock24_minutes(c).alias("minute"), F.lit(up).alias("up")) for c, up in (("moonrise_left", True), ("moonset", False), ("moonrise_right", True))])
+    turns = moon.select("site_id", "day", F.explode(cells).alias("t")).where("t.minute IS NOT NULL")
+    turns = turns.select("site_id", "day", P.at_minutes(F.col("day"), F.col("t.minute")).alias("at"), "t.up").distinct()
+    w = Window.partitionBy("site_id").orderBy("at", "up")
+    turns = turns.withColumns({f"{side}_{c}": move(c).over(w) for side, move in (("last", F.lag), ("next", F.lead)) for c in ("day", "at", "up")})
+    set_follows = ~F.col("next_up") & (F.datediff("next_day", "day") <= 1)
+    rise_known = F.col("last_up") & (F.datediff("day", "last_day") <= 1)
+    midnight = lambda days: F.date_add("day", days).cast("timestamp_ntz")
+    span = F.when(F.col("up"), F.struct(F.col("at").alias("start"), F.when(set_follows, F.col("next_at")).otherwise(midnight(1)).alias("end"))).when(
+        ~F.coalesce(rise_known, F.lit(False)), F.struct(midnight(0).alias("start"), F.col("at").alias("end"))
+    )
+    spans = turns.select("site_id", span.alias("span")).where("span IS NOT NULL")
+    days = F.sequence(F.to_date("span.start"), F.to_date("span.end"))
+    return spans.select("site_id", F.explode(days).alias("day"), "span").groupBy("site_id", "day").agg(F.collect_list("span").alias("spans"))

@@ -87,19 +87,26 @@ def daily_sky(runs: DataFrame, sun: DataFrame, moon: DataFrame, lunations: DataF
     )
 
 
-def with_sky_flags(ctx: DataFrame, sky: DataFrame) -> DataFrame:
-    """Joins each hour to its day's sky facts and adds the light, night, day and phase flags."""
+def with_sky_flags(ctx: DataFrame, sky: DataFrame, moon_up: DataFrame | None = None) -> DataFrame:
+    """Joins each hour to its day's sky facts and adds the light, night, day and phase flags.
+
+    With ``moon_up`` (from ``clean.moon_up_spans``), ``is_night`` holds while the moon is
+    above the horizon instead of between the day's moonset and moonrise.
+    """
     j = ctx.withColumn("day", F.to_date("ts")).join(sky, [*RUN, "day"], "left")
     t = P.minute_of_day("ts")
     needs = F.coalesce(~((F.col("civil_start_min") <= t) & (t < F.col("civil_end_min"))), F.lit(True))
     night = F.coalesce((F.col("moonset_min") < t) & (t < F.col("moonrise_min")), F.lit(False))
+    if moon_up is not None:
+        j = j.join(moon_up, ["site_id", "day"], "left")
+        night = F.coalesce(F.exists("spans", lambda s: (s["start"] <= F.col("ts")) & (F.col("ts") < s["end"])), F.lit(False))
     day = F.coalesce((F.col("sunset_min") < t) & (t < F.col("sunrise_min")), F.lit(False))
     mult = F.lit(None).cast("int")
     for name, k in PHASE_MULTIPLIER.items():
         mult = F.when(F.col("moon_phase") == name, F.lit(k)).otherwise(mult)
     return j.withColumns(
         {"needs_artif_light": needs, "is_night": night, "is_day": day, "moon_phase_mult": mult}
-    )
+    ).drop("spans")
 
 
 def rain_score(precip_mm) -> F.Column:
@@ -171,25 +178,34 @@ def weather_timeline(hist: DataFrame, ctx_pos: DataFrame) -> DataFrame:
 
 
 def snow_cover(timeline: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
-    """Snow score of each forecast row from the ``snow_lookback_rows`` timeline rows before it.
+    """Snow score of each forecast row from the timeline rows before it: ``snow_lookback_rows``, or those of ``snow_lookback_hours``.
 
     Each row carries the sum and count of the non-null temperatures of all
     earlier rows of its run; the frame fetches that pair at the earliest snow
     row in the look-back, and the difference is the sum and count from there
     to the previous row. The mean test is ``sum < 10 * count`` in decimals.
+
+    A look-back in hours covers the rows of earlier times, however dense they are.
+    There, forecast rows of hours that were observed as well don't count.
     """
-    w_run = Window.partitionBy(*RUN).orderBy("pos")
-    prior = w_run.rowsBetween(Window.unboundedPreceding, -1)
-    look = w_run.rowsBetween(-cfg.snow_lookback_rows, -1)
-    t = F.col("temp_celsius").cast(EXACT)
+    t, snow = F.col("temp_celsius").cast(EXACT), F.lower(F.col("condition")).contains("snow")
+    if cfg.snow_lookback_hours is None:
+        at = "pos"
+        w_run = Window.partitionBy(*RUN).orderBy(at)
+        prior = w_run.rowsBetween(Window.unboundedPreceding, -1)
+        look = w_run.rowsBetween(-cfg.snow_lookback_rows, -1)
+    else:
+        observed = F.max((F.col("source") == "history").cast("int")).over(Window.partitionBy(*RUN, F.date_trunc("hour", "ts")))
+        timeline = timeline.withColumn("_counts", (F.col("source") == "history") | (observed == 0))
+        t, snow = F.when(F.col("_counts"), t), snow & F.col("_counts")
+        at, second = "ts", F.timestamp_diff("SECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("ts"))
+        w_run = Window.partitionBy(*RUN).orderBy(second)
+        prior = w_run.rangeBetween(Window.unboundedPreceding, -1)
+        look = w_run.rangeBetween(-3600 * cfg.snow_lookback_hours, -1)
     base = timeline.withColumns(
-        {
-            "_s": F.coalesce(F.sum(t).over(prior), F.lit(0).cast(EXACT)),
-            "_c": F.count(t).over(prior),
-            "_snow": F.lower(F.col("condition")).contains("snow"),
-        }
+        {"_s": F.coalesce(F.sum(t).over(prior), F.lit(0).cast(EXACT)), "_c": F.count(t).over(prior), "_snow": snow}
     )
-    first = F.min(F.when(F.col("_snow"), F.struct(F.col("pos"), F.col("_s"), F.col("_c")))).over(look)
+    first = F.min(F.when(F.col("_snow"), F.struct(F.col(at), F.col("_s"), F.col("_c")))).over(look)
     scored = base.withColumn("_first", first)
     s = F.col("_s") - F.col("_first._s")
     c = F.col("_c") - F.col("_first._c")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lightplan.functions.joins import lookup_join
 from lightplan.functions.parsing import trim_space
+from lightplan.functions.places import with_first_place
 from lightplan.operators.geo import nearest_lamp
 
 EVENT_SOURCES = ("listing", "generated")
@@ -66,26 +67,9 @@ def normalize_event_schedules(cards: DataFrame) -> DataFrame:
 
 
 def geocode_events(cards: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """The lowest-priority gazetteer place of the card's site named anywhere in its text.
-
-    The site's places travel as one array per site (a small per-site lookup),
-    so every card is matched in one projection without grouping cards.
-    """
-    places = gazetteer.groupBy("site_id").agg(
-        F.collect_list(F.struct("priority", F.lower("place").alias("place"), "lat", "lon")).alias("_places")
-    )
+    """The lowest-priority gazetteer place of the card's site named anywhere in its text."""
     record = F.lower(F.concat_ws(" ", "title", "schedule", "location", "description"))
-    # The joined text is built after the join, so long descriptions travel once.
-    j = lookup_join(cards, places, on=["site_id"], how="left").withColumn("_record", record)
-    hits = F.filter(F.coalesce(F.col("_places"), F.array()), lambda p: F.col("_record").contains(p["place"]))
-    best = F.array_min(hits)
-    return j.withColumn("_geo", best).drop("_places", "_record").withColumns(
-        {
-            "geo_place": F.col("_geo.place"),
-            "geo_lat": F.col("_geo.lat"),
-            "geo_lon": F.col("_geo.lon"),
-        }
-    ).drop("_geo")
+    return with_first_place(cards, record, gazetteer, "card_id")
 
 
 def locate_events(scheduled: DataFrame, gazetteer: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -207,49 +191,54 @@ def missing_translations(cards: DataFrame, phrases: DataFrame) -> DataFrame:
 # Language of event texts
 # ---------------------------------------------------------------------------
 
-_WORD_SPLIT = r"[^\p{L}]+"
+LANGUAGES = ("ca", "es", "en")
+# Added to the count of every letter group, so that one unseen group doesn't rule out a language.
+SMOOTHING = 0.5
+
+
+def letter_groups(text: Column) -> Column:
+    """Every three letters in a row of the lower-case text, with a blank at the ends of each word."""
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "), F.lit(" "))
+    return F.filter(F.regexp_extract_all(words, F.lit(r"(?=(.{3}))"), 1), lambda g: F.length(F.trim(g)) > 0)
 
 
 def language_profiles(phrases: DataFrame) -> DataFrame:
-    """Word weights per language from the phrase table: source phrases give ca/es, their translations en.
+    """Per letter group its smoothed log-probability in each language; the group null stands for all others.
 
-    A word's weight for a language is the share of its occurrences that fall
-    in that language, so words shared by all languages carry little weight.
+    Source phrases are Catalan and Spanish, their translations English. What a
+    translation leaves in brackets is untranslated and not counted.
     """
-    texts = phrases.select(F.col("source_lang").alias("lang"), F.col("source_text").alias("text")).unionByName(
-        phrases.select(F.lit("en").alias("lang"), F.col("english_text").alias("text"))
-    )
-    words = texts.select("lang", F.explode(F.split(F.lower("text"), _WORD_SPLIT)).alias("word")).filter(
-        F.length("word") > 1
-    )
-    counts = words.groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.groupBy("word").agg(F.sum("n").alias("total"))
-    return counts.join(total, "word").select("word", "lang", (F.col("n") / F.col("total")).alias("weight"))
+    english = F.regexp_replace("english_text", r"\([^)]*\)", " ")
+    texts = phrases.select(F.col("source_lang").alias("lang"), F.col("source_text").alias("text")).unionByName(phrases.select(F.lit("en").alias("lang"), english.alias("text")))
+    groups = texts.select("lang", F.explode(letter_groups(F.col("text"))).alias("letters"))
+    counts = groups.groupBy("letters").agg(*[F.count(F.when(F.col("lang") == lang, 1)).alias(lang) for lang in LANGUAGES])
+    total = counts.agg(F.count("*").alias("kinds"), *[F.sum(lang).alias(f"all_{lang}") for lang in LANGUAGES])
+    others = total.select(F.lit(None).cast("string").alias("letters"), *[F.lit(0).cast("bigint").alias(lang) for lang in LANGUAGES])
+    share = lambda lang: (F.col(lang) + SMOOTHING) / (F.coalesce(f"all_{lang}", F.lit(0)) + SMOOTHING * (F.col("kinds") + 1))
+    # The totals are one row.
+    return counts.unionByName(others).join(F.broadcast(total)).select("letters", *[F.log(share(lang)).alias(lang) for lang in LANGUAGES])
+
+
+def text_languages(rows: DataFrame, key: str, text: Column, profiles: DataFrame) -> DataFrame:
+    """``key``, ``language`` and its ``probability`` for each text that holds letters; ``profiles`` come from ``language_profiles``.
+
+    Letter groups are counted per text before they meet the profiles, whose size
+    is bounded by the alphabet.
+    """
+    groups = rows.select(key, F.explode(letter_groups(text)).alias("letters")).groupBy(key, "letters").agg(F.count("*").alias("n"))
+    known = profiles.where("letters IS NOT NULL")
+    rest = profiles.where("letters IS NULL").select(*[F.col(lang).alias(f"rest_{lang}") for lang in LANGUAGES])
+    scored = groups.join(known, "letters", "left").join(F.broadcast(rest))
+    sums = scored.groupBy(key).agg(*[F.sum(F.col("n") * F.coalesce(lang, f"rest_{lang}")).alias(lang) for lang in LANGUAGES])
+    best = F.array_max(F.array(*[F.struct(F.col(lang).alias("log"), F.lit(lang).alias("lang")) for lang in LANGUAGES]))
+    odds = sum((F.exp(F.col(lang) - F.col("best.log")) for lang in LANGUAGES), F.lit(0.0))
+    return sums.withColumn("best", best).select(key, F.col("best.lang").alias("language"), (1 / odds).alias("probability"))
 
 
 def detect_event_language(cards: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Language of each card's title and description, by summed word weights; ``unknown`` when no word is known.
-
-    Words are exploded per card and joined to the word profiles, a table
-    whose size is bounded by the phrase table rather than by the cards, then
-    summed per card and language with map-side partial aggregation.
-    """
-    words = cards.select(
-        "card_id", "site_id",
-        F.explode(F.split(F.lower(F.concat_ws(" ", "title", "description")), _WORD_SPLIT)).alias("word"),
-    ).filter(F.length("word") > 1)
-    scored = words.join(language_profiles(phrases), "word").groupBy("card_id", "lang").agg(
-        F.sum("weight").alias("score"), F.count(F.lit(1)).alias("words")
-    )
-    best = scored.groupBy("card_id").agg(
-        F.max_by(F.struct("lang", "score"), F.struct("score", "lang")).alias("b"),
-        F.sum("words").alias("matched_words"),
-    )
-    out = cards.select("card_id", "site_id").join(best, "card_id", "left")
-    lang = F.coalesce(F.col("b.lang"), F.lit("unknown"))
-    return out.select(
-        "card_id", "site_id", lang.alias("language"),
-        F.coalesce(F.col("b.score"), F.lit(0.0)).alias("score"),
-        F.coalesce(F.col("matched_words"), F.lit(0)).cast("bigint").alias("matched_words"),
-        (lang != "en").alias("needs_translation"),
+    """Language of each card's title and description, ``unknown`` for cards without letters, to decide what needs translating."""
+    found = text_languages(cards, "card_id", F.concat_ws(" ", "title", "description"), language_profiles(phrases))
+    language = F.coalesce("language", F.lit("unknown"))
+    return cards.select("card_id", "site_id").join(found, "card_id", "left").select(
+        "card_id", "site_id", language.alias("language"), "probability", (language != "en").alias("needs_translation")
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lightplan.functions.markup import Element, read_elements
 from lightplan.functions.parsing import trim_space
+from lightplan.functions.places import with_first_place
 
 # Item patterns. (?s) lets '.' cross line breaks; (?i) tolerates upper-case tags.
 _ATTR_Q = r"""(?:"[^"]*"|'[^']*')"""
@@ -295,11 +296,7 @@ def extract_event_fields(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     free = _pages(pages, "event_text").filter(~trim_space(F.col("html")).startswith("{"))
     text = F.regexp_replace(F.col("html"), r"(?U)\s+", " ")
     base = free.select("page_id", "site_id", F.trim(text).alias("text"))
-    places = gazetteer.groupBy("site_id").agg(
-        F.collect_list(F.struct("priority", F.lower("place").alias("place"))).alias("_places")
-    )
-    j = base.join(places, "site_id", "left")
-    hits = F.filter(F.coalesce(F.col("_places"), F.array()), lambda p: F.lower(F.col("text")).contains(p["place"]))
+    j = with_first_place(base, F.lower("text"), gazetteer, "page_id")
     said = F.regexp_extract("text", r"(?:^|[.!?]\s+)(?:A|En|At|a|en|at)\s+([^,.]+),", 1)
     times = F.regexp_extract_all("text", F.lit(r"\b(\d{1,2}):(\d{2})\b"), 0)
 
@@ -313,7 +310,7 @@ def extract_event_fields(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return j.select(
         "page_id", "site_id",
         title.alias("title"),
-        F.coalesce(F.array_min(hits)["place"], F.when(said != "", F.trim(said))).alias("location"),
+        F.coalesce("geo_place", F.when(said != "", F.trim(said))).alias("location"),
         schedule.alias("schedule"),
         F.when(F.size(times) >= 2, after_times).otherwise(rest).alias("description"),
     )

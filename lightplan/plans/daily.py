@@ -84,7 +84,8 @@ class DailyPlan:
 
     @cached_property
     def sky_flags(self) -> DataFrame:
-        return context.with_sky_flags(self.priced_context, self.daily_sky)
+        moon_up = clean.moon_up_spans(self.feeds.moon_days) if self.cfg.moon_rule == "above_horizon" else None
+        return context.with_sky_flags(self.priced_context, self.daily_sky, moon_up)
 
     @cached_property
     def weather_timeline(self) -> DataFrame:

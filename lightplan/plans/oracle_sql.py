@@ -92,7 +92,9 @@ PHASES = """markers AS (
     CASE col WHEN 'new_moon' THEN 'New Moon' WHEN 'first_quarter' THEN 'First Quarter'
              WHEN 'full_moon' THEN 'Full Moon' ELSE 'Third Quarter' END AS moon_phase
   FROM (UNPIVOT lunations ON new_moon, first_quarter, full_moon, third_quarter INTO NAME col VALUE txt)),
-marker_days AS (SELECT day, min(moon_phase) AS moon_phase FROM markers WHERE day IS NOT NULL GROUP BY day),
+marker_days AS (
+  SELECT day, arg_min(moon_phase, list_position(['New Moon', 'First Quarter', 'Full Moon', 'Third Quarter'], moon_phase)) AS moon_phase
+  FROM markers WHERE day IS NOT NULL GROUP BY day),
 all_days AS (
   SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM marker_days),
 phase_days AS (

@@ -403,6 +403,6 @@ def refresh_plans(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def detect_event_language(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Language of every event card, from word profiles built out of the phrase table."""
+    """Language of every event card, from letter profiles built out of the phrase table."""
     f = Feeds(spark, feeds_dir)
     return events.detect_event_language(f.city_events, f.phrase_translations)
