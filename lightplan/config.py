@@ -32,6 +32,8 @@ class PlanConfig:
     or in ``snow_lookback_hours`` if that is set. ``moon_rule`` says which hours
     count as moonlit: ``down`` are those between moonset and moonrise of a day, as
     in earlier plans; ``above_horizon`` are those in which the moon is up.
+    ``sample_k`` plans with at most so many events per zone and day, chosen by
+    ``sample_seed``; by default with all.
     """
 
     factors: tuple[str, ...] = KNOWN_FACTORS

@@ -7,6 +7,9 @@ partitions (sites, dates, runs) it writes, so rerunning a day is safe. The
 plan is written once and the summaries are computed from the written table,
 which also cuts the lineage: a lost executor never forces the whole plan to
 be recomputed.
+
+``read_pages`` reads the stored pages back into feed rows and keeps what it
+could not read beside them.
 """
 
 from __future__ import annotations
@@ -14,10 +17,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lightplan.config import PlanConfig
-from lightplan.operators import clean, scoring
+from lightplan.operators import clean, extract, portal, scoring
 from lightplan.plans.daily import DailyPlan
 from lightplan.plans.scope import RUN
 from lightplan.sources import sinks
+from lightplan.sources.tables import Feeds
+
+# Readers of stored pages that give (rows, rejects), by the name of their output.
+PAGE_READERS = {
+    "price_rows": extract.extract_prices,
+    "weather_history_rows": extract.extract_weather_history,
+    "weather_forecast_rows": extract.extract_weather_forecast,
+    "event_table_rows": extract.extract_event_table,
+    "event_records": extract.parse_event_records,
+    "sun_rows": portal.extract_sun_times,
+    "moon_rows": portal.extract_moon_times,
+    "moon_phase_rows": portal.extract_moon_phases,
+}
 
 
 def run_daily(
@@ -49,10 +65,22 @@ def run_daily(
     sinks.write_partitions(pr_bad, out["prices_rejects"], ["site_id", "price_date"])
 
     sinks.write_partitions(plan.unlocated_events, out["unlocated_events"], ["listing_date", "site_id"])
-    sinks.write_by_run(plan.lighting_plan, out["lighting_plan"], ["zone", "ts"])
+    sinks.write_by_zone(plan.lighting_plan, out["lighting_plan"], ["ts"])
     written = spark.read.parquet(out["lighting_plan"])
     if runs is not None:
         written = written.join(runs.select(*RUN).distinct(), RUN, "left_semi")
     sinks.write_by_run(scoring.savings_summary(written), out["savings_summary"], ["level", "zone"])
     sinks.write_by_run(scoring.co2_savings_summary(written), out["co2_savings_summary"], ["level", "zone"])
     return out
+
+
+def read_pages(spark: SparkSession, feeds_dir: str, out_dir: str) -> dict[str, str]:
+    """Read every stored page and write its rows and, as ``<name>_rejects``, its misfits by site; returns the paths."""
+    f = Feeds(spark, feeds_dir)
+    pages = f.feed_pages.unionByName(f.portal_pages)
+    out = {}
+    for name, read in PAGE_READERS.items():
+        for part, rows in zip((name, f"{name}_rejects"), read(pages)):
+            out[part] = f"{out_dir.rstrip('/')}/{part}"
+            sinks.write_partitions(rows, out[part], ["site_id"], ["page_id"])
+    return out

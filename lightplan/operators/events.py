@@ -27,6 +27,17 @@ def combine_event_sources(cards: DataFrame, sources=EVENT_SOURCES) -> DataFrame:
     return cards.filter(F.col("source").isin(chosen)).select(*cols)
 
 
+def clean_calendar_events(calendar: DataFrame, runs: DataFrame) -> DataFrame:
+    """Calendar entries (from ``extract_calendar_feed``) of each run: those dated on its run date or the next day.
+
+    An entry can belong to two runs or to none; repeated entries stay.
+    """
+    fan = calendar.withColumn("run_date", F.explode(F.array("event_date", F.date_sub("event_date", 1))))
+    return fan.join(runs.select("site_id", "run_date").distinct(), ["site_id", "run_date"]).select(
+        "site_id", "run_date", "page_id", "link_pos", "sub", "event_date", F.col("title").alias("event_title")
+    )
+
+
 def schedule_tokens(schedule) -> F.Column:
     s = F.translate(schedule, _THIN_SPACES, "")
     return F.filter(F.split(s, r"(?U)\s+"), lambda t: t != "")

@@ -120,7 +120,8 @@ class DailyPlan:
 
     @cached_property
     def event_hours(self) -> DataFrame:
-        return events.event_hours(self.zoned_events)
+        chosen = events.sample_events_per_zone(self.zoned_events, self.cfg.sample_k, self.cfg.sample_seed)
+        return events.event_hours(chosen)
 
     @cached_property
     def events_per_zone_hour(self) -> DataFrame:

@@ -17,6 +17,7 @@ from lightplan.config import PlanConfig
 from lightplan.operators import clean, context, events, extract, forecast, geo, portal, quality, scoring
 from lightplan.plans.daily import DailyPlan
 from lightplan.session import shared_dir
+from lightplan.sources import sinks
 from lightplan.sources.tables import Feeds
 from lightplan.streaming import refresh
 
@@ -322,6 +323,12 @@ def extract_calendar_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return extract.extract_calendar_feed(Feeds(spark, feeds_dir).feed_pages)
 
 
+def clean_calendar_events(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Calendar entries of every run: those dated on its run date or the next day."""
+    p = _plan(spark, feeds_dir)
+    return events.clean_calendar_events(extract.extract_calendar_feed(p.feeds.feed_pages), p.runs)
+
+
 def extract_event_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Date, event, place and category of every event-table row."""
     return extract.extract_event_table(Feeds(spark, feeds_dir).feed_pages)[0]
@@ -388,7 +395,24 @@ def fill_missing_prices(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return forecast.fill_missing_prices(p.runs, p.clean_prices, p.price_forecast)
 
 
-# -- incremental refresh ----------------------------------------------------------------
+# -- nightly plan and incremental refresh ----------------------------------------------------------------
+
+def latest_runs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The last run of each site."""
+    return _plan(spark, feeds_dir).runs.groupBy("site_id").agg(F.max("run_date").alias("run_date"))
+
+
+def plan_latest_run(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Plans each site's latest run only, stores it by run and zone, and returns what was stored.
+
+    The output goes to a fresh folder under the session's shared folder.
+    """
+    folder = f"{shared_dir(spark).rstrip('/')}/lightplan-latest-{uuid.uuid4().hex}"
+    plan = DailyPlan(spark, feeds_dir, PlanConfig(), runs=latest_runs(spark, feeds_dir)).lighting_plan
+    sinks.write_by_zone(plan, folder, ["ts"])
+    stored = spark.read.schema(plan.schema).parquet(folder)
+    return stored.select(*ZONE_HOUR, "real_intensity", "recommended_intensity", "savings", "co2_saved")
+
 
 def refresh_plans(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Runs the streaming refresh over every landed feed row and returns the refreshed plan.

@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from compare import same_rows, spark_rows
-from lightplan.jobs import run_daily
-from lightplan.operators import geo
+from lightplan.jobs import PAGE_READERS, read_pages, run_daily
+from lightplan.operators import events, geo
 from lightplan.plans import queries as Q
 from lightplan.plans.daily import DailyPlan
 from lightplan.sources import sinks
@@ -162,3 +162,47 @@ def test_a_hot_site_is_written_and_classified_by_several_tasks(spark, tmp_out):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_replanned_run_replaces_its_zones_only(spark, tmp_out):
+    rows = [(site, f"2024-02-{day}", zone, hour) for site in (1, 2) for day in (10, 11) for zone in ("a", "b", "c") for hour in (2, 1)]
+    plan = spark.createDataFrame(rows, "site_id long, run_date string, zone string, ts int")
+    sinks.write_by_zone(plan, f"{tmp_out}/plan", ["ts"])
+    files = {f: [r.as_py() for r in pq.read_table(f, partitioning=None).column("zone")] for f in Path(tmp_out).rglob("*.parquet")}
+    assert len(files) == 12 and all(len(set(zones)) == 1 for zones in files.values())
+    # Zone c of one run is gone, and zone a has another hour.
+    sinks.write_by_zone(plan.where("site_id = 1 AND run_date = '2024-02-10' AND zone != 'c' AND ts = 1"), f"{tmp_out}/plan", ["ts"])
+    left = [(r.site_id, str(r.run_date), r.zone, r.ts) for r in spark.read.parquet(f"{tmp_out}/plan").collect()]
+    assert sorted(left) == sorted([r for r in rows if r[:2] != (1, "2024-02-10")] + [(1, "2024-02-10", z, 1) for z in "ab"])
+
+
+def test_page_rows_and_rejects_are_written(spark, data_root, tmp_out):
+    out = read_pages(spark, str(data_root / "odd"), tmp_out)
+    assert set(out) == {n + end for n in PAGE_READERS for end in ("", "_rejects")}
+    sizes = {name: spark.read.parquet(out[name]).count() for name in ("weather_history_rows", "weather_history_rows_rejects", "event_records", "event_records_rejects", "moon_rows_rejects")}
+    assert all(sizes.values()), sizes
+    read_pages(spark, str(data_root / "odd"), tmp_out)
+    assert sizes == {name: spark.read.parquet(out[name]).count() for name in sizes}
+
+
+def test_calendar_events_belong_to_up_to_two_runs(spark):
+    entries = [(7, 1, 1, 1, "2024-02-11", "two runs"), (7, 1, 2, 1, "2024-02-13", "none"), (7, 1, 3, 1, None, "no date"), (7, 2, 1, 1, "2024-02-10", "one"), (7, 2, 1, 1, "2024-02-10", "one")]
+    calendar = spark.createDataFrame(entries, "page_id long, site_id long, link_pos int, sub int, day string, title string").selectExpr("*", "date(day) AS event_date")
+    runs = spark.createDataFrame([(1, "2024-02-10"), (1, "2024-02-11"), (2, "2024-02-10"), (2, "2024-02-10")], "site_id long, day string").selectExpr("site_id", "date(day) AS run_date")
+    got = sorted((r.site_id, r.run_date.day, r.event_title) for r in events.clean_calendar_events(calendar, runs).collect())
+    assert got == [(1, 10, "two runs"), (1, 11, "two runs"), (2, 10, "one"), (2, 10, "one")]
+
+
+def test_latest_run_equals_its_rows_of_the_full_plan(spark, data_root):
+    d = str(data_root / "odd")
+    latest = Q.plan_latest_run(spark, d)
+    full = Q.lighting_plan(spark, d).join(Q.latest_runs(spark, d), ["site_id", "run_date"], "left_semi").select(latest.columns)
+    assert same_rows(spark_rows(latest), spark_rows(full)) and latest.count() > 0
+
+
+def test_sampled_events_reach_the_plan(spark, data_root):
+    from lightplan.config import PlanConfig
+
+    d = str(data_root / "sf0.001")
+    most = lambda k: DailyPlan(spark, d, PlanConfig(sample_k=k)).event_hours.groupBy("site_id", "run_date", "zone").agg(F.countDistinct("card_id").alias("n")).agg(F.max("n")).first()[0]
+    assert most(1) == 1 < most(None)
