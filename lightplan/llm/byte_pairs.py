@@ -15,6 +15,7 @@ strings find the matches.
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -27,12 +28,8 @@ from pyspark.sql import functions as F
 from lightplan.llm.cluster import open_file, ship_code, slices, tidy
 from lightplan.llm.pieces import TextCodes, many_objects
 
-# Pairs of tokens remembered per worker, about 20 MB.
-KEPT_PAIRS = 100_000
-# Pieces remembered in a generation; with the pairs at hand, a forgotten piece costs little.
-KEPT_PIECES = 40_000
-# No vocabulary entry has more bytes.
-LONGEST = 256
+# Pairs of tokens remembered at a time, about 80 MB.
+KEPT_PAIRS = 400_000
 # Above every rank.
 NEVER = 1 << 60
 
@@ -43,6 +40,20 @@ def read_ranks(path: str) -> list[tuple[bytes, int]]:
     return [(base64.b64decode(a), int(b)) for a, b in rows]
 
 
+class Remembered(dict):
+    """What ``work_out`` returns for a key, remembered until there are more than ``kept``."""
+
+    def __init__(self, work_out: Callable[..., object], kept: int):
+        super().__init__()
+        self.work_out, self.kept = work_out, kept
+
+    def __missing__(self, key):
+        if len(self) >= self.kept:
+            self.clear()
+        value = self[key] = self.work_out(key)
+        return value
+
+
 class BytePairs:
     """A vocabulary of byte strings with ranks, read from a file of base64 entries and ranks."""
 
@@ -52,12 +63,14 @@ class BytePairs:
         self.trie = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for entry, rank in self.ranks.items():
             self.trie.add_word(entry, rank)
-        self.fits: dict[tuple[str, str], bool] = {}
-        self.split: dict[str, list[str]] = {}
-        self.starts: dict[str, list[tuple[str, int]]] = {}
-        self.ends: dict[str, list[tuple[str, int]]] = {}
-        self.prefix: dict[str, str] = {}
-        self.text_codes = TextCodes(self.encode_piece, KEPT_PIECES)
+        self.longest = max(map(len, self.ranks))
+        self.fits = Remembered(self.side_by_side, KEPT_PAIRS)
+        # These have at most a key for every string that an entry starts with.
+        self.halves = Remembered(lambda token: self.merge(token, 2), NEVER)
+        self.starts = Remembered(lambda token: self.edge(token, 0), NEVER)
+        self.ends = Remembered(lambda token: self.edge(token, -1), NEVER)
+        self.shorter = Remembered(self.longest_entry, NEVER)
+        self.text_codes = TextCodes(self.encode_piece)
 
     def merge(self, s: str, until: int = 1) -> list[str]:
         """Merge by rank, lowest first, until so many parts are left or nothing merges; for short strings."""
@@ -73,46 +86,28 @@ class BytePairs:
         """The parts that stand at one end of a token while it is merged, each with the rank that ends it."""
         out, until = [(token, NEVER)], NEVER
         while len(token) > 1:
-            until, token = self.ranks[token], self.halves(token)[side]
+            until, token = self.ranks[token], self.halves[token][side]
             out.append((token, until))
         return out
 
-    def halves(self, token: str) -> list[str]:
-        if token not in self.split:
-            self.split[token] = self.merge(token, 2)
-        return self.split[token]
-
-    def side_by_side(self, a: str, b: str) -> bool:
+    def side_by_side(self, pair: tuple[str, str]) -> bool:
         """Whether no merge crosses the border of two tokens: one would need a lower rank than those that end its parts.
 
         Of equal merges the left one comes first.
         """
-        fits = self.fits.get((a, b))
-        if fits is None:
-            if len(self.fits) >= KEPT_PAIRS:
-                self.fits.clear()
-            for token, edges, side in ((a, self.ends, -1), (b, self.starts, 0)):
-                if token not in edges:
-                    edges[token] = self.edge(token, side)
-            rank = self.ranks.get
-            fits = self.fits[a, b] = not any(
-                (r := rank(x + y, NEVER)) < x_until and r <= y_until and r != NEVER for x, x_until in self.ends[a] for y, y_until in self.starts[b]
-            )
-        return fits
-
-    def shorter(self, s: str) -> str:
+        rank, ends, starts = self.ranks.get, self.ends[pair[0]], self.starts[pair[1]]
+        return not any((r := rank(x + y, NEVER)) < x_until and r <= y_until and r != NEVER for x, x_until in ends for y, y_until in starts)
+
+    def longest_entry(self, s: str) -> str:
         """The longest entry that ``s`` starts with, apart from ``s``; empty when there is none."""
-        found = self.prefix.get(s)
-        if found is None:
-            found = s[:-1]
-            while found and found not in self.ranks:
-                found = found[:-1]
-            self.prefix[s] = found
-        return found
+        s = s[:-1]
+        while s and s not in self.ranks:
+            s = s[:-1]
+        return s
 
     def tokens(self, s: str) -> list[str]:
         """The tokens of one piece of Latin-1 text."""
-        ranks, prefix, fits = self.ranks, self.trie.longest_prefix, self.fits
+        ranks, prefix, longest, shorter, fits = self.ranks, self.trie.longest_prefix, self.longest, self.shorter, self.fits
         if s in ranks:
             return [s]
         end, at, path, last = len(s), 0, [], ""
@@ -120,11 +115,11 @@ class BytePairs:
         token = None
         while at < end:
             if token is None:
-                token = s[at : at + prefix(s[at : at + LONGEST])]
+                token = s[at : at + prefix(s[at : at + longest])]
                 if token not in ranks:
-                    token = self.shorter(token)
-            while token and (at + len(token) in dead or last and not (fits[last, token] if (last, token) in fits else self.side_by_side(last, token))):
-                token = self.shorter(token)
+                    token = shorter[token]
+            while token and (last and not fits[last, token] or dead and at + len(token) in dead):
+                token = shorter[token]
             if token:
                 path.append(token)
                 at += len(token)
@@ -134,7 +129,7 @@ class BytePairs:
                 token = path.pop()
                 at -= len(token)
                 last = path[-1] if path else ""
-                token = self.shorter(token)
+                token = shorter[token]
         return path
 
     def encode_piece(self, piece: str) -> bytes:
@@ -151,26 +146,43 @@ def vocabulary(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def encode_texts(docs: DataFrame, key: str, text: str, vocab_path: str) -> DataFrame:
+def id_bytes(lists: pa.ListArray, entries: pa.LargeBinaryArray) -> pa.Array:
+    """The bytes that each list of ids stands for; ``entries`` holds those of every id."""
+    ends = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_pylist()])
+    tokens = entries.take(lists.flatten())
+    starts = np.frombuffer(tokens.buffers()[1], np.int64)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int64)
+    data = [None, pa.py_buffer(starts[ends].tobytes()), tokens.buffers()[2] or pa.py_buffer(b"")]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), data).cast(pa.binary())
+
+
+def entries_by_id(vocab_path: str) -> pa.Array:
+    ranks = {rank: entry for entry, rank in read_ranks(vocab_path)}
+    return pa.array([ranks.get(i, b"") for i in range(max(ranks) + 1)], pa.large_binary())
+
+
+def encode_texts(docs: DataFrame, key: str, text: str, vocab_path: str, decoded: bool = False) -> DataFrame:
     """Token ids of whole texts: ``key`` and ``token_ids``, one row per input row.
 
-    A null or empty text has an empty list. Repeated rows stay repeated. Other
-    columns, whatever their names, are not carried.
+    With ``decoded`` also the bytes that the ids stand for, worked out in the same
+    pass. A null or empty text has an empty list. Repeated rows stay repeated.
+    Other columns, whatever their names, are not carried.
     """
     ship_code(docs.sparkSession)
 
     def run(batches):
         vocab = vocabulary(vocab_path)
-        for batch in batches:
-            for part in slices(batch, 1):
-                with many_objects():
-                    codes = [vocab.encode(t or "") for t in part.column(1).to_pylist()]
-                ends = np.cumsum([0, *map(len, codes)]) // 4
-                ids = pa.array(np.frombuffer(b"".join(codes), "<i4"))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["key", "token_ids"])
+        entries = entries_by_id(vocab_path) if decoded else None
+        for part in (part for batch in batches for part in slices(batch, 1)):
+            with many_objects():
+                codes = [vocab.encode(t or "") for t in part.column(1).to_pylist()]
+            ends = np.cumsum([0, *map(len, codes)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(codes), "<i4")))
+            columns = [part.column(0), ids] + ([id_bytes(ids, entries)] if decoded else [])
+            yield pa.RecordBatch.from_arrays(columns, ["key", "token_ids", "decoded"][: len(columns)])
 
     kind = docs.schema[key].dataType.simpleString()
-    out = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, f"key {kind}, token_ids array<int>")
+    schema = f"key {kind}, token_ids array<int>" + (", decoded binary" if decoded else "")
+    out = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(tidy(run), schema)
     return out.withColumnRenamed("key", key)
 
 
@@ -179,14 +191,9 @@ def decode_ids(encoded: DataFrame, vocab_path: str) -> DataFrame:
     ship_code(encoded.sparkSession)
 
     def run(batches):
-        ranks = {rank: entry for entry, rank in read_ranks(vocab_path)}
-        entries = pa.array([ranks.get(i, b"") for i in range(max(ranks) + 1)], pa.large_binary())
-        for batch in (part for whole in batches for part in slices(whole, whole.schema.get_field_index("token_ids"))):
-            lists = batch.column(batch.schema.get_field_index("token_ids"))
-            ends = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_pylist()])
-            tokens = entries.take(lists.flatten())
-            starts = np.frombuffer(tokens.buffers()[1], np.int64)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int64)
-            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(starts[ends].tobytes()), tokens.buffers()[2] or pa.py_buffer(b"")])
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.binary())], [*batch.schema.names, "decoded"])
+        entries = entries_by_id(vocab_path)
+        for part in (part for batch in batches for part in slices(batch, batch.schema.get_field_index("token_ids"))):
+            ids = part.column(part.schema.get_field_index("token_ids"))
+            yield pa.RecordBatch.from_arrays([*part.columns, id_bytes(ids, entries)], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(tidy(run), f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, decoded binary")

@@ -1,14 +1,15 @@
 """Splitting texts into pieces whose tokens do not depend on the rest of the text.
 
 Byte-level vocabularies split a text with this pattern before they merge
-anything. A pattern match never spans a space that follows a non-space, so a
-text without double spaces can be cut at its spaces, which is much cheaper
-than running the pattern; the tokens of a piece are worked out once and kept.
+anything. A match never spans the place before a space that follows something
+other than white space, so a text can be cut there, which is much cheaper than
+running the pattern; the tokens of a piece are worked out once and kept.
 """
 
 from __future__ import annotations
 
 import gc
+import re
 from collections.abc import Callable
 from contextlib import contextmanager
 
@@ -16,6 +17,8 @@ import regex
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT_RE = regex.compile(SPLIT)
+# A space after something other than white space.
+CUT = re.compile(r" (?<=\S )")
 
 # Pieces kept in a generation of a store, about 80 MB.
 KEPT_PIECES = 400_000
@@ -78,7 +81,5 @@ class TextCodes:
         self.after_space = PieceStore(one_word, kept)
 
     def __call__(self, text: str) -> bytes:
-        if "  " in text:
-            return b"".join(map(self.whole.__getitem__, SPLIT_RE.findall(text)))
-        first, *rest = text.split(" ")
+        first, *rest = CUT.split(text)
         return self.several(first) + b"".join(map(self.after_space.__getitem__, rest))

@@ -48,7 +48,7 @@ def address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the bytes decoded from them."""
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
-    coded = byte_pairs.decode_ids(byte_pairs.encode_texts(table(spark, folder, "documents"), "doc_id", "text", path), path)
+    coded = byte_pairs.encode_texts(table(spark, folder, "documents"), "doc_id", "text", path, decoded=True)
     ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -132,10 +132,18 @@ def text_codes(path: str) -> Callable[[str], bytes]:
         tokenizer = Tokenizer.from_buffer(f.read())
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
-    def ids(piece: str) -> bytes:
-        return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+    merge = tokenizer.model.tokenize
 
-    codes = TextCodes(ids)
+    def ids(text: str) -> bytes:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def piece_ids(piece: str) -> bytes:
+        # Byte-level vocabularies write printable ASCII as it is, but for the space.
+        if piece.isascii() and piece.isprintable():
+            return b"".join([token.id.to_bytes(4, "little") for token in merge(piece.replace(" ", "Ġ"))])
+        return ids(piece)
+
+    codes = TextCodes(piece_ids)
     return lambda text: ids(text) if any(s in text for s in special) else codes(text)
 
 

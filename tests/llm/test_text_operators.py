@@ -15,6 +15,8 @@ from lightplan.llm.cluster import new_folder, open_file
 from lightplan.llm.pieces import SPLIT
 
 ODD = ["", None, " ", "   ", "a", "a   b\n\n c ", "don't STOP, 12345!", "éàü ß 日本語", "x" * 5000, "the " * 3000, "ab́ \x1c\t", "<|endoftext|> z", "same", "same"]
+# Spaces beside other white space, as in web pages.
+ODD += [" \xa0 \xa0", "a\xa0 \xa0b \xa0", "x \n \ny", "x\n  y \u3000 \u3000z", "\u2009 \u2009.\x1c \x1f \x85 q", "a \t b\t \tc"]
 
 
 def vocab(name):
@@ -24,7 +26,7 @@ def vocab(name):
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(5)
-    letters = "abeé ABE  \n\t.,'s12!日ß"
+    letters = "abeé ABE   \n\t.,'s12!日ß\xa0\u3000"
     return ODD + ["".join(rng.choice(letters) for _ in range(rng.randint(0, 80))) for _ in range(300)]
 
 
@@ -38,7 +40,8 @@ def test_byte_pairs_equal_tiktoken_and_decode_to_the_text(docs, texts):
     path = vocab("byte_bpe_multi_50k.tiktoken")
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
     expected = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    for row in byte_pairs.decode_ids(byte_pairs.encode_texts(docs, "doc_id", "text", path), path).collect():
+    coded = byte_pairs.encode_texts(docs, "doc_id", "text", path, decoded=True)
+    for row in coded.union(byte_pairs.decode_ids(coded.drop("decoded"), path)).collect():
         text = texts[row.doc_id] or ""
         assert row.token_ids == expected.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
