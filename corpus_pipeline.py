@@ -40,8 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with a digest of what they decode to."""
-    path = vocabulary("byte_bpe_multi_50k.tiktoken")
-    coded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, "doc_id", "text", path), path)
+    coded = byte_pairs.encode_texts(docs, "doc_id", "text", vocabulary("byte_bpe_multi_50k.tiktoken"), decoded=True)
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
