@@ -73,18 +73,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
     # The sample has a bounded size, so it goes to the documents and not the other way round.
     rows = sorted(texts.join(F.broadcast(picked[0].union(picked[1])), "key").collect(), key=lambda r: (r.order, r.text))
     good, bad = ([r.text.encode() for r in rows if r.label == v] for v in (1, 0))
-    if len(good) < 3 or len(bad) < 3:
+    if not good or not bad:
         none = np.zeros(0)
         return QualityModel(b"", b"", none, none, none, 0.0 if bad and not good else 1.0)
-    primers = []
+    primers, first = [], lambda texts: max(1, len(texts) // 3)
     for texts in (good, bad):
-        samples = [t[i : i + BLOCK] for t in texts[: len(texts) // 3] for i in range(0, len(t), BLOCK)]
+        samples = [t[i : i + BLOCK] for t in texts[: first(texts)] for i in range(0, len(t), BLOCK)]
         try:
             primers.append(zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=LEVEL).as_bytes())
         except zstandard.ZstdError:  # too few samples to choose from: prime with the texts themselves
             primers.append(b"".join(samples)[-DICTIONARY_BYTES:])
     sizes = Sizes(*primers)
-    rest = [(t, y) for texts, y in ((good, 1.0), (bad, 0.0)) for t in texts[len(texts) // 3 :]]
+    rest = [(t, y) for texts, y in ((good, 1.0), (bad, 0.0)) for t in texts[first(texts) :] or texts]
     x, y = np.array([sizes(t) for t, _ in rest]), np.array([y for _, y in rest])
     centre, scale = x.mean(0), x.std(0) + 1e-9
     x = np.c_[(x - centre) / scale, np.ones(len(x))]

@@ -56,7 +56,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, read the archives back, and list their records."""
     files = warc.write_archives(table(spark, folder, "pages"), "page_id", "url", "html", 1000, new_folder(spark, "warc"))
-    return warc.read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.read_archives(files, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def written_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -29,9 +30,9 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "<urn:page:{}>"
 
 
-def record(page_id: int, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record; a revisit has no block, a response has the payload as it is."""
-    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", RECORD_ID.format(page_id))]
+def record(date: str, page_id: int, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None) -> bytes:
+    """One WARC record of a page archived at ``date``; a revisit has no block, a response has the payload as it is."""
+    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", RECORD_ID.format(page_id)), ("WARC-Date", date)]
     if url:
         fields.append(("WARC-Target-URI", " ".join(url.split())))
     fields += [("WARC-Payload-Digest", f"sha1:{digest}"), ("WARC-Payload-Length", size)]
@@ -99,9 +100,10 @@ def write_archives(pages: DataFrame, key: str, url: str, payload: str, least_byt
 
     def run(batches):
         out, packer, n = None, None, 0
+        date = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
         for batch in batches:
             for part in slices(batch, 2):
-                records = [record(*row) for row in zip(*(c.to_pylist() for c in part.columns))]
+                records = [record(date, *row) for row in zip(*(c.to_pylist() for c in part.columns))]
                 if out is None:
                     path, out = create_file(folder, "pages", ".warc.zst")
                     samples, total = [], 0
@@ -127,9 +129,10 @@ def write_archives(pages: DataFrame, key: str, url: str, payload: str, least_byt
     return stored(rows.mapInArrow(run, "path string, n_records long"), "archives")
 
 
-def read_archives(files: DataFrame) -> DataFrame:
+def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
     """Every record of the archives: its page, address, type, reference, and digest and size of the full payload.
 
+    Without ``payloads``, that column is null: payloads are checked and left behind.
     A response's digest is taken anew from its payload, and a difference from
     the recorded one raises ``ValueError``.
     """
@@ -148,7 +151,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                         digest, size, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["WARC-Payload-Length"]), fields["WARC-Type"]
                         if kind == "response" and (sha1(block).hexdigest(), len(block)) != (digest, size):
                             raise ValueError(f"{fields['WARC-Record-ID']} in {path} is damaged")
-                        rows.append((number(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), kind, number(fields.get("WARC-Refers-To")), digest, size, block if kind == "response" else None))
+                        rows.append((number(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), kind, number(fields.get("WARC-Refers-To")), digest, size, block if payloads and kind == "response" else None))
                         waiting += len(block)
                         if waiting > 8 << 20:
                             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)

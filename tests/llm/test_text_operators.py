@@ -80,6 +80,11 @@ def test_archives_give_back_payloads_and_references(spark):
     assert bytes(found[3].payload).decode() == long
 
 
+def test_archive_records_have_the_mandatory_fields():
+    fields, block = warc.parse(warc.record("2024-02-10T08:00:00Z", 1, "http://a/", b"abc", 3, "d", None))
+    assert block == b"abc" and {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(fields)
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -132,6 +137,9 @@ def test_quality_on_held_out_texts(spark):
     scored = quality.score_quality(docs.where("doc_id >= 400"), "doc_id", "text", model).collect()
     assert np.mean([(r.score >= 0.7) == bool(r.doc_id % 2) for r in scored]) > 0.97
     assert quality.fit_quality(docs, docs.limit(0), "doc_id", "text", "label").constant == 1.0
+    few = quality.fit_quality(docs, docs.where("doc_id IN (0, 1, 2, 3, 4, 6, 8)"), "doc_id", "text", "label")
+    scored = quality.score_quality(docs.where("doc_id >= 400"), "doc_id", "text", few).collect()
+    assert np.mean([(r.score >= 0.5) == bool(r.doc_id % 2) for r in scored]) > 0.9
 
 
 def test_quality_of_long_texts_is_learned_from_their_later_parts_too(spark):
