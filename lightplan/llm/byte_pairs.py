@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -28,8 +27,10 @@ from pyspark.sql import functions as F
 from lightplan.llm.cluster import open_file, ship_code, slices, tidy
 from lightplan.llm.pieces import TextCodes, many_objects
 
-# Pairs of tokens remembered at a time, about 80 MB.
-KEPT_PAIRS = 400_000
+# Pairs of tokens remembered at a time, about 40 MB.
+KEPT_PAIRS = 200_000
+# Pieces in a generation of a store, about 40 MB.
+KEPT_PIECES = 200_000
 # Above every rank.
 NEVER = 1 << 60
 
@@ -70,7 +71,7 @@ class BytePairs:
         self.starts = Remembered(lambda token: self.edge(token, 0), NEVER)
         self.ends = Remembered(lambda token: self.edge(token, -1), NEVER)
         self.shorter = Remembered(self.longest_entry, NEVER)
-        self.text_codes = TextCodes(self.encode_piece)
+        self.text_codes = TextCodes(self.encode_piece, KEPT_PIECES)
 
     def merge(self, s: str, until: int = 1) -> list[str]:
         """Merge by rank, lowest first, until so many parts are left or nothing merges; for short strings."""
@@ -140,12 +141,6 @@ class BytePairs:
         return self.text_codes(text)
 
 
-@lru_cache(maxsize=2)
-def vocabulary(path: str) -> BytePairs:
-    """The vocabulary of a worker process, loaded once."""
-    return BytePairs(path)
-
-
 def id_bytes(lists: pa.ListArray, entries: pa.LargeBinaryArray) -> pa.Array:
     """The bytes that each list of ids stands for; ``entries`` holds those of every id."""
     ends = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_pylist()])
@@ -170,7 +165,8 @@ def encode_texts(docs: DataFrame, key: str, text: str, vocab_path: str, decoded:
     ship_code(docs.sparkSession)
 
     def run(batches):
-        vocab = vocabulary(vocab_path)
+        # Loaded anew by each task: idle workers would keep it beside those of later stages.
+        vocab = BytePairs(vocab_path)
         entries = entries_by_id(vocab_path) if decoded else None
         for part in (part for batch in batches for part in slices(batch, 1)):
             with many_objects():

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lightplan.llm import byte_pairs, decontaminate, html_text, quality, token_counts, token_files, url_filter, warc
@@ -163,3 +164,22 @@ def test_address_rules_and_learned_verdicts(spark):
     assert (got[2].host, got[2].path, got[2].rule, got[2].verdict) == ("www.example.org", "/es/1", "example.org/es/", "block")
     assert [got[i].rule for i in (3, 4, 5)] == ["org/", None, "com/de/"]
     assert got[6].verdict == "block" and got[6].rule is None
+
+
+def test_templates_of_deep_paths_and_of_many_sections(spark):
+    # Ids at the second level, and the kind of page, which decides, at the fourth.
+    pages = lambda kind, n: [f"http://d.net/user/{i}{i % 7}/x/{kind}/p{i}" for i in range(n)]
+    urls = pages("spam", 40) + pages("talk", 40) + [f"http://d.net/user/new{i}/x/spam/q" for i in range(5)] + ["http://d.net/user/new/x/talk/q", "http://d.net"]
+    # Sections of a large site are told apart, however small a share of it they are.
+    urls += [f"http://e.net/s{i % 150}/{i}" for i in range(3000)]
+    rules = {f"d.net/user/{i}{i % 7}/x/spam/": "block" for i in range(30)} | {f"d.net/user/{i}{i % 7}/x/talk/": "allow" for i in range(30)}
+    rules |= {f"e.net/s7/{i}": "block" for i in range(7, 2700, 150)} | {"e.net/s1": "allow"}
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("template", F.lit("x"))
+    got = {urls[r.page_id]: r for r in url_filter.judge_addresses(table, "page_id", "url", rules).collect()}
+    assert len(got) == len(urls)
+    free = {u: r.verdict for u, r in got.items() if r.rule is None}
+    blocked = {u for u, verdict in free.items() if verdict == "block"}
+    assert blocked == {u for u in free if "/spam/" in u or u.startswith("http://e.net/s7/")} and len(blocked) >= 17
+    assert got["http://d.net/user/new0/x/spam/q"].template.startswith("/user/*/x/spam")
+    assert url_filter.judge_addresses(table.limit(0), "page_id", "url", rules).count() == 0
+    assert {r.verdict for r in url_filter.judge_addresses(table, "page_id", "url", {}).collect()} == {"allow"}
