@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lightplan.functions.markup import Element, read_elements
+from lightplan.operators.clean import clean_sun_times
+from lightplan.operators.context import horizon_days
 
 PAGE = ["page_id", "site_id", "page_date"]
 CARD_FIELDS = {"title": "event-title", "schedule": "event-when", "location": "event-place", "description": "event-about"}
@@ -77,7 +79,7 @@ def _sky_rows(pages: DataFrame, feed: str, columns: dict[str, str], **table: str
                 rows.append([texts[0][0] if texts and texts[0] else None, None if fits else "".join(html[c.start : c.end] for c in line), *map(cells.get, wanted)])
         return rows
 
-    rows = read_elements(pages.where(F.col("feed") == feed), PAGE, ["name", "misfit", *columns], read)
+    rows = read_elements(pages.where(F.col("feed") == feed), [*PAGE, "fetched_at"], ["name", "misfit", *columns], read)
     return rows.where("misfit IS NULL").drop("misfit"), rows.where("misfit IS NOT NULL").select("page_id", "site_id", "pos", "misfit")
 
 
@@ -87,19 +89,19 @@ def _day(name: Column) -> Column:
 
 
 def extract_sun_times(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of monthly sunrise tables in the layout of ``sun_days`` after the page's id, misaligned rows)."""
+    """(rows of monthly sunrise tables in the layout of ``sun_days`` after the page's own facts, misaligned rows)."""
     rows, misfits = _sky_rows(pages, "sun_times", SUN_COLUMNS, id="as-monthsun")
-    return rows.select("page_id", "site_id", _day(F.col("name")).alias("day"), *SUN_COLUMNS), misfits
+    return rows.select("page_id", "site_id", "fetched_at", "pos", _day(F.col("name")).alias("day"), *SUN_COLUMNS), misfits
 
 
 def extract_moon_times(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of monthly moonrise tables in the layout of ``moon_days`` after the page's id, misaligned rows)."""
+    """(rows of monthly moonrise tables in the layout of ``moon_days`` after the page's own facts, misaligned rows)."""
     rows, misfits = _sky_rows(pages, "moon_times", MOON_COLUMNS, id="tb-7dmn")
-    return rows.select("page_id", "site_id", _day(F.col("name")).alias("day"), *MOON_COLUMNS), misfits
+    return rows.select("page_id", "site_id", "fetched_at", "pos", _day(F.col("name")).alias("day"), *MOON_COLUMNS), misfits
 
 
 def extract_moon_phases(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of lunar-cycle tables in the layout of ``lunations`` after the page's id, misaligned rows).
+    """(rows of lunar-cycle tables in the layout of ``lunations`` after the page's own facts, misaligned rows).
 
     A page starts with the year of its date. A cycle that runs past New Year's Eve
     gives a row for each of its years, as a row of the feed has one year; later
@@ -116,3 +118,19 @@ def extract_moon_phases(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     phases = [F.max(F.when(F.col("phase") == i, F.col("text"))).alias(name) for i, name in enumerate(PHASE_COLUMNS)]
     years = cells.groupBy("page_id", "site_id", "pos", "lunation_no", "year").agg(*phases)
     return years.select("page_id", "site_id", "lunation_no", "year", *PHASE_COLUMNS), misfits
+
+
+def fill_missing_sun_times(runs: DataFrame, sun: DataFrame, sun_rows: DataFrame) -> DataFrame:
+    """Clean sun times of every run date and the day after it, from the feed, else from stored pages, as ``source`` says.
+
+    ``sun_rows`` come from ``extract_sun_times``; of several rows for a day the one
+    fetched last counts. Days that neither has are ``missing``, with null times.
+    """
+    key = ["site_id", "day"]
+    days = horizon_days(runs).select(*key).distinct()
+    fed = clean_sun_times(sun).distinct().withColumn("source", F.lit("feed"))
+    found = days.join(fed, key, "left")
+    newest = F.max_by(F.struct(*SUN_COLUMNS), F.struct("fetched_at", "page_id", -F.col("pos"))).alias("row")
+    paged = clean_sun_times(sun_rows.where("day IS NOT NULL").groupBy(*key).agg(newest).select(*key, "row.*")).withColumn("source", F.lit("page"))
+    rest = found.where("source IS NULL").select(*key).join(paged, key, "left").fillna({"source": "missing"})
+    return found.where("source IS NOT NULL").unionByName(rest)

@@ -8,6 +8,8 @@ shuffle beyond the joins that build the grid.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,22 +56,54 @@ def _terms(cfg: PlanConfig) -> list[tuple[str, F.Column, F.Column]]:
     return [(name, F.coalesce(cond, F.lit(False)), (delta + F.lit(0.0)).cast("double")) for name, cond, delta in terms]
 
 
-def recommend_intensity(zone_hours: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
-    """Adds ``real_intensity`` and ``recommended_intensity`` to scored zone-hours.
-
-    Unlit hours get 0 for both. Lit hours get the base intensity, and the
-    recommendation adds every applicable term, then caps at the base.
-    """
+def _recommended(cfg: PlanConfig) -> F.Column:
+    """Base intensity with every applicable term, capped at the base; 0 in unlit hours."""
     base = F.lit(cfg.base_intensity)
     total = base
     for _, applies, delta in _terms(cfg):
         total = total + F.when(applies, delta).otherwise(F.lit(0.0))
-    lit = F.col("needs_artif_light")
-    return zone_hours.withColumns(
-        {
-            "real_intensity": F.when(lit, base).otherwise(F.lit(0.0)),
-            "recommended_intensity": F.when(lit, F.least(total, base)).otherwise(F.lit(0.0)),
-        }
+    return F.when(F.col("needs_artif_light"), F.least(total, base)).otherwise(F.lit(0.0))
+
+
+def _real(cfg: PlanConfig) -> F.Column:
+    return F.when(F.col("needs_artif_light"), F.lit(cfg.base_intensity)).otherwise(F.lit(0.0))
+
+
+def recommend_intensity(zone_hours: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
+    """Adds ``real_intensity`` and ``recommended_intensity`` to scored zone-hours; both are 0 in unlit hours."""
+    return zone_hours.withColumns({"real_intensity": _real(cfg), "recommended_intensity": _recommended(cfg)})
+
+
+def factor_savings(zone_hours: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
+    """What each enabled factor but events is worth to a site: its savings over all runs, with the factor and without it.
+
+    All variants are scored in one pass over the zone-hours and summed together.
+    """
+    factors = [f for f in cfg.factors if f != "event"]
+    saved = lambda c: F.sum(_real(cfg) - _recommended(c))
+    without = {f: replace(cfg, factors=tuple(x for x in cfg.factors if x != f)) for f in factors}
+    sums = zone_hours.groupBy("site_id").agg(saved(cfg).alias("savings"), *[saved(c).alias(f) for f, c in without.items()])
+    rows = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("savings_without")) for f in factors])
+    return sums.select("site_id", "savings", F.explode(rows).alias("f")).select("site_id", "f.factor", "savings", "f.savings_without")
+
+
+def monthly_savings(recs: DataFrame, prices: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
+    """Energy, money and CO2 that a site's plans save per month over all its lamps.
+
+    An hour that two runs planned counts once, as the later run has it. Hours
+    without a price save energy but no money.
+    """
+    mean = lambda c: F.avg(c).alias(c)
+    hours = recs.groupBy(*GRID_KEY).agg(mean("real_intensity"), mean("recommended_intensity"), F.first("lamp_count").alias("lamp_count"))
+    latest = F.max_by(F.struct("real_intensity", "recommended_intensity", "lamp_count"), "run_date").alias("h")
+    hours = hours.groupBy("site_id", "zone", "ts").agg(latest)
+    kwh = lambda c: F.col("h.lamp_count") * cfg.lamp_kw * cfg.hours_per_slot * F.col(f"h.{c}") / 100
+    hours = hours.select("site_id", "ts", kwh("real_intensity").alias("real"), kwh("recommended_intensity").alias("planned"))
+    price = prices.distinct().groupBy("site_id", "ts").agg(F.avg("price_kwh").alias("price"))
+    saved = F.col("real") - F.col("planned")
+    return hours.join(price, ["site_id", "ts"], "left").groupBy("site_id", F.trunc("ts", "month").alias("month")).agg(
+        F.sum("real").alias("real_kwh"), F.sum("planned").alias("recommended_kwh"),
+        F.sum(saved * F.coalesce("price", F.lit(0.0))).alias("cost_saved"), F.sum(saved * cfg.co2_kg_per_kwh).alias("co2_saved"),
     )
 
 

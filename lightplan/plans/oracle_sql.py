@@ -418,6 +418,32 @@ SAVINGS_SUMMARY_SQL = _with(*_FULL, EVENTS, GRID) + """SELECT site_id, run_date,
 UNION ALL
 SELECT site_id, run_date, 'total', NULL, sum(real_intensity - recommended_intensity) FROM recs GROUP BY site_id, run_date"""
 
+_TERMS = {
+    "light_price": "CASE WHEN upper_light_price_mean THEN -10.0 * price_score ELSE 0.0 END",
+    "moon": "CASE WHEN is_night THEN -10.0 * moon_score ELSE 0.0 END",
+    "snow": "-10.0 * snow_score",
+    "rain": "10.0 * rain_score",
+    "cloud": "10.0 * cloud_score",
+}
+_EVENT_TERM = "CASE WHEN event_count > 0 THEN 20.0 ELSE 0.0 END"
+FACTOR_SAVINGS_SQL = _with(*_FULL, EVENTS, GRID) + "\nUNION ALL\n".join(
+    f"""SELECT site_id, '{name}' AS factor, sum(real_intensity - recommended_intensity) AS savings,
+  sum(CASE WHEN needs_artif_light THEN 100.0 - least(100.0, 100.0 + {' + '.join([_EVENT_TERM, *(t for n, t in _TERMS.items() if n != name)])})
+    ELSE 0.0 END) AS savings_without FROM recs GROUP BY site_id"""
+    for name in _TERMS
+)
+
+MONTHLY_SAVINGS_SQL = _with(*_FULL, EVENTS, GRID) + """, latest AS (
+  SELECT * FROM recs QUALIFY run_date = max(run_date) OVER (PARTITION BY site_id, zone, ts)),
+hours AS (
+  SELECT site_id, ts, any_value(lamp_count) * 0.1 * avg(real_intensity) / 100 AS real_kwh,
+    any_value(lamp_count) * 0.1 * avg(recommended_intensity) / 100 AS recommended_kwh
+  FROM latest GROUP BY site_id, zone, ts),
+hour_prices AS (SELECT site_id, ts, avg(price_kwh) AS price FROM (SELECT DISTINCT * FROM prices) GROUP BY site_id, ts)
+SELECT site_id, CAST(date_trunc('month', ts) AS DATE) AS month, sum(real_kwh) AS real_kwh, sum(recommended_kwh) AS recommended_kwh,
+  sum((real_kwh - recommended_kwh) * coalesce(price, 0)) AS cost_saved, sum((real_kwh - recommended_kwh) * 0.5) AS co2_saved
+FROM hours LEFT JOIN hour_prices USING (site_id, ts) GROUP BY 1, 2"""
+
 CO2_BY_ZONE_HOUR_SQL = _with(*_FULL, EVENTS, GRID) + f"""SELECT {_ZONE_HOUR}, real_co2, recommended_co2, co2_saved
 FROM co2"""
 

@@ -249,6 +249,17 @@ def savings_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _plan(spark, feeds_dir).savings_summary
 
 
+def factor_savings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each site's total savings, with all factors and with each one switched off."""
+    return scoring.factor_savings(_plan(spark, feeds_dir).zone_hours)
+
+
+def monthly_savings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Energy, money and CO2 that each site's plans save per month."""
+    p = _plan(spark, feeds_dir)
+    return scoring.monthly_savings(p.recommendations, p.clean_prices)
+
+
 def co2_by_zone_hour(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """CO2 of one lamp at the real and recommended intensity per zone and hour."""
     return _plan(spark, feeds_dir).co2.select(*ZONE_HOUR, "real_co2", "recommended_co2", "co2_saved")
@@ -318,6 +329,12 @@ def extract_sky_pages(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def fill_missing_sun_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sun times of every day that a run plans, from stored pages where the feed lacks them."""
+    p = _plan(spark, feeds_dir)
+    return portal.fill_missing_sun_times(p.runs, p.feeds.sun_days, portal.extract_sun_times(p.feeds.portal_pages)[0])
+
+
 def extract_calendar_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Event titles and days from calendar links, glued titles split apart."""
     return extract.extract_calendar_feed(Feeds(spark, feeds_dir).feed_pages)

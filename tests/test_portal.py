@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lightplan.functions.markup import parse
 from lightplan.operators import extract, portal
@@ -66,7 +67,7 @@ def test_misaligned_moon_rows_are_rejected(spark, folder):
 
 def page(spark, feed, html, day="2023-01-01"):
     """A made-up page."""
-    return spark.createDataFrame([(1, 7, feed, dt.date.fromisoformat(day), html)], "page_id long, site_id long, feed string, page_date date, html string")
+    return spark.createDataFrame([(1, 7, feed, dt.date.fromisoformat(day), html)], "page_id long, site_id long, feed string, page_date date, html string").withColumn("fetched_at", F.lit("2024-01-01").cast("timestamp_ntz"))
 
 
 def test_a_lunar_cycle_over_new_year_gives_a_row_per_year(spark):
@@ -103,3 +104,14 @@ def test_pages_without_items(spark):
         for read in (portal.extract_event_cards, lambda p: portal.extract_moon_times(p)[0], lambda p: portal.extract_moon_phases(p)[0]):
             for feed in ("event_listing", "moon_times", "moon_phases"):
                 assert read(page(spark, feed, html)).count() == 0
+
+
+def test_sun_times_of_pages_fill_days_that_the_feed_lacks(spark):
+    day, times = lambda d: dt.date(2024, 2, d), ["7:30", "18:10", "10:40:00", "+2", *["6:00"] * 7]
+    runs = spark.createDataFrame([(1, day(10)), (1, day(11))], "site_id long, run_date date")
+    columns = ", ".join(f"{c} string" for c in portal.SUN_COLUMNS)
+    sun = spark.createDataFrame([(1, day(10), *times)] * 2, f"site_id long, day date, {columns}")
+    rows = [(7, 1, 1, day(11), "7:00"), (8, 1, 2, day(11), "7:02"), (8, 1, 1, day(11), "7:01"), (9, 0, 1, day(11), "7:03"), (9, 2, 1, day(10), "1:00"), (9, 2, 1, None, "1:00")]
+    pages = spark.createDataFrame([(p, 1, dt.datetime(2024, 3, 1 + f), pos, d, rise, *times[1:]) for p, f, pos, d, rise in rows], f"page_id long, site_id long, fetched_at timestamp_ntz, pos int, day date, {columns}")
+    got = sorted((r.day.day, r.sunrise_min, r.source) for r in portal.fill_missing_sun_times(runs, sun, pages).collect())
+    assert got == [(10, 450, "feed"), (11, 421, "page"), (12, None, "missing")]
