@@ -95,10 +95,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one feed table ``<base_dir>/<name>.parquet`` with its declared schema."""
     if name not in SCHEMAS:
         raise KeyError(f"unknown feed table {name!r}")
-    path = table_path(base_dir, name)
-    if missing := set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns):
+    path, declared = table_path(base_dir, name), SCHEMAS[name]
+    stored = spark.read.parquet(path)
+    types = {f.name: f.dataType for f in stored.schema}
+    if missing := set(declared.names) - set(types):
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    if all(types[f.name] == f.dataType for f in declared):
+        return stored.select(*declared.names)
+    return spark.read.schema(declared).parquet(path)
 
 
 class Feeds:
