@@ -33,7 +33,8 @@ class PlanConfig:
     count as moonlit: ``down`` are those between moonset and moonrise of a day, as
     in earlier plans; ``above_horizon`` are those in which the moon is up.
     ``sample_k`` plans with at most so many events per zone and day, chosen by
-    ``sample_seed``; by default with all.
+    ``sample_seed``; by default with all. With ``in_time``, each run is planned only
+    from the rows that had arrived by its ``run_time``.
     """
 
     factors: tuple[str, ...] = KNOWN_FACTORS
@@ -54,6 +55,7 @@ class PlanConfig:
     price_test_share: float = 0.2
     sample_k: int | None = None
     sample_seed: int = 7
+    in_time: bool = False
     extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):

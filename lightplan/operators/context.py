@@ -19,22 +19,29 @@ RUN = ["site_id", "run_date"]
 EXACT = "decimal(18,10)"
 
 
+def cut_off(run_time: str, day: str = "run_date") -> F.Column:
+    """The moment a run's data is cut off: its date at the daily run time."""
+    hh, mm = (int(x) for x in run_time.split(":"))
+    return P.at_minutes(F.col(day), F.lit(hh * 60 + mm))
+
+
 def plan_runs(fcst: DataFrame, run_time: str = "20:30") -> DataFrame:
     """One run per (site, run_date) with a forecast; ``as_of`` is run_date at the daily run time."""
-    hh, mm = (int(x) for x in run_time.split(":"))
-    return (
-        fcst.select("site_id", "run_date")
-        .distinct()
-        .select(*RUN, P.at_minutes(F.col("run_date"), F.lit(hh * 60 + mm)).alias("as_of"))
-    )
+    return fcst.select(*RUN).distinct().select(*RUN, cut_off(run_time).alias("as_of"))
+
 
+def hourly_context(fcst: DataFrame, quotes: DataFrame, in_time: str | None = None) -> DataFrame:
+    """Forecast hours of each run inner-joined to the price of the same site and hour.
 
-def hourly_context(fcst: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Forecast hours of each run inner-joined to the price of the same site and hour."""
+    ``in_time`` names a run time: prices that arrived after it on the run date are left out.
+    """
     f = clean.clean_weather_forecast(fcst).distinct()
     f = f.filter(F.to_date("ts").between(F.col("run_date"), F.date_add("run_date", 1)))
-    p = clean.clean_prices(quotes).distinct().select("site_id", "ts", "price_kwh")
-    return f.join(p, ["site_id", "ts"], "inner").select(
+    p = clean.clean_prices(quotes).distinct()
+    joined = f.join(p, ["site_id", "ts"], "inner")
+    if in_time:
+        joined = joined.filter(F.col("fetched_at") <= cut_off(in_time))
+    return joined.select(
         *RUN, "ts", "condition", "temp_celsius", "precip_mm", "precip_percent",
         "cloud_cover_percent", "price_kwh",
     )
@@ -139,9 +146,11 @@ def with_run_pos(ctx: DataFrame) -> DataFrame:
     return ctx.withColumn("hour_pos", F.row_number().over(w))
 
 
-def run_history(obs: DataFrame, runs: DataFrame) -> DataFrame:
+def run_history(obs: DataFrame, runs: DataFrame, in_time: bool = False) -> DataFrame:
     """Observed weather of run_date - 2 .. run_date up to the run's cut-off, repeats once.
 
+    With ``in_time``, rows that arrived after the cut-off are left out.
+
     A history row dated d can only belong to runs d, d + 1 and d + 2, so it is
     fanned out to those three run dates and equi-joined to the runs: no range join.
     """
@@ -150,7 +159,8 @@ def run_history(obs: DataFrame, runs: DataFrame) -> DataFrame:
         "run_date",
         F.explode(F.array(*[F.date_add(F.to_date("ts"), k) for k in range(3)])),
     )
-    return fan.join(runs, RUN, "inner").filter(F.col("ts") <= F.col("as_of"))
+    known = F.greatest("ts", "fetched_at") if in_time else F.col("ts")
+    return fan.join(runs, RUN, "inner").filter(known <= F.col("as_of"))
 
 
 def weather_timeline(hist: DataFrame, ctx_pos: DataFrame) -> DataFrame:

@@ -78,21 +78,22 @@ def _zone_of(lat: Column, lon: Column, rects: Column) -> Column:
     return F.coalesce(best["zone"], F.lit(UNKNOWN_ZONE))
 
 
-def classify_lamps(lamp_nodes: DataFrame, zone_maps: DataFrame) -> DataFrame:
-    """Assign every lamp to a zone: edges included, exclusions honoured, highest priority wins.
+def with_zone(nodes: DataFrame, zone_maps: DataFrame) -> DataFrame:
+    """Adds the ``zone`` each node lies in: edges included, exclusions honoured, highest priority wins.
 
     The site's rectangles travel as one array per site, and the zone is chosen
-    with higher-order functions in one projection. The lamps of a site are
+    with higher-order functions in one projection. The nodes of a site are
     dealt over many tasks, so a metro with a large share of all lamps is
     classified, and partly counted, in parallel.
     """
-    lamps = select_lamps(lamp_nodes)
     arrays = _site_zone_arrays(zone_rectangles(zone_maps))
-    joined = spread_lookup_join(lamps, arrays, on=["site_id"], spread_by="node_id")
-    return joined.select(
-        "node_id", "site_id", "ebox_id", "lat", "lon",
-        _zone_of(F.col("lat"), F.col("lon"), F.col("_rects")).alias("zone"),
-    )
+    joined = spread_lookup_join(nodes, arrays, on=["site_id"], spread_by="node_id")
+    return joined.select(*nodes.columns, _zone_of(F.col("lat"), F.col("lon"), F.col("_rects")).alias("zone"))
+
+
+def classify_lamps(lamp_nodes: DataFrame, zone_maps: DataFrame) -> DataFrame:
+    """Street lamps with the zone each lies in."""
+    return with_zone(select_lamps(lamp_nodes), zone_maps)
 
 
 def active_zones(lamps: DataFrame) -> DataFrame:

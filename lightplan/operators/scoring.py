@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lightplan.config import PlanConfig
-from lightplan.functions.joins import lookup_join
+from lightplan.functions.joins import lookup_join, spread_lookup_join
 
 RUN = ["site_id", "run_date"]
 GRID_KEY = ["site_id", "run_date", "zone", "ts"]
@@ -107,6 +107,33 @@ def monthly_savings(recs: DataFrame, prices: DataFrame, cfg: PlanConfig = PlanCo
     )
 
 
+def lamp_schedules(recs: DataFrame, lamps: DataFrame) -> DataFrame:
+    """The dimming schedule of every lamp: its periods of constant intensity in each run, 0 being daylight.
+
+    Lamps of a zone burn alike, so periods are found per zone. They travel to its
+    lamps as one list, and the lamps of a large zone are dealt over many tasks. A
+    gap between planned hours ends a period; a repeated lamp record counts once.
+    """
+    hours = recs.groupBy(*GRID_KEY).agg(F.round(F.avg("recommended_intensity"), 6).alias("intensity"))
+    in_order = Window.partitionBy(*RUN, "zone").orderBy("ts")
+    hour = F.expr("INTERVAL 1 HOUR")
+    goes_on = (F.lag("ts").over(in_order) + hour == F.col("ts")) & (F.lag("intensity").over(in_order) == F.col("intensity"))
+    hours = hours.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("period", F.sum("starts").over(in_order))
+    periods = hours.groupBy(*RUN, "zone", "period", "intensity").agg(F.min("ts").alias("start_ts"), (F.max("ts") + hour).alias("end_ts"))
+    listed = periods.groupBy("site_id", "zone").agg(F.collect_list(F.struct("run_date", "start_ts", "end_ts", "intensity")).alias("periods"))
+    lamp = ["site_id", "node_id", "ebox_id", "zone"]
+    timed = spread_lookup_join(lamps.select(*lamp).distinct(), listed, ["site_id", "zone"], "node_id", "inner").select(*lamp, F.inline("periods"))
+    return timed.select("site_id", "run_date", "node_id", "ebox_id", "zone", "start_ts", "end_ts", "intensity")
+
+
+def plan_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Zone-hours whose recommended intensity in ``after`` differs from ``before``, or that only ``after`` has."""
+    mean = lambda recs, name: recs.groupBy(*GRID_KEY).agg(F.avg("recommended_intensity").alias(name))
+    both = mean(after, "intensity_after").join(mean(before, "intensity_before"), GRID_KEY, "left")
+    changed = F.col("intensity_before").isNull() | (F.abs(F.col("intensity_after") - F.col("intensity_before")) > 1e-6)
+    return both.where(changed).select(*GRID_KEY, "intensity_before", "intensity_after")
+
+
 def explain_recommendation(recs: DataFrame, cfg: PlanConfig = PlanConfig()) -> DataFrame:
     """Adds ``factors`` (factor, signed delta before the cap) and a readable ``explanation``."""
     items = [

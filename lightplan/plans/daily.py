@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lightplan.config import PlanConfig
 from lightplan.operators import clean, context, events, forecast, geo, quality, scoring
-from lightplan.plans.scope import rows_of_runs
+from lightplan.plans.scope import rows_in_time, rows_of_runs
 from lightplan.sources.tables import Feeds
 
 
@@ -37,7 +37,12 @@ class DailyPlan:
         restricted to their sites and dates before anything is joined.
         """
         self.spark = spark
-        narrow = None if runs is None else lambda feed, rows: rows_of_runs(feed, rows, runs, cfg.price_history_days)
+
+        def narrow(feed: str, rows: DataFrame) -> DataFrame:
+            if runs is not None:
+                rows = rows_of_runs(feed, rows, runs, cfg.price_history_days)
+            return rows_in_time(feed, rows, cfg.run_time) if cfg.in_time else rows
+
         self.feeds = Feeds(spark, feeds_dir, narrow)
         self.cfg = cfg
         if lamps is not None:
@@ -71,7 +76,8 @@ class DailyPlan:
 
     @cached_property
     def hourly_context(self) -> DataFrame:
-        return context.hourly_context(self.feeds.weather_fcst, self.feeds.price_quotes)
+        in_time = self.cfg.run_time if self.cfg.in_time else None
+        return context.hourly_context(self.feeds.weather_fcst, self.feeds.price_quotes, in_time)
 
     @cached_property
     def priced_context(self) -> DataFrame:
@@ -89,7 +95,7 @@ class DailyPlan:
 
     @cached_property
     def weather_timeline(self) -> DataFrame:
-        hist = context.run_history(self.feeds.weather_obs, self.runs)
+        hist = context.run_history(self.feeds.weather_obs, self.runs, self.cfg.in_time)
         return context.weather_timeline(hist, self.priced_context)
 
     @cached_property
@@ -157,6 +163,10 @@ class DailyPlan:
     def co2_savings_summary(self) -> DataFrame:
         return scoring.co2_savings_summary(self.co2)
 
+    @cached_property
+    def lamp_schedules(self) -> DataFrame:
+        return scoring.lamp_schedules(self.recommendations, self.lamps)
+
     @cached_property
     def lighting_plan(self) -> DataFrame:
         """One row per run, zone and hour: intensities, savings, CO2 and the explanation."""

@@ -480,6 +480,72 @@ SELECT r.site_id, r.rows, r.rows - u.n AS repeated_rows,
   (SELECT count(*) FROM obs o WHERE o.site_id = r.site_id AND o.fetched_at > o.ts + INTERVAL 1 DAY) AS late_rows
 FROM raw r JOIN uniq u USING (site_id)"""
 
+_KIND = f"lower(regexp_replace(node_type, '^{_WS}+|{_WS}+$', '', 'g'))"
+LAMP_FEED_ISSUES_SQL = _with(RECTS, LAMPS.replace("node_type = 'light'", f"{_KIND} = 'light'")) + f""", faults AS (
+  SELECT l.*, n.node_type, coalesce(l.lat <> 0 AND l.lon <> 0, false) AS placed,
+    EXISTS (SELECT 1 FROM lamp_nodes b WHERE b.site_id = l.site_id AND b.node_id = l.ebox_id AND {_KIND.replace('node_type', 'b.node_type')} = 'box') AS boxed
+  FROM lamps l JOIN lamp_nodes n USING (node_id))
+SELECT site_id, node_id, 'type' AS issue FROM faults WHERE node_type <> 'light'
+UNION SELECT site_id, node_id, 'position' FROM faults WHERE NOT placed
+UNION SELECT site_id, node_id, 'zone' FROM faults WHERE placed AND zone = 'Unknown'
+UNION SELECT site_id, node_id, 'box' FROM faults WHERE NOT boxed"""
+
+PLAN_GAPS_SQL = _with(FCST, PRICES, SUN, RUNS, CTX) + """, days AS (
+  SELECT s.site_id, CAST(d AS DATE) AS day FROM (SELECT DISTINCT site_id FROM lamp_nodes WHERE node_type = 'light') s,
+    (SELECT unnest(generate_series(min(run_date) + 1, max(run_date) + 1, INTERVAL 1 DAY)) AS d FROM runs)),
+counts AS (
+  SELECT d.site_id, d.day,
+    (SELECT count(DISTINCT ts) FROM fcst f WHERE f.site_id = d.site_id AND f.run_date = d.day - 1 AND CAST(f.ts AS DATE) = d.day) AS forecast_hours,
+    (SELECT count(DISTINCT ts) FROM prices p WHERE p.site_id = d.site_id AND CAST(p.ts AS DATE) = d.day) AS price_hours,
+    (SELECT count(DISTINCT ts) FROM ctx c WHERE c.site_id = d.site_id AND c.run_date = d.day - 1 AND CAST(c.ts AS DATE) = d.day) AS planned_hours,
+    EXISTS (SELECT 1 FROM sun s WHERE s.site_id = d.site_id AND s.day = d.day AND civil_start_min IS NOT NULL AND civil_end_min IS NOT NULL) AS has_sun
+  FROM days d)
+SELECT * FROM counts WHERE planned_hours < 24 OR NOT has_sun"""
+
+WEATHER_FORECAST_CHECK_SQL = _with(OBS, FCST) + """, numbered AS (SELECT row_number() OVER () AS n, * FROM (SELECT DISTINCT * FROM fcst)),
+hours AS (
+  SELECT any_value(f.site_id) AS site_id, CAST(floor(epoch(any_value(f.ts) - any_value(f.run_date) - INTERVAL 20 HOUR) / 3600) AS INTEGER) AS hours_ahead,
+    any_value(f.temp_celsius) AS said, avg(o.temp_celsius) AS seen, coalesce(any_value(f.precip_mm) > 0, false) AS promised,
+    coalesce(bool_or(o.precip_mm > 0), false) AS rained
+  FROM numbered f JOIN (SELECT DISTINCT * FROM obs) o ON o.site_id = f.site_id AND o.ts >= f.ts AND o.ts < f.ts + INTERVAL 1 HOUR GROUP BY f.n)
+SELECT site_id, hours_ahead, count(*) AS hours, avg(said) FILTER (seen IS NOT NULL) AS forecast_temp,
+  avg(seen) FILTER (said IS NOT NULL) AS observed_temp, avg(abs(said - seen)) AS temp_abs_error,
+  count(*) FILTER (promised AND rained) AS rain_hit, count(*) FILTER (NOT promised AND rained) AS rain_missed,
+  count(*) FILTER (promised AND NOT rained) AS rain_false
+FROM hours GROUP BY site_id, hours_ahead"""
+
+LAMP_SCHEDULES_SQL = _with(*_FULL, EVENTS, GRID) + """, hours AS (
+  SELECT site_id, run_date, zone, ts, round(avg(recommended_intensity), 6) AS intensity
+  FROM recs r WHERE run_date = (SELECT max(run_date) FROM runs x WHERE x.site_id = r.site_id) GROUP BY ALL),
+-- Hours of one intensity that follow one another are equally far from their own number.
+periods AS (
+  SELECT site_id, run_date, zone, intensity, min(ts) AS start_ts, max(ts) + INTERVAL 1 HOUR AS end_ts
+  FROM (SELECT *, ts - to_hours(row_number() OVER (PARTITION BY site_id, run_date, zone, intensity ORDER BY ts)) AS apart FROM hours)
+  GROUP BY site_id, run_date, zone, intensity, apart)
+SELECT p.site_id, p.run_date, l.node_id, l.ebox_id, p.zone, p.start_ts, p.end_ts, p.intensity
+FROM periods p JOIN (SELECT DISTINCT site_id, node_id, ebox_id, zone FROM lamps) l ON l.site_id = p.site_id AND l.zone = p.zone"""
+
+
+def _in_time(statement: str) -> str:
+    """The statement with each run seeing only the rows that had arrived by its cut-off."""
+    by = "CAST({} AS TIMESTAMP) + INTERVAL 20 HOUR + INTERVAL 30 MINUTE"
+    for old, new in (
+        ("FROM weather_fcst) WHERE ts", f"FROM weather_fcst WHERE fetched_at <= {by.format('run_date')}) WHERE ts"),
+        ("FROM city_events)\n  WHERE source", f"FROM city_events WHERE scraped_at <= {by.format('listing_date')})\n  WHERE source"),
+        ("AND f.ts = p.ts\n", f"AND f.ts = p.ts AND p.fetched_at <= {by.format('f.run_date')}\n"),
+        ("AND h.ts <= r.as_of", "AND h.ts <= r.as_of AND h.fetched_at <= r.as_of"),
+    ):
+        assert statement.count(old) == 1, old
+        statement = statement.replace(old, new)
+    return statement
+
+
+_MEANS = _with(*_FULL, EVENTS, GRID) + "SELECT site_id, run_date, zone, ts, avg(recommended_intensity) AS intensity FROM recs GROUP BY ALL"
+PLAN_REVISIONS_SQL = f"""WITH known AS ({_in_time(_MEANS)}), whole AS ({_MEANS})
+SELECT w.site_id, w.run_date, w.zone, w.ts, k.intensity AS intensity_before, w.intensity AS intensity_after
+FROM whole w LEFT JOIN known k ON k.site_id = w.site_id AND k.run_date = w.run_date AND k.zone = w.zone AND k.ts = w.ts
+WHERE k.intensity IS NULL OR abs(w.intensity - k.intensity) > 0.000001"""
+
 MISSING_PAGES_SQL = _with(RUNS) + """, required AS (
   SELECT site_id, run_date, 'prices' AS feed, run_date AS page_date FROM runs
   UNION ALL SELECT site_id, run_date, 'prices', CAST(run_date + 1 AS DATE) FROM runs

@@ -8,6 +8,7 @@ the feeds it needs and returns the columns documented on it, in that order.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from lightplan.config import PlanConfig
 from lightplan.operators import clean, context, events, extract, forecast, geo, portal, quality, scoring
 from lightplan.plans.daily import DailyPlan
+from lightplan.plans.scope import runs_with_late_rows
 from lightplan.session import shared_dir
 from lightplan.sources import sinks
 from lightplan.sources.tables import Feeds
@@ -298,6 +300,37 @@ def missing_pages(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.missing_pages(p.runs, p.feeds.feed_pages)
 
 
+def lamp_feed_issues(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lamps that plans lose or misplace through faults of the device export."""
+    f = Feeds(spark, feeds_dir)
+    return quality.lamp_feed_issues(f.lamp_nodes, f.zone_maps)
+
+
+def plan_gaps(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Days without a complete plan per site, and the hours that each feed gave."""
+    p = _plan(spark, feeds_dir)
+    lamps, fcst, sun = geo.select_lamps(p.feeds.lamp_nodes), clean_weather_forecast(spark, feeds_dir), clean_sun_times(spark, feeds_dir)
+    return quality.plan_gaps(lamps, p.runs, fcst, p.clean_prices, p.hourly_context, sun)
+
+
+def weather_forecast_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How far forecast temperature and rain were right, per site and hours ahead."""
+    return quality.weather_forecast_check(clean_weather_forecast(spark, feeds_dir), clean_weather_history(spark, feeds_dir))
+
+
+def plan_revisions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Zone-hours whose recommendation changed, or first became possible, through rows that arrived after the run's cut-off.
+
+    Only runs with late rows are planned twice; their list is written once to the session's shared folder.
+    """
+    cfg = PlanConfig()
+    late = f"{shared_dir(spark).rstrip('/')}/late-runs-{uuid.uuid4().hex}"
+    runs_with_late_rows(Feeds(spark, feeds_dir), cfg.run_time).write.parquet(late)
+    after = DailyPlan(spark, feeds_dir, cfg, runs=spark.read.parquet(late))
+    before = DailyPlan(spark, feeds_dir, replace(cfg, in_time=True), lamps=after.lamps, runs=spark.read.parquet(late))
+    return scoring.plan_revisions(before.recommendations, after.recommendations)
+
+
 # -- extraction from stored pages -------------------------------------------------------
 
 def extract_price_pages(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -431,6 +464,17 @@ def plan_latest_run(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return stored.select(*ZONE_HOUR, "real_intensity", "recommended_intensity", "savings", "co2_saved")
 
 
+def lamp_schedules(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stores the dimming schedule of every lamp for its site's latest run, and returns what was stored.
+
+    Only the runs written are replaced. The output goes to a fresh folder under the session's shared folder.
+    """
+    folder = f"{shared_dir(spark).rstrip('/')}/lightplan-schedules-{uuid.uuid4().hex}"
+    timed = DailyPlan(spark, feeds_dir, PlanConfig(), runs=latest_runs(spark, feeds_dir)).lamp_schedules
+    sinks.write_partitions(timed, folder, ["run_date", "site_id"], ["node_id", "start_ts"])
+    return spark.read.schema(timed.schema).parquet(folder).select(timed.columns)
+
+
 def refresh_plans(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Runs the streaming refresh over every landed feed row and returns the refreshed plan.
 

@@ -7,9 +7,14 @@ reads just their rows; a newly landed row calls for just the runs it touches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lightplan.operators.context import cut_off
+from lightplan.sources.tables import Feeds
+
 RUN = ["site_id", "run_date"]
 
 # Per feed: the column that dates its rows, then ``first`` and ``last``.
@@ -21,6 +26,8 @@ DATED = {
     "sun_days": ("day", -1, 0),
     "moon_days": ("day", -1, 0),
 }
+# When the rows of these feeds arrived; the others count as known all along.
+ARRIVAL = {"weather_obs": "fetched_at", "weather_fcst": "fetched_at", "price_quotes": "fetched_at", "city_events": "scraped_at"}
 # Rows of these feeds bear on all runs of their site.
 BY_SITE = ("lamp_nodes", "zone_maps", "gazetteer")
 
@@ -44,6 +51,26 @@ def rows_of_runs(feed: str, rows: DataFrame, runs: DataFrame, price_days: int) -
     return rows.join(needed.distinct(), on, "left_semi").select(rows.columns)
 
 
+def rows_in_time(feed: str, rows: DataFrame, run_time: str) -> DataFrame:
+    """The rows that had arrived by ``run_time`` of their run, for feeds whose rows bear on one run each.
+
+    A row of the other feeds can be late for one run and in time for the next, so
+    those are cut off where they meet the runs.
+    """
+    day, first, last = DATED.get(feed, ("", 0, 1))
+    return rows.where(F.col(ARRIVAL[feed]) <= cut_off(run_time, day)) if feed in ARRIVAL and first == last else rows
+
+
+def runs_with_late_rows(feeds: Feeds, run_time: str) -> DataFrame:
+    """(``site_id``, ``run_date``) of every run that a row arriving after its cut-off may bear on."""
+    late = []
+    for feed, arrived in ARRIVAL.items():
+        day, first, last = DATED[feed]
+        dates = F.explode(F.array(*[F.date_add(day, k) for k in range(first, last + 1)])).alias("run_date")
+        late.append(getattr(feeds, feed).select("site_id", F.col(arrived).alias("arrived"), dates).where(F.col("arrived") > cut_off(run_time)).select(*RUN))
+    return reduce(DataFrame.unionByName, late).distinct()
+
+
 def runs_of_rows(feed: str, rows: DataFrame) -> DataFrame:
     """(``site_id``, ``run_date``) of the runs that feed rows bear on; a null stands for every site or every date."""
     if feed in BY_SITE:
