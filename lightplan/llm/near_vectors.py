@@ -1,12 +1,14 @@
 """Near-duplicate embeddings by a refined neighbour graph (NN-descent).
 
-Every vector starts with a short list of neighbours found among vectors that
+Equal vectors are folded into one first, with their number. Every vector then
+starts with a short list of neighbours found among vectors that
 lie on the same sides of a few random planes. The lists are then refined: the
 neighbours of a vector are compared with each other, since they are likely to
 be close, and better ones take the place of worse ones. Links have lists of
-their own, so a vector with many copies still has other neighbours, and
-whatever is compared at a time is tied together along all its links, so no link
-between groups is lost to a full list. The groups are then compared in whole,
+their own, so a vector with many copies still has other neighbours. A list that
+is full of links may hide some more, so it gets more room and the search around
+its vector goes on. Whatever is compared at a time is tied together along all its
+links, so groups too large for any list hold together. The groups are then compared in whole,
 in blocks of bounded size, to count their links. A sample of vectors is searched
 exhaustively to measure which share of its links the average vector has within
 the groups found, and further planes are drawn until that share is high enough,
@@ -29,6 +31,8 @@ from lightplan.llm.components import components
 # Neighbours kept per vector, of those linked with it and of the others each, and vectors that are compared all with all at a time.
 NEIGHBOURS = 8
 BLOCK = 512
+# Room that a list full of links grows to at most; the links of larger groups are found by comparing the whole group.
+MOST_NEIGHBOURS = 64
 # Sets of planes drawn at a time, rounds of refinement after each, and how often more are drawn at most than are likely to do.
 DRAWS, ROUNDS, RETRIES = 8, 2, 4
 # Vectors searched exhaustively to measure the recall: so many at first, and more where too few of them have few links.
@@ -123,18 +127,25 @@ def first_neighbours(vectors: DataFrame, bits: int, seed: int, least: float) ->
     return dealt.select(*where, "part", "id", "vec").groupBy(*where, "part").applyInArrow(compare, EDGES)
 
 
-def best_edges(edges: DataFrame, least: float) -> DataFrame:
-    """The best neighbours of each vector, linked ones and others, each once, and all ties."""
+def best_edges(edges: DataFrame, least: float, room: int = NEIGHBOURS) -> DataFrame:
+    """The best neighbours of each vector, up to ``room`` linked ones and ``NEIGHBOURS`` others, each once, and all ties."""
     once = edges.groupBy("a", "b", "tie").agg(F.max("near").alias("near")).select("a", "b", "near", "tie")
-    rank = F.row_number().over(Window.partitionBy("a", "tie", F.col("near") >= least - SLACK).orderBy(F.desc("near"), "b"))
-    return once.withColumn("rank", rank).where(F.col("tie") | (F.col("rank") <= NEIGHBOURS)).drop("rank")
+    linked = F.col("near") >= least - SLACK
+    rank = F.row_number().over(Window.partitionBy("a", "tie", linked).orderBy(F.desc("near"), "b"))
+    return once.withColumn("rank", rank).where(F.col("tie") | (F.col("rank") <= F.when(linked, room).otherwise(NEIGHBOURS))).drop("rank")
 
 
-def refine(vectors: DataFrame, edges: DataFrame, least: float) -> DataFrame:
-    """Compare the neighbours of each vector, in either direction, with each other; returns the improved lists."""
+def refine(vectors: DataFrame, edges: DataFrame, least: float, room: int = NEIGHBOURS, where: DataFrame | None = None) -> DataFrame:
+    """Compare the neighbours of each vector, in either direction, with each other; returns the improved lists.
+
+    ``where`` (``a``) names the vectors to look around, by default all.
+    """
     lists = edges.where(~F.col("tie"))
-    back = best_edges(lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "near", "tie"), least)
+    back = best_edges(lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "near", "tie"), least, room)
     around = lists.select("a", "b").union(back.select("a", "b")).distinct()
+    best = 2 if where is None else room
+    if where is not None:
+        around = around.join(where, "a", "left_semi")
     groups = around.join(vectors.select(F.col("id").alias("b"), "vec"), "b").groupBy("a").agg(F.collect_list(F.struct("b", "vec")).alias("around"))
 
     def compare(batches):
@@ -145,30 +156,46 @@ def refine(vectors: DataFrame, edges: DataFrame, least: float) -> DataFrame:
             found = []
             for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
                 if b - a > 1:
-                    found += nearest(ids[a:b], matrix(vecs[a:b]), 2, least)
+                    found += nearest(ids[a:b], matrix(vecs[a:b]), best, least)
             yield from edge_batch(found).to_batches()
 
-    return best_edges(edges.union(groups.mapInArrow(compare, EDGES)), least)
+    return best_edges(edges.union(groups.mapInArrow(compare, EDGES)), least, room)
+
+
+def enlarge(vectors: DataFrame, edges: DataFrame, least: float) -> DataFrame:
+    """Double the room of lists that are full of links, and search on around their vectors, until none is full or all have ``MOST_NEIGHBOURS``."""
+    room = NEIGHBOURS
+    while room < MOST_NEIGHBOURS:
+        links = edges.where(~F.col("tie") & (F.col("near") >= least - SLACK))
+        full = stored(links.groupBy("a").count().where(F.col("count") >= room).select("a"), "full-lists")
+        if full.isEmpty():
+            break
+        room *= 2
+        edges = stored(refine(vectors, edges, least, room, full), "neighbours")
+    return edges
 
 
 def in_blocks(members: DataFrame, group: str):
-    """Vectors (``group``, ``id``, ``vec``) dealt out so that any two of a group meet in some pair of blocks."""
+    """Vectors (``group``, ``id``, ``vec`` and more) dealt out so that any two of a group meet in some pair of blocks."""
     sizes = stored(members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "group-sizes")
     placed = members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select(group, "id", "vec", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    pairs = pairs.select(*members.columns, "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     return pairs.groupBy(group, "i", "j")
 
 
 def count_links(members: DataFrame, least: float) -> DataFrame:
-    """``id`` and ``n_links`` of the members (``component``, ``id``, ``vec``) of each group, by comparing it block by block."""
+    """``id`` and ``n_links`` of the members (``component``, ``id``, ``vec``) of each group, by comparing it block by block.
+
+    A member counts as often as its ``copies`` say.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         ids, own, unit = table["id"].to_numpy(), table["own"].to_numpy(), matrix(table["vec"])
         linked = (unit @ unit.T >= least) & (ids[:, None] != ids[None, :])
         if table["i"][0].as_py() != table["j"][0].as_py():
             linked &= own[:, None] != own[None, :]
-        return pa.table({"id": ids, "n": linked.sum(1)})
+        return pa.table({"id": ids, "n": linked @ table["copies"].to_numpy()})
 
     return in_blocks(members, "component").applyInArrow(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
 
@@ -244,7 +271,9 @@ def near_vectors(table: DataFrame, key: str, vector: str, group: str, least: flo
     vec = F.col(vector)
     sound = vec.isNotNull() & F.col(group).isNotNull() & F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vec, lambda x: x != 0)
     label = F.concat_ws("/", F.size(vec), F.col(group).cast("string"))
-    vectors = stored(table.where(sound).select(label.alias("grp"), F.col(key).cast("long").alias("id"), vec.alias("vec")), "vectors")
+    given = stored(table.where(sound).select(label.alias("grp"), F.col(key).cast("long").alias("id"), vec.alias("vec")), "vectors")
+    folded = stored(given.groupBy("grp", "vec").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    vectors = folded.select("grp", "id", "vec")
     largest = vectors.groupBy("grp").count().agg(F.max("count")).first()[0] or 0
     bits = max(1, round(math.log2(max(largest, 1) / BLOCK * 2)))
     edges, found = None, None
@@ -254,6 +283,7 @@ def near_vectors(table: DataFrame, key: str, vector: str, group: str, least: flo
         edges = stored(best_edges(drawn if edges is None else edges.where(~F.col("tie")).union(drawn), least), "neighbours")
         for _ in range(ROUNDS):
             edges = stored(refine(vectors, edges, least), "neighbours")
+        edges = enlarge(vectors, edges, least)
         ties = edges.where("tie").select("a", "b")
         found = stored(components(ties if found is None else ties.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))), "groups")
         share, certain = recall(vectors, found, least)
@@ -262,8 +292,13 @@ def near_vectors(table: DataFrame, key: str, vector: str, group: str, least: flo
             break
     else:
         found = stored(components(all_ties(vectors, least)), "groups")
-    members = vectors.join(found.union(found.select("component", "component")).distinct(), F.col("id") == F.col("node")).select("component", "id", "vec")
+    members = folded.join(found.union(found.select("component", "component")).distinct(), F.col("id") == F.col("node")).select("component", "id", "vec", "copies")
     counted = stored(count_links(members, least).join(found, F.col("id") == F.col("node"), "left").select("id", "n_links", "component"), "link-counts")
-    out = table.select(F.col(key).alias("key")).join(counted, F.col("key") == F.col("id"), "left")
-    component = F.coalesce("component", "key").cast("long")
-    return out.select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("key")).alias("kept"))
+    # Copies have the links of the vector that stands for them, and one another.
+    repeated = folded.where("copies > 1").select("grp", "vec", F.col("id").alias("first"), "copies")
+    stands = given.join(repeated, ["grp", "vec"]).select(F.col("id").alias("copy"), "first", "copies")
+    out = table.select(F.col(key).cast("long").alias("key")).join(stands, F.col("key") == F.col("copy"), "left").withColumn("first", F.coalesce("first", "key"))
+    out = out.join(counted, F.col("first") == F.col("id"), "left")
+    links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    component = F.coalesce("component", "first")
+    return out.select(F.col("key").cast(table.schema[key].dataType).alias(key), links.cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("key")).alias("kept"))

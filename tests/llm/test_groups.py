@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lightplan.llm.components import components
-from lightplan.llm.near_vectors import all_ties, near_vectors, recall
+from lightplan.llm.near_vectors import NEIGHBOURS, all_ties, best_edges, enlarge, near_vectors, recall
 from lightplan.llm.similar_sets import similar_sets
 
 
@@ -80,6 +81,26 @@ def test_links_between_two_groups_of_close_copies(spark):
     assert {(r.n_links, r.component_id) for r in got} == {(23, 0)}
 
 
+def test_equal_vectors_are_linked_with_one_another_and_with_what_is_near(spark):
+    """700 equal vectors, 3 near them, 2 equal ones far away, and one whose label differs."""
+    near, far = np.eye(8)[0], np.eye(8)[3]
+    rows = [(i, near.tolist(), 1) for i in range(10, 710)] + [(i, (near + 0.01 * i * np.eye(8)[1]).tolist(), 1) for i in (1, 2, 3)]
+    rows += [(900, far.tolist(), 1), (800, far.tolist(), 1), (5, near.tolist(), 2)]
+    table = spark.createDataFrame(rows, "vec_id int, embedding array<float>, label int").withColumn("copies", F.lit("x")).repartition(5)
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(table, "vec_id", "embedding", "label", 0.93).collect()}
+    assert got == {i: (702, 1, i == 1) for i in [1, 2, 3, *range(10, 710)]} | {800: (1, 800, True), 900: (1, 800, False), 5: (0, 5, True)}
+
+
+def test_lists_full_of_links_get_more_room(spark):
+    rng = np.random.default_rng(2)
+    rows = [("x", i, (np.ones(16) + rng.normal(0, 0.05, 16)).tolist()) for i in range(30)]
+    vectors = spark.createDataFrame(rows, "grp string, id long, vec array<double>")
+    ring = [(i, (i + k) % 30, 0.95 + k / 1000, False) for i in range(30) for k in range(1, 12)]
+    edges = best_edges(spark.createDataFrame(ring, "a long, b long, near double, tie boolean"), 0.93)
+    size = lambda lists: {r["count"] for r in lists.where("NOT tie").groupBy("a").count().collect()}
+    assert size(edges) == {NEIGHBOURS} and min(size(enlarge(vectors, edges, 0.93))) > 2 * NEIGHBOURS
+
+
 def test_all_ties_join_every_linked_vector(spark):
     angles = np.arange(1200) * 0.3
     rows = [("x", i, [float(np.cos(t)), float(np.sin(t)), float(i // 600 * 100)]) for i, t in enumerate(angles % 6)]
