@@ -1,5 +1,6 @@
 """Outputs replace only what they write; the streaming refresh equals the batch plan after late data."""
 
+import datetime as dt
 import shutil
 import tempfile
 from pathlib import Path
@@ -14,7 +15,8 @@ from lightplan.operators import events, geo
 from lightplan.plans import queries as Q
 from lightplan.plans.daily import DailyPlan
 from lightplan.sources import sinks
-from lightplan.streaming.refresh import refresh_plans
+from lightplan.sources.tables import SCHEMAS
+from lightplan.streaming.refresh import REFRESH_FEEDS, SITE_GROUPS, refresh_plans
 
 TABLES = ("lamp_nodes", "zone_maps", "weather_obs", "weather_fcst", "price_quotes", "sun_days", "moon_days",
           "lunations", "gazetteer", "city_events", "feed_pages", "phrase_translations")
@@ -206,3 +208,21 @@ def test_sampled_events_reach_the_plan(spark, data_root):
     d = str(data_root / "sf0.001")
     most = lambda k: DailyPlan(spark, d, PlanConfig(sample_k=k)).event_hours.groupBy("site_id", "run_date", "zone").agg(F.countDistinct("card_id").alias("n")).agg(F.max("n")).first()[0]
     assert most(1) == 1 < most(None)
+
+
+def test_refreshed_plan_has_fewer_files_than_runs(spark, tmp_out):
+    start = dt.datetime(2024, 2, 10)
+    sites = range(1, 201)
+    feeds = {
+        "lamp_nodes": [{"node_id": s, "site_id": s, "node_type": "light", "lat": 1.0, "lon": 1.0, "updated_at": start} for s in sites],
+        "zone_maps": [{"site_id": s, "zones_json": "{}"} for s in sites],
+        "weather_fcst": [{"site_id": s, "run_date": start.date(), "page_date": start.date(), "hour_text": "9:00 pm", "fetched_at": start} for s in sites],
+        "price_quotes": [{"site_id": s, "price_date": start.date(), "hour_range": "21:00 - 22:00", "price_text": "0.1 €/kWh", "fetched_at": start} for s in sites],
+    }
+    for name in (*REFRESH_FEEDS, "phrase_translations"):
+        rows = [tuple(r.get(c) for c in SCHEMAS[name].names) for r in feeds.get(name, [])]
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_out}/feeds/{name}.parquet")
+    refresh_plans(spark, f"{tmp_out}/feeds", f"{tmp_out}/plan", f"{tmp_out}/state").awaitTermination()
+    stored = spark.read.parquet(f"{tmp_out}/plan")
+    assert sorted(r.site_id for r in stored.collect()) == list(sites)
+    assert len(stored.inputFiles()) <= SITE_GROUPS
