@@ -1,7 +1,10 @@
 """Price history, split and forecast checked by their laws on the small tables."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from lightplan.operators import forecast
 from lightplan.plans import queries as Q
 
 
@@ -49,3 +52,21 @@ def test_fill_missing_prices_uses_forecast_only_for_days_without_prices(spark, d
     )
     assert per_day.filter("sources > 1").count() == 0
     assert per_day.filter("fc_next = false").count() == 0
+
+
+def _quotes(spark, start="2024-02-01", days=40):
+    """Made-up prices of one site that rise with the hour, for every hour of ``days`` days."""
+    days = spark.range(days).selectExpr(f"date_add(date'{start}', int(id)) AS price_date")
+    return days.selectExpr("1L AS site_id", "price_date", "explode(sequence(0, 23)) AS h").selectExpr("site_id", "price_date", "timestampadd(HOUR, h, CAST(price_date AS timestamp_ntz)) AS ts", "0.1 + h / 100D AS price_kwh")
+
+
+def _models(spark, run_dates):
+    runs = spark.createDataFrame([(1, d) for d in run_dates], "site_id long, d string").selectExpr("site_id", "date(d) AS run_date")
+    history = forecast.price_history(runs, _quotes(spark).drop("price_date"))
+    return runs, forecast.fit_price_models(forecast.price_split(forecast.price_features(history)))
+
+
+def test_runs_of_a_month_are_fitted_in_one_group(spark):
+    fitted = _models(spark, ["2024-03-01", "2024-03-02"])[1]
+    assert re.search(r"FlatMapGroupsInPandas \[site_id#\d+L, month#\d+\]", fitted._jdf.queryExecution().optimizedPlan().toString())
+    assert sorted(str(r.run_date) for r in fitted.collect()) == ["2024-03-01", "2024-03-02"]
