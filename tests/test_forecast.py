@@ -70,3 +70,8 @@ def test_runs_of_a_month_are_fitted_in_one_group(spark):
     fitted = _models(spark, ["2024-03-01", "2024-03-02"])[1]
     assert re.search(r"FlatMapGroupsInPandas \[site_id#\d+L, month#\d+\]", fitted._jdf.queryExecution().optimizedPlan().toString())
     assert sorted(str(r.run_date) for r in fitted.collect()) == ["2024-03-01", "2024-03-02"]
+
+
+def test_a_run_is_tuned_alike_alone_and_beside_others(spark):
+    tuned = lambda *dates: [tuple(r) for r in forecast.tune_price_model(_models(spark, dates)[1]).orderBy("run_date").collect()]
+    assert tuned("2024-03-01", "2024-03-02") == tuned("2024-03-01") + tuned("2024-03-02")
