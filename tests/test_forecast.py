@@ -75,3 +75,8 @@ def test_runs_of_a_month_are_fitted_in_one_group(spark):
 def test_a_run_is_tuned_alike_alone_and_beside_others(spark):
     tuned = lambda *dates: [tuple(r) for r in forecast.tune_price_model(_models(spark, dates)[1]).orderBy("run_date").collect()]
     assert tuned("2024-03-01", "2024-03-02") == tuned("2024-03-01") + tuned("2024-03-02")
+
+
+def test_forecast_follows_prices_that_rise_with_the_hour(spark):
+    rows = forecast.forecast_prices(_models(spark, ["2024-03-01"])[1]).orderBy("ts").collect()
+    assert [round(r.price_kwh, 2) for r in rows] == [round(0.1 + h / 100, 2) for h in range(24)]
