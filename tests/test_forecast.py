@@ -80,3 +80,10 @@ def test_a_run_is_tuned_alike_alone_and_beside_others(spark):
 def test_forecast_follows_prices_that_rise_with_the_hour(spark):
     rows = forecast.forecast_prices(_models(spark, ["2024-03-01"])[1]).orderBy("ts").collect()
     assert [round(r.price_kwh, 2) for r in rows] == [round(0.1 + h / 100, 2) for h in range(24)]
+
+
+def test_the_chosen_model_has_the_lowest_error(spark):
+    chosen = forecast.select_price_model(_models(spark, ["2024-03-01", "2024-04-01"])[1]).collect()
+    assert len(chosen) == 2
+    for r in chosen:
+        assert r.test_rmse == min(r.candidate_rmse.values()) and r.baseline_rmse == r.candidate_rmse["mean"]
