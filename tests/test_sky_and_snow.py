@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from lightplan.functions.joins import distinct_rows
 from lightplan.config import PlanConfig
 from lightplan.operators import clean, context
 
@@ -62,3 +63,11 @@ def test_snow_within_hours_on_rows_of_any_density(spark):
             want[run, pos] = int(bool(known) and sum(known) < 100 * len(known))
     got = {(r.run_date, r.hour_pos): r.snow_score for r in context.snow_cover(timeline, PlanConfig(snow_lookback_hours=72)).collect()}
     assert got == want and set(want.values()) == {0, 1}
+
+
+def test_repeats_are_dropped_in_as_many_tasks_as_shuffles_have(spark):
+    # Alike rows take little room when compressed, yet must not be gathered into fewer tasks.
+    rows = spark.range(2000).selectExpr("id % 100 AS site_id", "id % 50 AS ts")
+    kept = distinct_rows(rows, "site_id", "ts")
+    assert kept.count() == 100
+    assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
