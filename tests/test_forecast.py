@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lightplan.operators import forecast
@@ -87,3 +88,15 @@ def test_the_chosen_model_has_the_lowest_error(spark):
     assert len(chosen) == 2
     for r in chosen:
         assert r.test_rmse == min(r.candidate_rmse.values()) and r.baseline_rmse == r.candidate_rmse["mean"]
+
+
+def test_all_settings_of_a_model_are_scored_at_once(spark):
+    hour, date = np.tile(np.arange(24) + 0.5, 10), np.repeat(np.arange(10), 24)
+    x = forecast._hours(hour, date + 1.0, date)
+    y = 0.1 + hour / 100 + date % 3 / 50
+    for model in forecast.MODELS:
+        known = forecast.Known(x, y)
+        together = model.predict(known, model.grid, x)
+        assert together.shape == (len(model.grid), len(y))
+        for setting, row in zip(model.grid, together):
+            assert np.allclose(model.predict(known, [setting], x)[0], row, rtol=1e-12)
