@@ -90,6 +90,11 @@ def test_the_chosen_model_has_the_lowest_error(spark):
         assert r.test_rmse == min(r.candidate_rmse.values()) and r.baseline_rmse == r.candidate_rmse["mean"]
 
 
+def test_models_are_fitted_where_their_history_was_joined(spark):
+    plan = _models(spark, ["2024-03-01"])[1]._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("FlatMapGroupsInPandas") : plan.index("Join")]
+
+
 def test_all_settings_of_a_model_are_scored_at_once(spark):
     hour, date = np.tile(np.arange(24) + 0.5, 10), np.repeat(np.arange(10), 24)
     x = forecast._hours(hour, date + 1.0, date)
