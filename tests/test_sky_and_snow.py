@@ -2,10 +2,13 @@
 
 import datetime as dt
 import random
+import re
 
 from lightplan.functions.joins import distinct_rows
 from lightplan.config import PlanConfig
 from lightplan.operators import clean, context
+from lightplan.plans import daily
+from lightplan.sources.tables import SCHEMAS
 
 DAY = dt.datetime(2024, 2, 10)
 HOUR = dt.timedelta(hours=1)
@@ -71,3 +74,27 @@ def test_repeats_are_dropped_in_as_many_tasks_as_shuffles_have(spark):
     kept = distinct_rows(rows, "site_id", "ts")
     assert kept.count() == 100
     assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _feeds(spark, folder, sites):
+    """Made-up forecasts, prices and observations of one run per site; it snowed in the hour before."""
+    rows = spark.range(sites).selectExpr("id AS site_id", "date'2024-02-10' AS day", "timestamp_ntz'2024-02-10 12:00:00' AS fetched_at")
+    cells = {c: "'30 x'" for c in ("temp_text", "humidity_text", "precip_text", "precip_chance_text", "cloud_cover_text", "pressure_text")}
+    made = {
+        "weather_fcst": {"run_date": "day", "page_date": "day", "hour_text": "'9:00 pm'", "condition": "'Fair'", **cells},
+        "weather_obs": {"page_date": "day", "hour_text": "'8:00 PM'", "condition": "'Snow'", **cells},
+        "price_quotes": {"price_date": "day", "hour_range": "'21:00 - 22:00'", "price_text": "'0.1 x'"},
+    }
+    for name, values in made.items():
+        columns = [f"CAST({values.get(f.name, f.name if f.name in rows.columns else 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in SCHEMAS[name]]
+        rows.selectExpr(*columns).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_more_runs_make_more_tasks_for_the_timeline_and_snow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily, "FORECAST_ROWS_PER_TASK", 10)
+    plan = daily.DailyPlan(spark, _feeds(spark, tmp_path, 300))
+    for table in (plan.weather_timeline, plan.snow_cover):
+        shuffles = re.findall(r"hashpartitioning\(site_id#\d+L, run_date#\d+, (\d+)\), REPARTITION", table._jdf.queryExecution().executedPlan().toString())
+        assert shuffles == ["30", "30"]
+    assert {r.snow_score for r in plan.snow_cover.collect()} == {1} and plan.weather_timeline.count() == 600
