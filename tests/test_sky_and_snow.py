@@ -98,3 +98,8 @@ def test_more_runs_make_more_tasks_for_the_timeline_and_snow(spark, tmp_path, mo
         shuffles = re.findall(r"hashpartitioning\(site_id#\d+L, run_date#\d+, (\d+)\), REPARTITION", table._jdf.queryExecution().executedPlan().toString())
         assert shuffles == ["30", "30"]
     assert {r.snow_score for r in plan.snow_cover.collect()} == {1} and plan.weather_timeline.count() == 600
+
+
+def test_hour_texts_are_read_once_per_row(spark, tmp_path):
+    plan = daily.DailyPlan(spark, _feeds(spark, tmp_path, 3)).hourly_context._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(hour_text") == 3  # hour, minute and half of the day
