@@ -2,11 +2,13 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from lightplan.operators import events, geo, scoring
+from lightplan.plans import queries as Q
 
 D = dt.date(2024, 2, 16)
 
@@ -155,3 +157,8 @@ def test_sample_keeps_min_k_n_whatever_the_partitioning(spark, data_root):
         Q._plan(spark, d).zoned_events.repartition(7, "card_id"), k=2, seed=7
     ).select("card_id")
     assert {r.card_id for r in again.collect()} == {r.card_id for r in sample.collect()}
+
+
+def test_revisions_read_the_lamps_once_for_both_plans(spark, data_root):
+    plan = Q.plan_revisions(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[node_id#", plan)) == 1
