@@ -105,3 +105,15 @@ def test_all_settings_of_a_model_are_scored_at_once(spark):
         assert together.shape == (len(model.grid), len(y))
         for setting, row in zip(model.grid, together):
             assert np.allclose(model.predict(known, [setting], x)[0], row, rtol=1e-12)
+
+
+def test_hours_of_all_runs_are_summed_at_once_and_in_order():
+    rng, parts = np.random.default_rng(1), []
+    for n in (1, 40, 700):
+        hour = rng.integers(0, 24, n)
+        parts.append(forecast.Known(forecast._hours(hour + 0.5, np.ones(n), np.zeros(n)), rng.random(n).round(5)))
+    forecast.sum_hours(parts)
+    for p in parts:
+        n, total = p.by_hour
+        assert n.sum() == len(p.y)
+        assert total.tolist() == [np.add.reduce(p.y[p.x.hour == h]) for h in range(24)]
